@@ -1,0 +1,75 @@
+-- Spark SQL template: the records of CSV files, read in parallel splits.
+--
+-- A line break ends a record unless it lies in a quoted field, and a split cannot know whether it
+-- starts in one. So each line says whether a field is open after it (1) or not (0) in both cases:
+-- if none was open before it, and if one was. A line then keeps that state, flips it, or fixes it
+-- whatever it was. Within a split, the state after a line follows from the last line that fixed it
+-- (the anchor) and the flips since. A whole split acts like one such line, so the same rule, over
+-- one row per split, tells each split how it starts.
+WITH lines AS (
+  SELECT _metadata.file_path AS file_name, _metadata.file_size AS file_bytes,
+         _metadata.file_block_start AS split, monotonically_increasing_id() AS place, value AS line,
+         CAST({opens_field} AS INT) AS if_closed, CAST({keeps_field_open} AS INT) AS if_open
+  FROM text.{path} WITH ('lineSep' = {line_end}, 'recursiveFileLookup' = 'true')
+),
+tracked_lines AS (
+  SELECT *, last(IF(if_closed = if_open, if_closed ^ flips, NULL), true)
+              OVER (PARTITION BY file_name, split ORDER BY place ROWS UNBOUNDED PRECEDING) AS anchor
+  FROM (
+    SELECT *, count_if(if_closed > if_open)
+                OVER (PARTITION BY file_name, split ORDER BY place ROWS UNBOUNDED PRECEDING) % 2
+                AS flips
+    FROM lines
+  )
+),
+splits AS (
+  SELECT file_name, split,
+         max_by(coalesce(anchor, 0) ^ flips, place) AS if_closed,
+         max_by(coalesce(anchor, 1) ^ flips, place) AS if_open,
+         count_if(coalesce(anchor, 0) = flips) AS records_if_closed,
+         count_if(coalesce(anchor, 1) = flips) AS records_if_open,
+         max(file_bytes) AS file_bytes,
+         sum(octet_length(line) + octet_length({line_end})) AS line_bytes
+  FROM tracked_lines
+  GROUP BY file_name, split
+),
+tracked_splits AS (
+  SELECT *, coalesce(last(IF(if_closed = if_open, if_closed ^ flips, NULL), true)
+                       OVER (PARTITION BY file_name ORDER BY split), 0) ^ flips AS ends_open
+  FROM (
+    SELECT *, count_if(if_closed > if_open) OVER (PARTITION BY file_name ORDER BY split) % 2 AS flips
+    FROM splits
+  )
+),
+split_starts AS (
+  SELECT file_name, split, starts_open,
+         coalesce(sum(IF(starts_open = 1, records_if_open, records_if_closed))
+                    OVER (PARTITION BY file_name ORDER BY split
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS records_before,
+         -- The line reader drops a byte-order mark; it shows as bytes that no line accounts for.
+         file_bytes - sum(line_bytes) OVER (PARTITION BY file_name) BETWEEN 1 AND 3 AS had_mark
+  FROM (
+    SELECT *, lag(ends_open, 1, 0) OVER (PARTITION BY file_name ORDER BY split) AS starts_open
+    FROM tracked_splits
+  )
+),
+numbered_lines AS (
+  SELECT file_name, split, place, ends_record,
+         IF(had_mark AND split = 0 AND row_number() OVER in_split = 1, {mark} || line, line) AS line,
+         coalesce(lag(ends_record) OVER in_split, starts_open = 0) AS begins_record,
+         records_before + count_if(ends_record) OVER in_split + IF(ends_record, 0, 1) AS record_no
+  FROM (
+    SELECT *, coalesce(anchor, starts_open) = flips AS ends_record
+    FROM tracked_lines JOIN split_starts USING (file_name, split)
+  )
+  WINDOW in_split AS (PARTITION BY file_name, split ORDER BY place)
+)
+SELECT file_name, record_no, line AS raw_text
+FROM numbered_lines
+WHERE begins_record AND ends_record
+UNION ALL
+SELECT file_name, record_no,
+       array_join(sort_array(collect_list(struct(split, place, line))).line, {line_end})
+FROM numbered_lines
+WHERE NOT (begins_record AND ends_record)
+GROUP BY file_name, record_no
