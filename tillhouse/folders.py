@@ -29,9 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as a catalog has to record it."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:

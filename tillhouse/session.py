@@ -14,7 +14,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Items and refunds are stored by order_id but joined on order_id and order_item_id. By default
-# Spark shuffles both sides unless the bucket key covers every join column.
+# Spark shuffles both sides unless the bucket key covers every join column. Do not set this for a
+# whole session: it would also let Spark leave the salt out of a salted join.
 COLOCATE_ON_PART_OF_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _MOST_JOBS_AT_ONCE = 8
@@ -25,7 +26,6 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     recommended = {
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **COLOCATE_ON_PART_OF_KEY,
     }
     return SparkSession.builder.appName(app_name).config(map=recommended)
 

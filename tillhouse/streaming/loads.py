@@ -21,7 +21,7 @@ def load_once(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> Stream
     """Append each row of a stream to its table the first time it arrives, however late that is."""
     target = _target(warehouse, table)
     return StreamJob(
-        f"load_{table.name}",
+        table.name,
         warehouse,
         first_arrivals(rows),
         lambda batch, batch_id: target.write(batch_id, batch),

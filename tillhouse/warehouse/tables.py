@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.folders import NewFolder, unique_name
+from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.functions.text import sql_name, sql_string
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schema import TableSpec
@@ -40,7 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str, buckets: int):
         self.spark = spark
         self.database = database
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.buckets = buckets
         self._written: dict[str, list[NewFolder]] = defaultdict(list)
         self._superseded: dict[str, list[NewFolder]] = defaultdict(list)
