@@ -15,7 +15,12 @@ from tillhouse.functions.csv import BYTE_ORDER_MARK
 from tillhouse.plans.ingest import QUARANTINE, typed_rows
 from tillhouse.schema import ITEMS, PRODUCTS, REFUNDS, SESSIONS
 from tillhouse.session import settings
-from tillhouse.sources.csv_files import declare_csv_table, read_records, write_csv_files
+from tillhouse.sources.csv_files import (
+    declare_clean_csv_table,
+    declare_csv_table,
+    read_records,
+    write_csv_files,
+)
 from tillhouse.sources.csv_records import Delivery, parse
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 8}
@@ -149,6 +154,21 @@ def test_external_table_reads_the_files_anew_and_leaves_them_when_dropped(spark,
     assert sorted(file.name for file in folder.iterdir()) == ["a.csv", "b.csv"]
 
 
+def test_clean_table_reads_well_formed_files_and_fails_on_others(spark, warehouse, tmp_path):
+    folder, name = tmp_path / "clean", warehouse.qualified("clean")
+    folder.mkdir()
+    (folder / "a.csv").write_text('a,b,c\n1,2024-03-10 02:30:00,"a ""b"",\nc"\n2,,\n')
+    table = declare_clean_csv_table(spark, name, PRODUCTS, str(folder), line_breaks=True)
+    assert bag(table) == [(1, datetime(2024, 3, 10, 2, 30), 'a "b",\nc'), (2, None, None)]
+
+    (folder / "b.csv").write_text("a,b,c\nbroken,,\n")
+    spark.catalog.refreshTable(name)
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        spark.table(name).collect()
+    spark.sql(f"DROP TABLE {name}")
+    assert len(list(folder.iterdir())) == 2
+
+
 def test_missing_files_are_an_error(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         declare_csv_table(spark, warehouse.qualified("none"), PRODUCTS, f"{tmp_path}/*.csv")

@@ -12,6 +12,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import count_together
 from tillhouse.operators.frames import small_table
 from tillhouse.operators.markov import START, Chain, paths_until_win
+from tillhouse.session import settings
 
 
 def test_pair_counts_do_not_depend_on_tiling(spark, as_if_large):
@@ -28,7 +29,8 @@ def test_pair_counts_do_not_depend_on_tiling(spark, as_if_large):
     assert bag(counted) == bag((*pair, count) for pair, count in expected.items())
 
 
-def test_components_of_a_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_components_of_a_chain_a_hub_and_a_cycle(spark, batch_rows):
     chain = random.Random(3).sample(range(1_000, 2_000), 150)
     links = [
         *pairwise(chain),
@@ -36,8 +38,10 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark):
         *[(-1, -2), (-2, -3), (-3, -1), (-2, -1)],
         *[(9, 9), (8, None)],
     ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labels = connected_components(small_table(spark, links, "a long, b long"))
     groups = defaultdict(set)
-    for node, component in connected_components(small_table(spark, links, "a long, b long")).collect():
+    for node, component in labels.collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [{-1, -2, -3}, set(range(400, 501)), set(chain)]
 

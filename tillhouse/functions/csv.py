@@ -18,6 +18,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = f'({_OPEN_FIELD}"[^,]*+|[^,]*+),'
 _ENDS_IN_QUOTES = rf'\A(?:{_OPEN_FIELD}"[^,]*+,|[^",][^,]*+,|,)*+{_OPEN_FIELD}\z'
+_UNQUOTED_TEXT = {"\n": r'[^"\n]++', "\r\n": r'[^"\r]++|\r(?!\n)'}
 
 # The only spellings that convert, by column type. The cast then checks range and calendar.
 _INTEGER = " *[+-]?[0-9]+ *"
@@ -29,6 +30,17 @@ _SPELLINGS = {
 }
 
 
+def record_pattern(line_end: str) -> str:
+    """A pattern whose successive matches give the records of a text that ends with a line end.
+
+    If the text ends inside a quoted field, its last piece keeps the line end. No other piece does.
+    """
+    if line_end not in _UNQUOTED_TEXT:
+        raise ValueError(f"records end with one of {list(_UNQUOTED_TEXT)}, not {line_end!r}")
+    quoted_field = rf'(?<=\A|,|{line_end}){_OPEN_FIELD}(?:"|\z)'
+    return rf'(?!\z)((?:{_UNQUOTED_TEXT[line_end]}|{quoted_field}|")*+)(?:{line_end}|\z)'
+
+
 def split_fields(record: str) -> str:
     """The array of a record's fields, still in their quotes. Most records need no pattern."""
     return (

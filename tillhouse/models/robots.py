@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import date_of, seconds_between
 from tillhouse.operators.sequences import last_before, with_running
+from tillhouse.operators.skew import join_aligned
 from tillhouse.reports.facts import PAGE_ORDER, SESSION, not_null, unique_sessions
 
 _RAPID_SECONDS = 2
@@ -64,9 +65,9 @@ def session_scores(
     strongest = F.greatest(
         *[F.struct(s.strength().alias("strength"), F.lit(s.measure).alias("sign")) for s in signs]
     )
+    own = unique_sessions(sessions, "user_id", "device_type")
     return (
-        unique_sessions(sessions, "user_id", "device_type")
-        .join(behaviour, SESSION, "left")
+        join_aligned(own, behaviour, SESSION, "left")
         .fillna(0, behaviour.columns)
         .withColumn("robot_score", 1 - math.prod(1 - sign.strength() for sign in signs))
         .withColumn("is_robot", F.col("robot_score") >= threshold)

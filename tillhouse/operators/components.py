@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +16,15 @@ from tillhouse.operators.skew import lookup
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of undirected links `(a, b)` with a `component`, one of the nodes in it.
 
-    Each pass renames every node to the neighbour with the lowest hash, which removes a constant
-    share of the nodes even from a chain. The passes are therefore logarithmic in number and get
-    cheaper as they go. A hub's links are only aggregated or joined under a salt.
+    Nodes are 64-bit integers. Each pass renames every node to the one with the lowest hash among
+    its neighbours, and whatever else the edges next to it in the same task connect it to. That
+    removes a constant share of the nodes even from a chain, so the passes are logarithmic in
+    number and get cheaper as they go. A hub's links are only aggregated or joined under a salt.
     """
     edges = materialize(_simplified(links))
     renamings = []
     while not edges.isEmpty():
-        names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
+        names = materialize(_local_leaders(edges, seed=len(renamings)))
         renamings.append(names)
         edges = materialize(_simplified(_renamed(_renamed(edges, names, "a", "b"), names, "b", "a")))
 
@@ -36,15 +41,32 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lots = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in "ab"
-    ]
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash that some batch of edges connects it to."""
+
+    def lead_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, lot_a, lot_b = (column.to_numpy() for column in batch.columns)
+            lots, first, ends = np.unique(
+                np.concatenate([lot_a, lot_b]), return_index=True, return_inverse=True
+            )
+            nodes = np.concatenate([a, b])[first]
+            leader = np.arange(len(nodes))
+            left, right = ends.reshape(2, -1)
+            while (leader[left] != leader[right]).any():
+                low, high = np.sort([leader[left], leader[right]], axis=0)
+                np.minimum.at(leader, high, low)
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch([nodes, nodes[leader], lots[leader]], ["node", "leader", "lot"])
+
+    # For a fixed seed the hash of one 64-bit value is one-to-one, so a lot identifies its node.
+    lots = [F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+        edges.select("a", "b", *lots)
+        .mapInArrow(lead_batches, "node long, leader long, lot long")
         .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("component"))
+        .agg(F.min_by("leader", "lot").alias("component"))
     )
 
 

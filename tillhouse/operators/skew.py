@@ -48,6 +48,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_aligned(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two sides that have each just been reduced to one row per key.
+
+    No key is hot any more, and both sides already lie by the key, so they are merged where they
+    are. A broadcast, which Spark would otherwise pick for a small side, could only add work.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def lookup(
     rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

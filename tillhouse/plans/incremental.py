@@ -10,6 +10,7 @@ from tillhouse.functions.numbers import sum_counts
 from tillhouse.functions.times import date_of
 from tillhouse.operators.frames import labelled, union_all
 from tillhouse.schema import TableSpec
+from tillhouse.session import settings
 from tillhouse.warehouse import Layout, Warehouse
 
 DAY = "created_on"
@@ -63,7 +64,10 @@ def upsert(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> DataFrame
 
 def store_by_day(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Replace a table by one with a partition for each day, so that `reload_days` can work on it."""
-    warehouse.replace(name, rows.withColumn(DAY, date_of("created_at")), Layout(partition_by=DAY))
+    dated = rows.withColumn(DAY, date_of("created_at"))
+    # Spark would otherwise run a task for each day just to note the size of its files.
+    with settings(warehouse.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+        warehouse.replace(name, dated, Layout.partitioned(DAY, warehouse.buckets))
 
 
 def reload_days(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import decimal_ratio, rounded_ratio, total_or_zero
-from tillhouse.operators.skew import lookup, with_children
-from tillhouse.reports.facts import ITEM_KEY, SESSION
+from tillhouse.operators.skew import join_aligned, lookup, with_children
+from tillhouse.reports.facts import ITEM_KEY, SESSION, unique_sessions
 from tillhouse.schema import ITEMS, ORDERS, PAGEVIEWS, SESSIONS
 from tillhouse.sources.shop import Shop, read_export
 from tillhouse.warehouse import scratch
@@ -68,14 +68,15 @@ def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored session with its number of pageviews. Both lie by session, so no row moves."""
     shop = scratch.loaded(spark, data_dir, SESSIONS, PAGEVIEWS).shop
     views = shop.pageviews.groupBy(SESSION).agg(F.count("*").alias("pageviews"))
-    return shop.sessions.select(SESSION, "device_type").distinct().join(views, SESSION)
+    return join_aligned(unique_sessions(shop.sessions, "device_type"), views, SESSION)
 
 
 def join_redistributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored order with its number of items. Orders lie by session, so only they move."""
     shop = scratch.loaded(spark, data_dir, ORDERS, ITEMS).shop
     units = shop.items.groupBy("order_id").agg(F.count("*").alias("items"))
-    return shop.orders.select("order_id", SESSION).distinct().join(units, "order_id")
+    orders = shop.orders.select("order_id", SESSION).dropDuplicates(["order_id"])
+    return join_aligned(orders, units, "order_id")
 
 
 # Aggregates

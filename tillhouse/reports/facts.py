@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.operators.sequences import first_after, with_running
+from tillhouse.operators.skew import join_aligned
 
 SESSION = "website_session_id"
 PAGE_ORDER = ("created_at", "website_pageview_id")
@@ -25,7 +26,7 @@ def unique_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
 def with_order_counts(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `orders`, the number of distinct orders placed in each session."""
     placed = orders.select("order_id", SESSION).distinct().groupBy(SESSION).count()
-    return sessions.join(placed, SESSION, "left").select(
+    return join_aligned(sessions, placed, SESSION, "left").select(
         *sessions.columns, F.zeroifnull("count").alias("orders")
     )
 
@@ -38,7 +39,7 @@ def with_order_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy(SESSION)
         .agg(F.count("*").alias("orders"), F.sum("price_usd").alias("revenue"))
     )
-    return sessions.join(placed, SESSION, "left").withColumns(
+    return join_aligned(sessions, placed, SESSION, "left").withColumns(
         {"orders": F.zeroifnull("orders"), "revenue": total_or_zero("revenue")}
     )
 

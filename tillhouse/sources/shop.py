@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +30,14 @@ def stream_export(
 
 
 class Shop:
-    """The six tables, each read when it is asked for.
+    """The six tables, each looked up when it is first asked for.
 
     Batches may be sent twice, so a row can be present several times; rows with the same id are
     equal throughout. Every column but the id can be null, and links can point nowhere.
     """
 
     def __init__(self, read: Callable[[TableSpec], DataFrame]):
-        self._read = read
+        self._read = cache(read)
 
     @classmethod
     def from_export(cls, spark: SparkSession, data_dir: str) -> Shop:

@@ -55,6 +55,11 @@ class Layout:
         """The table is stored once and, for as long as it stays small, sent whole to each worker."""
         return cls(Policy.REPLICATED)
 
+    @classmethod
+    def partitioned(cls, column: str, writers: int) -> Layout:
+        """A folder for each value of a column. Each writer takes an equal run of rows by that value."""
+        return cls(buckets=writers, partition_by=column)
+
     @classmethod
     def from_catalog(cls, description: dict) -> Layout:
         """The layout in the output of `DESCRIBE TABLE EXTENDED ... AS JSON`."""
@@ -89,6 +94,8 @@ class Layout:
             return rows.hint("rebalance", self.buckets, F.col(self.key))
         if self.policy == Policy.RANDOM:
             return rows.repartition(self.buckets)
+        if self.partition_by and self.buckets > 1:
+            return rows.repartitionByRange(self.buckets, self.partition_by, F.hash(*rows.columns))
         if self.partition_by:
             return rows.hint("rebalance", F.col(self.partition_by))
         return rows
