@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_shop import awkward_shop
-from tests.support import NO_BROADCAST, write_export
+from tests.support import AS_IF_LARGE, write_export
 from tillhouse.folders import unique_name
-from tillhouse.operators import skew
 from tillhouse.session import session_builder, settings
 from tillhouse.sources.connections import Connection
 from tillhouse.sources.staging import StagingDatabase
@@ -51,10 +50,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: salted joins and groups cut into pieces."""
-    monkeypatch.setattr(skew, "_ROWS_PER_PROBE", 3)
-    with settings(spark, NO_BROADCAST):
+def as_if_large(spark) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

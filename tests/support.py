@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.definitions import definition
 from tillhouse.operators.frames import small_table
+from tillhouse.operators.skew import ROWS_PER_PROBE_SETTING
 from tillhouse.schema import CSV_RECORDS, ID, INT, MONEY, TABLES, TEXT, TIME, TableSpec
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Small inputs take the paths of large ones: salted joins, and groups cut into pieces.
+AS_IF_LARGE = {**NO_BROADCAST, ROWS_PER_PROBE_SETTING: "3"}
 
 _ARROW_TYPES = {
     ID: pa.int64(),

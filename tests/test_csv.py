@@ -174,14 +174,16 @@ def test_missing_files_are_an_error(spark, warehouse, tmp_path):
         declare_csv_table(spark, warehouse.qualified("none"), PRODUCTS, f"{tmp_path}/*.csv")
 
 
-def test_long_files_are_written_in_parts_and_an_open_quote_spoils_no_other(spark, warehouse, tmp_path):
-    lines = [f"{number},,name" for number in range(30)]
-    records = csv_records(spark, PRODUCTS, *lines[:5], '"never closed', *lines[5:])
+def test_files_are_written_in_parts_that_read_like_the_records(spark, warehouse, tmp_path):
+    lines = [f'{number},,"a ""b""",c"d' for number in range(30)]
+    unsealed = ['30,,"never closed', "31,,bare\n32,,break"]
+    records = csv_records(spark, PRODUCTS, *lines[:5], *unsealed, *lines[5:])
     folder = tmp_path / "files"
     write_csv_files(records, PRODUCTS, str(folder), records_per_part=10)
 
-    parts = [file.read_text().splitlines() for file in folder.glob("*/part-*")]
-    assert {part[0] for part in parts} == {"product_id,created_at,product_name"}
-    assert max(map(len, parts)) == 11
+    parts = [file.read_text().splitlines() for file in sorted(folder.glob("*/part-*"))]
+    assert [part[0] for part in parts] == ["product_id,created_at,product_name"] * 4
+    assert [line for part in parts for line in part if line in lines] == lines
     table = declare_csv_table(spark, warehouse.qualified("parts"), PRODUCTS, str(folder))
-    assert bag(table) == bag((number, None, "name") for number in range(30))
+    assert bag(table) == bag(parse(records, PRODUCTS).select(PRODUCTS.column_names))
+    assert table.count() == 32

@@ -1,30 +1,40 @@
 """Every query that has a definition in SQL must return exactly what that SQL does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, run_definition
+from tests.support import AS_IF_LARGE, assert_same_rows, run_definition
 from tillhouse.catalogue import QUERIES
 from tillhouse.definitions import defined_names
+from tillhouse.session import settings
 
-DEFINED = sorted(defined_names() & set(QUERIES))
-
-
-def check(spark, name: str, data_dir: str) -> int:
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_rows(actual, run_definition(name, data_dir))
-    return actual.num_rows
+SETTINGS_BY_SHOP = {"awkward": AS_IF_LARGE, "sample": {}, "empty": {}}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_shop_with_the_plans_of_a_large_one(spark, awkward_dir, as_if_large, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases a few at a time, each in its own session, as planning is most of it."""
 
+    def run(name: str, shop: str, data_dir: str) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, SETTINGS_BY_SHOP[shop]):
+            return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_shop(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, shop): pool.submit(run, name, shop, request.getfixturevalue(f"{shop}_dir"))
+        for name, shop in [(case["name"], case["shop"]) for case in cases]
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_empty_shop(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", sorted(defined_names() & set(QUERIES)))
+@pytest.mark.parametrize("shop", SETTINGS_BY_SHOP)
+def test_query_matches_its_definition(request, results, name, shop):
+    actual = results[name, shop].result()
+    assert_same_rows(actual, run_definition(name, request.getfixturevalue(f"{shop}_dir")))
+    assert actual.num_rows > 0 or shop == "empty"

@@ -46,6 +46,6 @@ def test_parents_are_broadcast_only_within_the_threshold(spark, children, parent
 
 
 def test_probe_is_bounded_and_independent_of_partitioning(children):
-    sample = bag(probe(children, ["id"], size=50, thinning=4))
+    sample = bag(probe(children, "id", size=50, rate=0.25))
     assert len(sample) == 50
-    assert sample == bag(probe(children.repartition(7), ["id"], size=50, thinning=4))
+    assert sample == bag(probe(children.repartition(7), "id", size=50, rate=0.25))

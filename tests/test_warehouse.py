@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, bag, executed_plan, tuples
+from tests.support import bag, executed_plan, tuples
 from tillhouse.operators.frames import small_table
 from tillhouse.plans import layouts
 from tillhouse.session import settings

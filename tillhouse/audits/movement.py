@@ -1,0 +1,56 @@
+"""What the frequent joins cost under the layouts that the tables have now."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import labelled, small_table, union_all
+from tillhouse.operators.skew import fits_broadcast
+from tillhouse.schema import JOINS, Join
+from tillhouse.warehouse import Warehouse
+
+
+def join_movement(warehouse: Warehouse, joins: Sequence[Join] = JOINS) -> DataFrame:
+    """For each join, its kind of `movement`, the `moved_tables` and the exact `rows_moved`.
+
+    A join is `colocated` if both tables lie by the same one of its columns. Otherwise a small table
+    without a key is `broadcast` to all other buckets. Failing that the join has to `redistribute`
+    each side that does not lie by its column, and moves the rows whose bucket changes.
+    """
+
+    def measure(join: Join) -> DataFrame:
+        movement, moved, rows_moved = _movement(warehouse, join)
+        return labelled(
+            rows_moved.toDF("rows_moved"),
+            left_table=join.left.name,
+            right_table=join.right.name,
+            movement=movement,
+            moved_tables=",".join(moved) or None,
+        )
+
+    return union_all(map(measure, joins))
+
+
+def _movement(warehouse: Warehouse, join: Join) -> tuple[str, list[str], DataFrame]:
+    layouts = {table.name: warehouse.layout(table.name) for table in (join.left, join.right)}
+    usable = [layout for layout in layouts.values() if layout.key in join.columns]
+    target = max(usable or [warehouse.layout_by(join.columns[0])], key=lambda own: own.buckets)
+    misplaced = [
+        name
+        for name, layout in layouts.items()
+        if (layout.key, layout.buckets) != (target.key, target.buckets)
+    ]
+    if not misplaced:
+        return "colocated", [], small_table(warehouse.spark, [(0,)], "rows bigint")
+
+    for name, other in zip(layouts, reversed(layouts)):
+        rows = warehouse.table(name)
+        if layouts[name].key is None and fits_broadcast(rows):
+            return "broadcast", [name], rows.agg(F.count("*") * (layouts[other].buckets - 1))
+
+    leaves = F.col("bucket") != F.pmod(F.hash(target.key), F.lit(target.buckets))
+    sides = [warehouse.table_with_buckets(name).select("bucket", target.key) for name in misplaced]
+    return "redistribute", misplaced, union_all(sides).agg(F.count_if(leaves))

@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import advice, arrivals, constraints, deliveries, integrity, keys, storage
+from tillhouse.audits import (
+    advice,
+    arrivals,
+    constraints,
+    deliveries,
+    integrity,
+    keys,
+    movement,
+    storage,
+)
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import CSV_RECORDS, ITEMS, PAGEVIEWS, SESSIONS, TABLE_NAMES, TABLES
 from tillhouse.session import settings
@@ -138,6 +147,11 @@ def distribution_report(spark: SparkSession, data_dir: str, buckets: int = 2) ->
     return storage.distribution_report(bucket_row_counts(spark, data_dir, buckets))
 
 
+def join_movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which frequent joins stay local under the stored layouts, and how many rows the others move."""
+    return movement.join_movement(scratch.loaded(spark, data_dir, *TABLES))
+
+
 def table_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each table's key would spread its rows at several bucket counts."""
     return keys.table_skew(Shop.from_export(spark, data_dir))

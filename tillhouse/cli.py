@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import advice, storage
+from tillhouse.audits import advice, movement, storage
 from tillhouse.catalogue import QUERIES
 from tillhouse.errors import DataError
 from tillhouse.plans import layouts, rebuild, refresh, reporting
@@ -80,6 +80,11 @@ def _distribution(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.distribution_report(counts).orderBy("table_name", "bucket")
 
 
+def _joins(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show which frequent joins stay local, and how many rows the others move."""
+    return movement.join_movement(_loaded(spark, args))
+
+
 def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recommend a layout for each table."""
     warehouse = _loaded(spark, args)
@@ -151,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_reconcile, stored, files).add_argument("table", choices=TABLE_NAMES)
     add(_report, stored)
     add(_distribution, stored)
+    add(_joins, stored)
     add(_advise, stored, sized)
     rekey = add(_rekey, stored)
     rekey.add_argument("table", choices=TABLE_NAMES)

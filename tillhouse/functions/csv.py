@@ -17,7 +17,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The repeats are possessive, which keeps matching linear and off the stack on very long fields.
 _OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = f'({_OPEN_FIELD}"[^,]*+|[^,]*+),'
-_ENDS_IN_QUOTES = rf'\A(?:{_OPEN_FIELD}"[^,]*+,|[^",][^,]*+,|,)*+{_OPEN_FIELD}\z'
+_SEALED_FIELD = rf'(?:{_OPEN_FIELD}"[^,\n]*+|[^",\n][^,\n]*+|)'
 _UNQUOTED_TEXT = {"\n": r'[^"\n]++', "\r\n": r'[^"\r]++|\r(?!\n)'}
 
 # The only spellings that convert, by column type. The cast then checks range and calendar.
@@ -50,9 +50,8 @@ def split_fields(record: str) -> str:
     )
 
 
-def field_at(fields: str, position: int) -> str:
-    """The text of the field at a position from 0, unquoted; null if the record ends before it."""
-    field = f"get({fields}, {position})"
+def unquoted(field: str) -> str:
+    """The text of one of the `split_fields`."""
     return (
         f"""IF({field} LIKE '"%"',"""
         f""" replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
@@ -79,6 +78,13 @@ def value_size(value: str, column: ColumnSpec) -> str:
     return f"(length(CAST({value} AS STRING)) - IF({value} < 0, 1, 0))"
 
 
-def ends_in_quotes(text: str) -> str:
-    """Whether text that begins a record leaves a quoted field open."""
-    return f"""(contains({text}, '"') AND {text} RLIKE r'{_ENDS_IN_QUOTES}')"""
+def sealed(record: str) -> str:
+    """The record as a file can hold it, which is nearly always as it is.
+
+    One with an open quote or a bare line break would run into its neighbours or fall apart. It gets
+    all its fields quoted, and so reads the same from a file as it does by itself.
+    """
+    is_sealed = rf"{record} RLIKE r'\A(?:{_SEALED_FIELD},)*+{_SEALED_FIELD}\z'"
+    quoted = f"""'"' || replace({unquoted("field")}, '"', '""') || '"' """
+    requoted = f"array_join(transform({split_fields(record)}, field -> {quoted}), ',')"
+    return f"IF({is_sealed}, {record}, {requoted})"

@@ -173,7 +173,7 @@ def _cut_into_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
     size = probe_size(rows.sparkSession)
     position = F.struct(*order)
     cuts = (
-        probe(rows.select(*by, *order), order[-1:], size)
+        probe(rows.select(*by, *order), order[-1], size)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )

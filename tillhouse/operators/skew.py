@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import estimated_bytes
@@ -12,7 +12,15 @@ from tillhouse.operators.frames import estimated_bytes
 _PROBES_PER_TASK = 8
 _FEWEST_PROBES = 127
 _MOST_PROBES = 16_383
-_ROWS_PER_PROBE = 256
+
+# Groups much shorter than this many rows are never worth cutting or salting.
+ROWS_PER_PROBE_SETTING = "spark.tillhouse.rowsPerProbe"
+_ROWS_PER_PROBE = "256"
+
+
+def drawn(lot: Column, rate: float) -> Column:
+    """Whether a 64-bit hash lies in the lowest share `rate` of its range."""
+    return lot <= min(-(2**63) + int(rate * 2**64), 2**63 - 1)
 
 
 def probe_size(spark: SparkSession) -> int:
@@ -22,17 +30,16 @@ def probe_size(spark: SparkSession) -> int:
     return min(max(tasks * _PROBES_PER_TASK, _FEWEST_PROBES), _MOST_PROBES)
 
 
-def probe(
-    rows: DataFrame, identity: Sequence[str], size: int, thinning: int | None = None
-) -> DataFrame:
-    """A uniform sample of at most `size` rows, and of about one row in `thinning` at the most.
+def probe(rows: DataFrame, identity: str, size: int, rate: float | None = None) -> DataFrame:
+    """A uniform sample of about the share `rate` of the rows, but never more than `size` of them.
 
     It only ever decides how work is divided, never what the result is. Rows are chosen by a hash
-    of the columns that identify them, so a recomputed stage chooses the same ones, and the filter
+    of the column that identifies them, so a recomputed stage chooses the same ones, and the filter
     moves below shuffles and joins to the scan.
     """
-    lot = F.xxhash64(*identity)
-    return rows.where(lot % (thinning or _ROWS_PER_PROBE) == 0).orderBy(lot, *rows.columns).limit(size)
+    rate = rate or 1 / int(rows.sparkSession.conf.get(ROWS_PER_PROBE_SETTING, _ROWS_PER_PROBE))
+    lot = F.xxhash64(identity)
+    return rows.where(drawn(lot, rate)).orderBy(lot, *rows.columns).limit(size)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -72,11 +79,11 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), keys, how)
 
-    sample = probe(rows.select(*keys, spread_by), [spread_by], probe_size(rows.sparkSession))
+    sample = probe(rows.select(*keys, spread_by), spread_by, probe_size(rows.sparkSession))
     hot_keys = sample.groupBy(*keys).agg(F.count("*").alias("_ways")).where(F.col("_ways") > 1)
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_ways")
 

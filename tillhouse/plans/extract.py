@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import drawn, lookup
 from tillhouse.reports.facts import SESSION
 from tillhouse.schema import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS, TableSpec
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse import Warehouse
 
-_LOTS = 2**32
-
 
 def extract_sessions(shop: Shop, target: Warehouse, rate: float = 0.1, seed: int = 0) -> None:
     """Store a random share of the sessions with all their pageviews, orders, items and refunds.
@@ -20,7 +18,7 @@ def extract_sessions(shop: Shop, target: Warehouse, rate: float = 0.1, seed: int
     A hash of the id chooses a session. The same seed thus chooses the same sessions, and pageviews
     and orders are thinned as they are read, before any join. Repeated rows are stored once.
     """
-    chosen = F.pmod(F.xxhash64(SESSION, F.lit(seed)), F.lit(_LOTS)) < rate * _LOTS
+    chosen = drawn(F.xxhash64(SESSION, F.lit(seed)), rate)
 
     def thinned(table: TableSpec) -> DataFrame:
         return shop[table].where(chosen) if SESSION in table.column_names else shop[table]

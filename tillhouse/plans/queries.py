@@ -1,7 +1,8 @@
 """The jobs, ready to run from start to end on a Parquet export and its landed CSV records.
 
 Each function takes a session and the export's folder, and works in a new warehouse in the cluster's
-shared working folder. Those that need a database use the session's connection named `staging`.
+shared working folder. Those that need a database use the session's connection named `staging`, and
+replace the shop's tables in it.
 """
 
 from __future__ import annotations

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from tillhouse.folders import NewFolder
+from tillhouse.folders import NewFolder, absolute
 from tillhouse.session import is_local
 
 _SETTINGS = "spark.tillhouse.connection"
@@ -51,12 +50,12 @@ class Connection:
 
         Executors in other processes cannot reach it, so it serves local sessions only.
         """
-        if not is_local(spark):
-            raise RuntimeError("an embedded database is visible to a local session only")
-        folder = NewFolder(spark, "staging", f"file://{tempfile.gettempdir()}")
+        folder = NewFolder(spark, "staging")
+        scheme, _, home = absolute(spark, folder.path).partition(":")
+        if not is_local(spark) or scheme != "file":
+            raise RuntimeError("an embedded database needs a local session and working folder")
         folder.create()
         folder.remove_at_exit()
-        home = folder.path.removeprefix("file://")
         connection = cls(f"jdbc:derby:{home}/db;create=true")
         # Derby reads these from the JVM as it boots a database. Nothing here needs to be durable.
         boot_properties = {

@@ -17,7 +17,7 @@ from tillhouse.folders import materialize
 from tillhouse.functions import csv
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.schema import CSV_RECORDS, TABLES, TEXT, TableSpec
+from tillhouse.schema import TABLES, TEXT, TableSpec
 from tillhouse.session import in_parallel
 
 SHORT_RECORD = "short_record"
@@ -46,7 +46,7 @@ def parsing_steps(table: TableSpec) -> list[list[str]]:
     return [
         [f"{csv.split_fields('raw_text')} AS fields"],
         [
-            f"{csv.field_at('fields', position)} AS {field_name(column.name)}"
+            f"{csv.unquoted(f'get(fields, {position})')} AS {field_name(column.name)}"
             for position, column in enumerate(table.columns)
         ],
         [
@@ -88,12 +88,19 @@ def parse(records: DataFrame, table: TableSpec) -> DataFrame:
 
 
 class Delivery:
-    """CSV records parsed once, for jobs that need both the accepted rows and the refused ones."""
+    """CSV records parsed once, for jobs that need both the accepted rows and the refused ones.
 
-    def __init__(self, records: DataFrame, tables: Sequence[TableSpec] = TABLES):
+    `keep` stores the parsed records; by default they stay until the application ends.
+    """
+
+    def __init__(
+        self,
+        records: DataFrame,
+        tables: Sequence[TableSpec] = TABLES,
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         def parsed(table: TableSpec) -> DataFrame:
-            kept = [*CSV_RECORDS.column_names, "reason", "column_name", *table.column_names]
-            return materialize(parse(records, table).select(kept))
+            return keep(parse(records, table).select(*_REJECT_COLUMNS, *table.column_names))
 
         self.tables = tuple(tables)
         self._parsed = dict(zip(tables, in_parallel(records.sparkSession, parsed, tables)))

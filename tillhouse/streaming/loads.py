@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import materialized
 from tillhouse.operators.frames import labelled, union_all
 from tillhouse.plans.ingest import QUARANTINE
 from tillhouse.schema import TABLES, TableSpec
@@ -40,10 +42,13 @@ def ingest_csv(
     quarantine = BatchTable(warehouse, QUARANTINE, REJECT_DDL)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(batch, tables)
-        routes = {target: delivery.valid(table) for table, target in targets.items()}
-        routes[quarantine] = delivery.invalid()
-        in_parallel(spark, lambda target: target.write(batch_id, routes[target]), routes)
+        with ExitStack() as for_this_batch:
+            delivery = Delivery(
+                batch, tables, lambda rows: for_this_batch.enter_context(materialized(spark, rows))
+            )
+            routes = {target: delivery.valid(table) for table, target in targets.items()}
+            routes[quarantine] = delivery.invalid()
+            in_parallel(spark, lambda target: target.write(batch_id, routes[target]), routes)
 
     return StreamJob("ingest_csv", warehouse, records, route)
 

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_name
@@ -100,12 +100,17 @@ class Layout:
             return rows.hint("rebalance", F.col(self.partition_by))
         return rows
 
-    @property
-    def bucket_pattern(self) -> str | None:
-        """Where Spark puts the bucket in a file's name. A random bucket is the writing task."""
-        return {Policy.HASH: r"_(\d+)\.c\d+\.[^/]*$", Policy.RANDOM: r"part-(\d+)-[^/]*$"}.get(
-            self.policy
-        )
+    def stored_bucket(self) -> Column:
+        """The bucket of the file from which a row is read. A random bucket is the writing task.
+
+        Spark names its files `part-<task>-<job>_<bucket>.<suffixes>`.
+        """
+        file = F.col("_metadata.file_name")
+        if self.policy == Policy.HASH:
+            return F.substring_index(F.substring_index(file, "_", -1), ".", 1).cast("int")
+        if self.policy == Policy.RANDOM:
+            return F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("int")
+        return F.lit(0)
 
 
 def bucket_count_for(*tables: DataFrame) -> int:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -113,9 +112,8 @@ class Warehouse:
 
     def table_with_buckets(self, name: str) -> DataFrame:
         """The table's rows, each with the `bucket` of the file in which it really lies."""
-        pattern = self.layout(name).bucket_pattern
-        bucket = F.regexp_extract("_metadata.file_name", pattern, 1) if pattern else F.lit(0)
-        return self.spark.table(self.qualified(name)).withColumn("bucket", bucket.cast("int"))
+        bucket = self.layout(name).stored_bucket()
+        return self.spark.table(self.qualified(name)).withColumn("bucket", bucket)
 
     def partitions(self, name: str) -> list[str]:
         """The table's partitions as `column=value`, escaped as in folder names."""
@@ -248,7 +246,7 @@ def _partition_clause(partition: str) -> str:
 
 def _has_hot_bucket(rows: DataFrame, layout: Layout) -> bool:
     """Whether one bucket has several times the mean number of files, which are of similar size."""
-    files = Counter(re.search(layout.bucket_pattern, path)[1] for path in rows.inputFiles())
+    files = Counter(path.rpartition("_")[2].partition(".")[0] for path in rows.inputFiles())
     largest = max(files.values(), default=0)
     others = (files.total() - largest) / max(layout.buckets - 1, 1)
     return largest > _HOT_BUCKET_FACTOR * max(others, 1)
