@@ -67,7 +67,7 @@ def awkward_shop(seed: int = 0) -> dict[TableSpec, list[tuple]]:
         return datetime(2024, 3, 10) + offset
 
     def money() -> Decimal:
-        return Decimal(rng.choice(["0.00", "0.01", "-3.00", "9.99", "9.99", "20.00", "99999999.99"]))
+        return Decimal(rng.choice(["0.00", "0.01", "-3.00", "9.99", "9.99", "20", "99999999.99"]))
 
     def row(row_id: int, *values) -> tuple:
         return row_id, *[None if rng.random() < 0.08 else value for value in (time(), *values)]

@@ -32,7 +32,8 @@ _ARROW_TYPES = {
 def write_parquet(path: Path, table: TableSpec, rows: Iterable[Sequence]) -> None:
     schema = pa.schema([(column.name, _ARROW_TYPES[column.type]) for column in table.columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_export(folder: Path, rows: Mapping[TableSpec, Iterable[Sequence]]) -> str:
@@ -42,7 +43,9 @@ def write_export(folder: Path, rows: Mapping[TableSpec, Iterable[Sequence]]) ->
     return str(folder)
 
 
-def frame(spark: SparkSession, table: TableSpec, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+def frame(
+    spark: SparkSession, table: TableSpec, columns: str, rows: Iterable[Sequence]
+) -> DataFrame:
     """Rows of a shop table from the values of the named columns; the others are null."""
     given = [dict(zip(columns.split(), row, strict=True)) for row in rows]
     return small_table(spark, [list(map(row.get, table.column_names)) for row in given], table.ddl)

@@ -29,11 +29,11 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPart
 def conversions(spark, column: str, fields: list[str]) -> dict:
     """What each field becomes in one column of the items table; the reason if it is refused."""
     lines = [
-        ",".join(field if name == column else "1" * (name == "order_item_id") for name in ITEMS.column_names)
+        ",".join({"order_item_id": "1", column: field}.get(name, "") for name in ITEMS.column_names)
         for field in fields
     ]
     rows = parse(csv_records(spark, ITEMS, *lines), ITEMS).orderBy("record_id")
-    return {f: reason or value for f, (reason, value) in zip(fields, tuples(rows["reason", column]))}
+    return dict(zip(fields, [reason or value for reason, value in tuples(rows["reason", column])]))
 
 
 def test_integers(spark):
@@ -141,7 +141,7 @@ def test_records_survive_splits_that_begin_inside_quotes(spark, tmp_path, line_e
     assert landed == [(record_id, *line) for record_id, line in enumerate(in_files, 1)]
 
 
-def test_external_table_reads_the_files_anew_and_leaves_them_when_dropped(spark, warehouse, tmp_path):
+def test_external_table_reads_files_anew_and_leaves_them_when_dropped(spark, warehouse, tmp_path):
     folder = tmp_path / "it's a folder"
     folder.mkdir()
     (folder / "a.csv").write_text("1,,header that looks like data\n2,,kite\n\nbroken\n")

@@ -16,14 +16,14 @@ SETTINGS_BY_SHOP = {"awkward": AS_IF_LARGE, "sample": {}, "empty": {}}
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Run the selected cases a few at a time, each in its own session, as planning is most of it."""
+    """Run the selected cases a few at a time, each in its own session, to use all cores."""
 
     def run(name: str, shop: str, data_dir: str) -> pa.Table:
         session = spark.newSession()
         with settings(session, SETTINGS_BY_SHOP[shop]):
             return QUERIES[name](session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
     pool = ThreadPoolExecutor(4)
     yield {
         (name, shop): pool.submit(run, name, shop, request.getfixturevalue(f"{shop}_dir"))

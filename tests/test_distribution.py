@@ -16,10 +16,13 @@ from tillhouse.schema import PRODUCTS, TABLES, TEXT, TIME
 from tillhouse.session import settings
 from tillhouse.sources.shop import Shop
 
+DECLARED_KEYS = {table.name: table.layout_key for table in TABLES}
+
 
 def bucket_counts(spark, tables):
     rows = [(str(table), bucket, "key", n) for table in tables for bucket, n in enumerate(table)]
-    return small_table(spark, rows, "table_name string, bucket int, layout_key string, row_count long")
+    schema = "table_name string, bucket int, layout_key string, row_count long"
+    return small_table(spark, rows, schema)
 
 
 def test_skew_and_verdict_of_two_buckets(spark):
@@ -35,7 +38,8 @@ def test_skew_and_verdict_of_two_buckets(spark):
         (0, 0): ("0.0", None),
     }
     counts = bucket_counts(spark, expected)
-    report = {r.table_name: (str(r.skew_pct), r.verdict) for r in storage.distribution_report(counts).collect()}
+    rows = storage.distribution_report(counts).collect()
+    report = {row.table_name: (str(row.skew_pct), row.verdict) for row in rows}
     assert report == {str(table): figures for table, figures in expected.items()}
     verdicts = dict(storage.balance_verdicts(counts)["table_name", "verdict"].collect())
     assert verdicts == {name: verdict for name, (_, verdict) in report.items() if verdict}
@@ -59,7 +63,7 @@ def test_stored_buckets_are_those_that_the_skew_table_predicts(spark, awkward_di
             own = [row for row in report if row.table_name == name]
             sizes = [row.row_count for row in own]
             assert [sum(sizes), min(sizes), max(sizes), own[0].skew_pct] == figures
-    assert {(r.table_name, r.layout_key) for r in report} == {(t.name, t.layout_key) for t in TABLES}
+    assert {(row.table_name, row.layout_key) for row in report} == set(DECLARED_KEYS.items())
     assert sum(row.row_count for row in report if row.table_name == PRODUCTS.name) == 8
 
 
@@ -124,7 +128,8 @@ def test_sample_keeps_everything_under_the_chosen_sessions_and_is_repeatable(spa
         SELECT website_session_id,
           (SELECT count(DISTINCT website_pageview_id) FROM website_pageviews
            WHERE website_session_id = s.website_session_id),
-          count(DISTINCT order_id), count(DISTINCT i.order_item_id), count(DISTINCT order_item_refund_id)
+          count(DISTINCT order_id), count(DISTINCT i.order_item_id),
+          count(DISTINCT order_item_refund_id)
         FROM website_sessions s LEFT JOIN shop_orders USING (website_session_id)
         LEFT JOIN order_items i USING (order_id) LEFT JOIN order_item_refunds USING (order_id)
         GROUP BY s.website_session_id"""
@@ -157,12 +162,14 @@ def test_join_movement_follows_a_change_of_key(spark, awkward_dir, warehouse):
     expected["shop_orders", "order_items"] = local
     assert movements() == expected
     with settings(spark, NO_BROADCAST):
-        assert movements()["products", "order_items"][:2] == ("redistribute", "products,order_items")
+        both_move = ("redistribute", "products,order_items")
+        assert movements()["products", "order_items"][:2] == both_move
 
 
 def test_advice_colocates_what_is_joined_and_replicates_the_products(spark, sample_dir):
-    advised = {row.table_name: row for row in audits.distribution_key_advice(spark, sample_dir).collect()}
-    assert {n: row.layout_key for n, row in advised.items()} == {t.name: t.layout_key for t in TABLES}
+    rows = audits.distribution_key_advice(spark, sample_dir).collect()
+    advised = {row.table_name: row for row in rows}
+    assert {name: row.layout_key for name, row in advised.items()} == DECLARED_KEYS
     assert advised[PRODUCTS.name].layout == "replicated"
     assert advised["shop_orders"].reason.endswith("moves when joined with order_items")
 

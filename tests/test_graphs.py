@@ -8,6 +8,7 @@ import pytest
 
 from tests.chains import win_chances
 from tests.support import bag
+from tillhouse.operators import markov
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import count_together
 from tillhouse.operators.frames import small_table
@@ -72,6 +73,14 @@ def test_win_chances_solve_the_chain(spark, core_size):
     assert actual["x"] == actual["y"] == 0
 
 
+def test_long_corridor_of_rare_states_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(markov, "_MOST_PASSES", 12)
+    crawl = [f"page {number}" for number in range(300)]
+    paths = [(crawl, True), (crawl[100:200], False), (crawl[:50], True), *[("ab", False)] * 5]
+    actual = dict(chain_of(spark, paths, core_size=3).win_chances().collect())
+    assert actual == pytest.approx(win_chances(paths), rel=1e-6, abs=0)
+
+
 @pytest.mark.parametrize("core_size", [100, 3], ids=["all_in_core", "long_tail"])
 def test_removing_each_state_equals_solving_without_it(spark, core_size):
     rows = chain_of(spark, PATHS, core_size).win_chances_without().collect()

@@ -1,4 +1,4 @@
-"""Models are held to brute force where there is one, and to held-out accuracy where there is not."""
+"""Models are held to brute force where that is possible, and otherwise to held-out accuracy."""
 
 import random
 from collections import Counter, defaultdict
@@ -41,7 +41,8 @@ def held_out_with_group_rates(labelled: str, data_dir: str) -> pd.DataFrame:
     """From SQL for (id, created_at, label, cell): held-out rows with their cell's training rate."""
     query = f"""
         SELECT id, label, coalesce(avg(known) OVER (PARTITION BY cell), avg(known) OVER ()) AS rate
-        FROM (SELECT *, IF(created_at < '{TRAINING_CUTOFF}', label, NULL) AS known FROM ({labelled}))
+        FROM (SELECT *, IF(created_at < '{TRAINING_CUTOFF}', label, NULL) AS known
+              FROM ({labelled}))
         QUALIFY created_at >= '{TRAINING_CUTOFF}' ORDER BY id"""
     return run_sql(query, data_dir).to_pandas()
 
@@ -106,7 +107,8 @@ def test_conversion_model_beats_group_rates_and_can_be_reloaded(shop, sample_dir
     scores = propensity.conversion_propensity(shop.sessions, shop.orders, warehouse)
     baseline = held_out_with_group_rates(labelled, sample_dir)
     area = assert_about_as_good_as_group_rates(scores, baseline, margin=0.02)
-    assert quality(warehouse, "conversion_propensity")["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    recorded = quality(warehouse, "conversion_propensity")
+    assert recorded["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
     model = load_model(warehouse, "conversion_propensity")
     held_out = shop.sessions.where(~before(TRAINING_CUTOFF)).distinct()
@@ -114,18 +116,20 @@ def test_conversion_model_beats_group_rates_and_can_be_reloaded(shop, sample_dir
     assert bag(rescored["website_session_id", "probability"]) == bag(scores.drop("ordered"))
 
 
-def test_refund_model_matches_product_rates_and_never_sees_held_out_refunds(shop, sample_dir, warehouse):
+def test_refund_model_matches_product_rates_without_held_out_refunds(shop, sample_dir, warehouse):
     labelled = """
         SELECT order_item_id AS id, i.created_at, (count(order_item_refund_id) > 0)::INT AS label,
                product_id AS cell
-        FROM order_items i LEFT JOIN order_item_refunds USING (order_id, order_item_id) GROUP BY ALL"""
+        FROM order_items i LEFT JOIN order_item_refunds USING (order_id, order_item_id)
+        GROUP BY ALL"""
     scores = propensity.refund_risk(shop.items, shop.refunds, warehouse)
     baseline = held_out_with_group_rates(labelled, sample_dir)
     assert_about_as_good_as_group_rates(scores, baseline, margin=0.05)
 
     earlier_refunds = shop.refunds.join(scores, "order_item_id", "left_anti")
     blind = propensity.refund_risk(shop.items, earlier_refunds, warehouse)
-    assert dict(tuples(blind.drop("refunded"))) == pytest.approx(dict(tuples(scores.drop("refunded"))))
+    risks = dict(tuples(scores.drop("refunded")))
+    assert dict(tuples(blind.drop("refunded"))) == pytest.approx(risks)
 
 
 def test_segments_are_a_converged_clustering_of_the_exact_measures(shop, sample_dir, warehouse):
@@ -209,7 +213,8 @@ def test_forecast_beats_the_recent_mean_and_never_sees_the_test_period(shop, sam
     means = {source: sum(counts[source, day] for day in recent_days) / 28 for source in sources}
 
     rows = tuples(forecast.backtest(shop.sessions, warehouse))
-    assert bag(row[:3] for row in rows) == bag((s, d, counts[s, d]) for s in sources for d in test_days)
+    truth = [(source, day, counts[source, day]) for source in sources for day in test_days]
+    assert bag(row[:3] for row in rows) == bag(truth)
     error = sum(abs(actual - predicted) for _, _, actual, predicted in rows)
     assert error <= sum(abs(actual - means[source]) for source, _, actual, _ in rows)
     assert quality(warehouse, forecast.TABLE_NAME)["absolute_error"] == error
@@ -246,9 +251,14 @@ def test_crawlers_of_different_habits_are_flagged_and_keen_shoppers_are_not(spar
 
 
 def test_only_the_crawler_is_kept_out_of_the_pageview_averages(spark, sample_dir):
-    query = """SELECT count(*) FROM website_sessions JOIN website_pageviews USING (website_session_id)
+    query = """SELECT count(*)
+               FROM website_sessions JOIN website_pageviews USING (website_session_id)
                GROUP BY website_session_id ORDER BY 1 DESC LIMIT 1"""
     ((crawled,),) = tuples(run_sql(query, sample_dir))
-    everyone = np.array([row[1:3] for row in tuples(run_definition("pageviews_by_device", sample_dir))])
-    people = np.array([row[1:3] for row in tuples(queries.human_pageviews_by_device(spark, sample_dir))])
-    assert list(everyone.sum(axis=0) - people.sum(axis=0)) == [crawled, 1]
+
+    def totals(report) -> np.ndarray:
+        return np.sum([row[1:3] for row in tuples(report)], axis=0)
+
+    everyone = totals(run_definition("pageviews_by_device", sample_dir))
+    people = totals(queries.human_pageviews_by_device(spark, sample_dir))
+    assert list(everyone - people) == [crawled, 1]

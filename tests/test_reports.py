@@ -18,7 +18,8 @@ from tillhouse.sources.shop import Shop
 
 @pytest.fixture(scope="module")
 def shop(spark) -> Shop:
-    sales = [(100, 10, 1, 10), (101, 11, 2, 20), (102, 12, 3, 5), (103, 13, 99, 7), (104, 13, 5, None)]
+    sales = [(100, 10, 1, 10), (101, 11, 2, 20), (102, 12, 3, 5), (103, 13, 99, 7)]
+    sales.append((104, 13, 5, None))
     tables = {
         SESSIONS: (
             "website_session_id utm_source device_type",
@@ -55,7 +56,8 @@ def test_revenue_counts_an_item_once_per_refund_and_sorts_unknown_revenue_first(
 
 def test_rates_round_exact_halves_up_at_any_size(spark):
     pairs = [(23, 160), (1, 800), (10**12, 8 * 10**14 + 1), (1, 0)]
-    rates = small_table(spark, pairs, "a long, b long").select(rate_per_hundred(F.col("a"), F.col("b")))
+    counts = small_table(spark, pairs, "orders long, sessions long")
+    rates = counts.select(rate_per_hundred(F.col("orders"), F.col("sessions")))
     assert tuples(rates) == [(Decimal("14.38"),), (Decimal("0.13"),), (Decimal("0.12"),), (None,)]
 
 

@@ -91,7 +91,7 @@ def test_marked_values_average_to_the_median(spark):
     histogram = small_table(spark, counts, "key string, value int, rows bigint")
     marked = mark_median(histogram, ["key"], "value", weight="rows").where("is_median")
 
-    values = {key: [r[3] for r in group if r[3] is not None] for key, group in in_order(rows).items()}
+    values = {key: [r[3] for r in own if r[3] is not None] for key, own in in_order(rows).items()}
     expected = {key: statistics.median(known) for key, known in values.items() if known}
     assert dict(marked.groupBy("key").avg("value").collect()) == expected
 
@@ -109,4 +109,5 @@ def test_steps_are_passed_in_order_across_blocks_and_pieces(spark, monkeypatch):
 
     with_copies = small_table(spark, rows + rows, EVENTS)
     conditions = [F.col("value").isin(list(step)) for step in steps]
-    assert dict(steps_passed(with_copies, ["key"], ["time", "id"], conditions).collect()) == expected
+    actual = steps_passed(with_copies, ["key"], ["time", "id"], conditions)
+    assert dict(actual.collect()) == expected

@@ -54,14 +54,14 @@ def stopping_after_its_writes(job: StreamJob) -> StreamJob:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_a_restart_and_a_replay(spark, awkward_dir, warehouse, tmp_path, name):
+def test_shuffled_batches_with_restart_and_replay(spark, awkward_dir, warehouse, tmp_path, name):
     shop = awkward_shop()
     for rows in shop.values():
         random.Random(5).shuffle(rows)
 
     def arrive(part: int):
         for table, rows in shop.items():
-            write_parquet(tmp_path / f"{table.name}.parquet" / f"{part}.parquet", table, rows[part::3])
+            write_parquet(tmp_path / f"{table.name}.parquet/{part}.parquet", table, rows[part::3])
 
     def new_run() -> StreamJob:
         feed = Shop(lambda table: stream_export(spark, str(tmp_path), table))
@@ -92,14 +92,15 @@ def test_stream_starts_over_when_the_catalog_has_lost_its_tables(spark, awkward_
 
 
 def test_keyed_table_keeps_few_batches_and_survives_replays_around_compaction(spark, warehouse):
-    table = KeyedTable(warehouse, "t", "id int, tag string, n bigint", ["id", "tag"], compact_after=2)
+    columns = "id int, tag string, n bigint"
+    table = KeyedTable(warehouse, "t", columns, key=["id", "tag"], compact_after=2)
 
     def total(rows):
         return rows.groupBy("id", "tag").agg(F.sum("n").alias("n"))
 
     for batch_id in (0, 1, 1, 2, 3, 3):
         changes = [(0, None, 1), (batch_id, "own", 1)]
-        table.merge(batch_id, small_table(spark, changes, "id int, tag string, n bigint"), total)
+        table.merge(batch_id, small_table(spark, changes, columns), total)
 
     assert bag(warehouse.table("t")) == bag([(0, None, 4), *[(n, "own", 1) for n in range(4)]])
     assert len(warehouse.partitions("t_batches")) == 2

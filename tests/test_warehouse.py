@@ -162,7 +162,8 @@ def test_replicated_table_is_broadcast_only_while_it_is_small(spark, warehouse,
 
 
 def test_hot_bucket_is_written_and_read_by_several_tasks(spark, warehouse):
-    hot = spark.range(0, 200_000, 1, 16).selectExpr("xxhash64(id) AS id", "IF(id % 3 = 0, 7, id) AS key")
+    columns = "xxhash64(id) AS id", "IF(id % 3 = 0, 7, id) AS key"
+    hot = spark.range(200_000, numPartitions=16).selectExpr(*columns)
     small_tasks = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.files.maxPartitionBytes": "100k",
@@ -172,5 +173,6 @@ def test_hot_bucket_is_written_and_read_by_several_tasks(spark, warehouse):
         per_key = stored.withColumn("task", F.spark_partition_id()).groupBy("key")
         ((readers,),) = tuples(per_key.agg(F.count_distinct("task").alias("n")).agg(F.max("n")))
         assert readers > 1
-        assert "Bucketed: true" not in executed_plan(stored.groupBy("key").count().where("count > 1"))
+        repeated_keys = stored.groupBy("key").count().where("count > 1")
+        assert "Bucketed: true" not in executed_plan(repeated_keys)
     assert_keys_lie_in_their_buckets(warehouse, "t")

@@ -1,3 +1 @@
 """Warehouse loading, layout and analytics for web-shop data on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -66,7 +66,7 @@ def layout_advice(
 
 
 def _moved_sides(join: Join, choice: _Choice) -> list[TableSpec]:
-    """The sides that a join has to shuffle, if it meets on the column that moves the fewest rows."""
+    """The sides that a join has to shuffle, if it meets on the column that moves fewest rows."""
     sides = (join.left, join.right)
     if any(choice[side].layout.policy == Policy.REPLICATED for side in sides):
         return []

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv
-from tillhouse.operators.frames import labelled, union_all
+from tillhouse.operators.frames import labelled, union_all, within_range
 from tillhouse.schema import TABLES, TableSpec
 from tillhouse.sources.csv_records import IS_DATA_RECORD, Delivery, field_name, parse
 from tillhouse.sources.shop import Shop
@@ -47,11 +47,13 @@ def field_conversions(records: DataFrame, table: TableSpec, column: str) -> Data
 def file_audit(records: DataFrame, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Each file's header and record widths. Loading by position would hide a changed layout."""
 
-    def by_table(value) -> Column:
+    def by_table(value: Callable[[TableSpec], int | str]) -> Column:
         entries = [part for table in tables for part in (F.lit(table.name), F.lit(value(table)))]
         return F.create_map(*entries)[F.col("target_table")]
 
     is_header, is_data = F.col("record_no") == 1, F.expr(IS_DATA_RECORD)
+    is_marked = F.col("raw_text").startswith(csv.BYTE_ORDER_MARK)
+    names_columns = F.rlike("raw_text", by_table(_header_pattern))
     fields = F.size(F.expr(csv.split_fields("raw_text")))
     surplus = F.col("surplus_fields")
     return (
@@ -59,10 +61,8 @@ def file_audit(records: DataFrame, tables: Sequence[TableSpec] = TABLES) -> Data
         .withColumn("surplus_fields", fields - by_table(lambda table: len(table.columns)))
         .groupBy("target_table", "file_name")
         .agg(
-            F.bool_or(is_header & F.col("raw_text").startswith(csv.BYTE_ORDER_MARK)).alias("has_bom"),
-            F.bool_or(is_header & F.rlike("raw_text", by_table(_header_pattern))).alias(
-                "header_matches"
-            ),
+            F.bool_or(is_header & is_marked).alias("has_bom"),
+            F.bool_or(is_header & names_columns).alias("header_matches"),
             F.count_if(is_data).alias("data_records"),
             F.count_if(~is_header & ~is_data).alias("blank_lines"),
             F.count_if(is_data & (surplus < 0)).alias("short_records"),
@@ -81,7 +81,8 @@ def delivery_diff(delivery: Delivery, shop: Shop) -> DataFrame:
 
     def diff(table: TableSpec) -> DataFrame:
         row_id, *others = table.column_names
-        stored = shop[table].distinct().select(row_id, F.struct(*others).alias("stored"))
+        reachable = within_range(shop[table], delivery.valid(table), row_id).distinct()
+        stored = reachable.select(row_id, F.struct(*others).alias("stored"))
         differing = [
             F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in others
         ]

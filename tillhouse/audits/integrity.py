@@ -20,7 +20,7 @@ from tillhouse.sources.shop import Shop
 
 
 def relationship_audit(shop: Shop, links: Sequence[Link] = LINKS) -> DataFrame:
-    """For each link between tables: null links, orphans, childless parents and the widest fan-out."""
+    """For each link between tables: null links, orphans, childless parents and widest fan-out."""
 
     def audit(link: Link) -> DataFrame:
         children = (
@@ -51,7 +51,7 @@ def relationship_audit(shop: Shop, links: Sequence[Link] = LINKS) -> DataFrame:
 
 
 def order_totals_reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders whose stated count, price or cost is not that of their items, and items without one."""
+    """Orders whose stated count, price or cost is not that of their items, and orphaned items."""
     stated = orders.dropDuplicates(["order_id"]).select(
         "order_id",
         F.lit(True).alias("placed"),

@@ -133,7 +133,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     )
 
 
-def split_points(shop: Shop, shares: int = 16, tables: Sequence[TableSpec] = FACT_TABLES) -> DataFrame:
+def split_points(
+    shop: Shop, shares: int = 16, tables: Sequence[TableSpec] = FACT_TABLES
+) -> DataFrame:
     """Estimated key values that cut each table into ranges with equal numbers of rows."""
     ranks = F.lit([split / shares for split in range(1, shares)])
     sketch = F.kll_sketch_agg_bigint("key_value", _QUANTILE_SKETCH_SIZE)

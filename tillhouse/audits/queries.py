@@ -148,7 +148,7 @@ def distribution_report(spark: SparkSession, data_dir: str, buckets: int = 2) ->
 
 
 def join_movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which frequent joins stay local under the stored layouts, and how many rows the others move."""
+    """Which frequent joins of the stored tables stay local, and how many rows the others move."""
     return movement.join_movement(scratch.loaded(spark, data_dir, *TABLES))
 
 

@@ -1,7 +1,9 @@
 WITH
 -- include delivered_rows
 ,
-headers AS (SELECT target_table, list(column_name ORDER BY position) AS names FROM csv_columns GROUP BY ALL),
+headers AS (
+  SELECT target_table, list(column_name ORDER BY position) AS names FROM csv_columns GROUP BY ALL
+),
 inspected AS (
   SELECT *, record_no <> 1 AND raw_text <> '' AS is_data,
          record_no = 1 AND starts_with(raw_text, chr(65279)) AS is_marked

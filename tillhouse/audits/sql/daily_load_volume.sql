@@ -2,7 +2,8 @@ WITH
 -- include stored_rows
 ,
 dated AS (
-  SELECT table_name, id, created_at::DATE AS activity_date FROM stored JOIN fact_tables USING (table_name)
+  SELECT table_name, id, created_at::DATE AS activity_date
+  FROM stored JOIN fact_tables USING (table_name)
 ),
 calendar AS (
   SELECT table_name,
@@ -15,4 +16,6 @@ SELECT table_name, activity_date, count(id) AS row_count, count(DISTINCT id) AS
        distinct_ids / nullif(prior_week_mean, 0) AS volume_ratio
 FROM calendar LEFT JOIN dated USING (table_name, activity_date)
 GROUP BY table_name, activity_date
-WINDOW week AS (PARTITION BY table_name ORDER BY activity_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WINDOW week AS (
+  PARTITION BY table_name ORDER BY activity_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+)

@@ -11,7 +11,8 @@ keyed AS (
 -- include key_hashes
 ,
 join_columns (table_name, column_name, joins) AS (
-  VALUES ('website_sessions', 'website_session_id', 2), ('website_pageviews', 'website_session_id', 1),
+  VALUES ('website_sessions', 'website_session_id', 2),
+         ('website_pageviews', 'website_session_id', 1),
          ('shop_orders', 'website_session_id', 1), ('shop_orders', 'order_id', 1),
          ('order_items', 'order_id', 2), ('order_items', 'order_item_id', 1),
          ('order_items', 'product_id', 1), ('order_item_refunds', 'order_id', 1),

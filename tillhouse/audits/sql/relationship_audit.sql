@@ -12,7 +12,8 @@ links (child_table, child_column, position, parent_table) AS (
 ),
 parents AS (SELECT DISTINCT table_name AS parent_table, id AS link, true AS is_known FROM stored),
 families AS (
-  SELECT child_table, child_column, parent_table, v[position]::BIGINT AS link, count(DISTINCT id) AS n
+  SELECT child_table, child_column, parent_table, v[position]::BIGINT AS link,
+         count(DISTINCT id) AS n
   FROM links LEFT JOIN stored ON table_name = child_table
   GROUP BY ALL
 )

@@ -9,7 +9,8 @@ buckets AS (
   FROM (SELECT table_name, unnest([2, 16, 128, 1024]) AS bucket_count FROM fact_tables)
 ),
 filled AS (
-  SELECT table_name, bucket_count, (key_hash % bucket_count + bucket_count) % bucket_count AS bucket,
+  SELECT table_name, bucket_count,
+         (key_hash % bucket_count + bucket_count) % bucket_count AS bucket,
          count(*) AS n
   FROM (SELECT table_name, key_hash, unnest([2, 16, 128, 1024]) AS bucket_count FROM hashes)
   GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def verdict_on_largest(largest: Column, buckets: Column, total: Column) -> Colum
 
     For two buckets this is `verdict_on_gap`. Unlike it, it stays strict as buckets multiply.
     """
-    return _verdict(100 * buckets * largest.cast("decimal(20,0)") < (100 + _SKEW_LIMIT_PCT) * total, total)
+    if_all_were_as_large = buckets * largest.cast("decimal(20,0)")
+    return _verdict(100 * if_all_were_as_large < (100 + _SKEW_LIMIT_PCT) * total, total)
 
 
 def _verdict(is_balanced: Column, total: Column) -> Column:
@@ -83,9 +85,10 @@ def bucket_row_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 def bucket_shares(bucket_counts: DataFrame) -> DataFrame:
     """Add each bucket's percentage of its table, and a bar with a mark for every two points."""
+    total = F.sum("row_count").over(Window.partitionBy("table_name"))
     marks = F.expr(f"{_BAR_WIDTH} * row_count DIV greatest(total_rows, 1)")
     return (
-        bucket_counts.withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("table_name")))
+        bucket_counts.withColumn("total_rows", total)
         .withColumn("pct", percent_of(F.col("row_count"), F.col("total_rows")))
         .withColumn("bar", F.repeat(F.lit("#"), marks.cast("int")))
     )
@@ -195,4 +198,4 @@ def recorded_statistics(warehouse: Warehouse, names: Sequence[str]) -> DataFrame
         return int(info["num_nulls"]), *extremes, int(info["distinct_count"])
 
     per_table = in_parallel(warehouse.spark, of_table, names)
-    return small_table(warehouse.spark, [row for rows in per_table for row in rows], _STATISTICS_DDL)
+    return small_table(warehouse.spark, chain.from_iterable(per_table), _STATISTICS_DDL)

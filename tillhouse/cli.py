@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         help="records end with a carriage return and a line feed",
     )
     sized = argparse.ArgumentParser(add_help=False)
-    sized.add_argument("--buckets", type=int, help="buckets per table; by default, to suit the data")
+    sized.add_argument("--buckets", type=int, help="buckets per table (default: to suit the data)")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, text = command.__name__.lstrip("_"), command.__doc__

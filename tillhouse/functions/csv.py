@@ -3,7 +3,7 @@
 Commas separate fields. A field enclosed in double quotes may hold commas and line breaks, and two
 quotes in it stand for one. Backslashes, and quotes inside an unquoted field, are ordinary text.
 
-Spark's own CSV reader cannot tell a missing field from an empty one, nor say which field failed, and
+Spark's own CSV reader cannot tell a missing field from an empty one or say which field failed, and
 its casts accept more than a load should. The functions take and return SQL text so that DataFrame
 jobs and catalog views share a single definition.
 """

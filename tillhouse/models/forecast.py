@@ -35,7 +35,7 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def forecast(daily: DataFrame, first_date: date, horizon: int = 28) -> DataFrame:
-    """Each source's `forecast_sessions` from a date on, using only the `daily_sessions` before it."""
+    """Each source's `forecast_sessions` from a date on, from the `daily_sessions` before it."""
     age = F.datediff(F.lit(first_date), "date")
     history = daily.where(age > 0)
     recent = sum_counts(F.when(age <= _SHARE_DAYS, F.col("sessions")))
@@ -53,7 +53,7 @@ def forecast(daily: DataFrame, first_date: date, horizon: int = 28) -> DataFrame
         F.coalesce(F.max(F.when(F.col("weekday") == day, F.col("usual"))), F.avg("usual"))
         for day in range(7)
     ]
-    per_recent_session = site.agg(*[F.zeroifnull(F.try_divide(level * day, recent)) for day in usual])
+    per_recent_session = site.agg(*[F.zeroifnull(F.try_divide(level * n, recent)) for n in usual])
     factors = F.lit(list(per_recent_session.first()))
 
     dates = F.sequence(F.lit(first_date), F.date_add(F.lit(first_date), horizon - 1))
@@ -67,7 +67,7 @@ def forecast(daily: DataFrame, first_date: date, horizon: int = 28) -> DataFrame
 
 
 def backtest(sessions: DataFrame, warehouse: Warehouse, horizon: int = 28) -> DataFrame:
-    """Forecast the latest dates from the ones before, store that with the truth, record the error."""
+    """Forecast the latest dates from earlier ones, store that with the truth, record the error."""
     daily = materialize(daily_sessions(sessions))
     (last_date,) = daily.agg(F.max("date")).first()
     first_date = (last_date or date.today()) - timedelta(days=horizon - 1)

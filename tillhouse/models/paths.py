@@ -22,8 +22,9 @@ def page_purchase_probability(pageviews: DataFrame, goal: str = "/confirmation")
 
     What a session does after it first reaches the goal is left out.
     """
+    is_goal = F.col("pageview_url") == goal
     views = complete_pageviews(pageviews).select(
-        SESSION, *PAGE_ORDER, _state_of("pageview_url"), (F.col("pageview_url") == goal).alias("wins")
+        SESSION, *PAGE_ORDER, _state_of("pageview_url"), is_goal.alias("wins")
     )
     chain = Chain.from_paths(paths_until_win(views, [SESSION], PAGE_ORDER))
     pages = chain.states.drop("win").where(F.col("state") != START)
@@ -42,8 +43,9 @@ def source_removal_effect(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     visits = unique_sessions(
         not_null(sessions, "user_id", "created_at"), "user_id", "created_at", "utm_source"
     )
+    has_ordered = F.col("orders") > 0
     events = with_order_counts(visits, orders).select(
-        "user_id", "created_at", SESSION, _state_of("utm_source"), (F.col("orders") > 0).alias("wins")
+        "user_id", "created_at", SESSION, _state_of("utm_source"), has_ordered.alias("wins")
     )
     paths = materialize(paths_until_win(materialize(events), ["user_id"], ["created_at", SESSION]))
     journeys = paths.groupBy("state").agg(F.count_distinct("user_id").alias("journeys"))

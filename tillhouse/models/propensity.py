@@ -1,6 +1,6 @@
 """The chance that a session orders, and that an item comes back.
 
-Both are logistic regressions over hashed categories, so null and unseen values need no special care.
+Both are logistic regressions over hashed categories, which takes care of null and unseen values.
 They learn from the rows before a cutoff date and are tested on those from that date on.
 """
 
@@ -83,7 +83,9 @@ def refund_risk(
     return train_and_test(REFUNDING, labelled, warehouse, cutoff)
 
 
-def train_and_test(outcome: Outcome, rows: DataFrame, warehouse: Warehouse, cutoff: str) -> DataFrame:
+def train_and_test(
+    outcome: Outcome, rows: DataFrame, warehouse: Warehouse, cutoff: str
+) -> DataFrame:
     """Fit and save a model, store the held-out rows' scores, and record how good they are."""
     model = fit(outcome, rows.where(before(cutoff)))
     save_model(warehouse, outcome.model_name, model)
@@ -96,10 +98,11 @@ def train_and_test(outcome: Outcome, rows: DataFrame, warehouse: Warehouse, cuto
 
 
 def fit(outcome: Outcome, rows: DataFrame) -> PipelineModel:
-    """Fit on the counts of each combination of categories, so that iterating costs next to nothing."""
+    """Fit on the counts of each combination of categories, so that iterations are cheap."""
     inputs = [f"{name}_category" for name in outcome.categories]
     as_text = [
-        f"to_json(array({value})) AS {name}" for name, value in zip(inputs, outcome.categories.values())
+        f"to_json(array({value})) AS {name}"
+        for name, value in zip(inputs, outcome.categories.values())
     ]
     categorize = SQLTransformer(statement=f"SELECT *, {', '.join(as_text)} FROM __THIS__")
     counts = categorize.transform(rows).groupBy(*inputs, outcome.label).count()
@@ -129,7 +132,9 @@ def score(outcome: Outcome, model: PipelineModel, rows: DataFrame) -> DataFrame:
 def _quality(outcome: Outcome, scores: DataFrame) -> dict[str, float | None]:
     error = F.col(outcome.score) - F.col(outcome.label)
     rows, positives, brier = scores.agg(F.count("*"), F.sum(outcome.label), F.avg(error**2)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=outcome.score, labelCol=outcome.label)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=outcome.score, labelCol=outcome.label
+    )
     return {
         "held_out_rows": rows,
         "positive_rows": positives,

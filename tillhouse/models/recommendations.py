@@ -29,7 +29,7 @@ _PURCHASE = ["user_id", "product_id"]
 def product_recommendations(
     orders: DataFrame, items: DataFrame, warehouse: Warehouse, cutoff: str = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Store offers learnt from orders before the cutoff, and record how many were taken up later."""
+    """Store offers learnt from orders before the cutoff, and record how many were taken up."""
     offers = recommend(materialize(purchases(orders.where(before(cutoff)), items)))
     offers = warehouse.replace(TABLE_NAME, offers, warehouse.layout_by("user_id"))
 
@@ -98,7 +98,8 @@ def recommend(owned: DataFrame, places: int = 3) -> DataFrame:
 def _ranked(offers: DataFrame, by: list[str], score: Column) -> DataFrame:
     """Offers with their `score` and the number of those `ahead` of them in their group."""
     scored = offers.select(*by, "offer", score.alias("score"), (-score).alias("worse"))
-    return materialize(with_running(scored, by, ["worse", "offer"], ahead=count_before()).drop("worse"))
+    ranked = with_running(scored, by, ["worse", "offer"], ahead=count_before())
+    return materialize(ranked.drop("worse"))
 
 
 def _down_to_depth(rows: DataFrame) -> DataFrame:

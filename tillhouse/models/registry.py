@@ -27,7 +27,8 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Save a model in a folder of its own, and then point the table `<name>_model` at it."""
     folder = NewFolder(warehouse.spark, name, f"{warehouse.root}/models")
     model.save(folder.path)
-    warehouse.replace(f"{name}_model", small_table(warehouse.spark, [(folder.path,)], "path string"))
+    pointer = small_table(warehouse.spark, [(folder.path,)], "path string")
+    warehouse.replace(f"{name}_model", pointer)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -48,7 +48,7 @@ SIGNS = (
 def session_scores(
     sessions: DataFrame, pageviews: DataFrame, signs: Sequence[Sign] = SIGNS, threshold: float = 0.5
 ) -> DataFrame:
-    """Each session's measures, its `robot_score` from 0 to 1, `is_robot`, and the strongest sign."""
+    """Each session's measures, its `robot_score` from 0 to 1, `is_robot` and the strongest sign."""
     views = with_running(
         not_null(pageviews, SESSION).select(SESSION, *PAGE_ORDER).distinct(),
         [SESSION],

@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         names = materialize(_local_leaders(edges, seed=len(renamings)))
         renamings.append(names)
-        edges = materialize(_simplified(_renamed(_renamed(edges, names, "a", "b"), names, "b", "a")))
+        half_renamed = _renamed(edges, names, "a", spread_by="b")
+        edges = materialize(_simplified(_renamed(half_renamed, names, "b", spread_by="a")))
 
     if not renamings:
         return edges.toDF("node", "component")

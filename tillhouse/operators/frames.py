@@ -35,6 +35,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose column lies between a batch's least and greatest value of it.
+
+    Ids and times mostly follow arrival, so this lets a scan skip nearly all of the history.
+    """
+    extremes = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(text).cast(batch.schema[column].dataType) for text in extremes)
+    return stored.where(F.col(column).between(low, high))
+
+
 def top_per_group(rows: DataFrame, by: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows of each group, numbered from 1 in `place`.
 

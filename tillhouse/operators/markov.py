@@ -55,7 +55,8 @@ class Chain:
         busiest = states.orderBy(F.desc("visits"), "state").take(core_size + 1)
         self._has_tail = len(busiest) > core_size
         self._core_names = [row.state for row in busiest[:core_size]]
-        self._core = small_table(self._spark, enumerate(self._core_names), "index int, state string")
+        numbered = enumerate(self._core_names)
+        self._core = small_table(self._spark, numbered, "index int, state string")
 
     @classmethod
     def from_paths(cls, paths: DataFrame, core_size: int = _CORE_STATES) -> Chain:
@@ -89,8 +90,7 @@ class Chain:
         if not self._has_tail:
             return self._settle_core(direct, inverse).drop("undecided")
 
-        outside_core = F.isnull("index") | F.isnull("next_index")
-        outer_moves = materialize(self._indexed(self.moves).where(outside_core))
+        outer_moves, direct = self._without_corridors(direct)
         known = self.states.select("state", F.lit(0.0), F.lit(1.0))
         win, undecided, chance = F.col("win"), F.col("undecided"), F.col("chance")
         earlier_winners = None
@@ -138,8 +138,44 @@ class Chain:
             small_table(self._spark, solved, "state string, base double, without double")
         )
 
+    def _without_corridors(self, direct: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The moves that do not stay within the core, and the direct wins, with shortcuts taken.
+
+        A crawler leaves long corridors of rare states that have only one way on, and each of them
+        would cost a pass. Doubling points them all at the corridor's end in a few passes.
+        """
+        outside_core = F.isnull("index") | F.isnull("next_index")
+        outer = materialize(self._indexed(self.moves).where(outside_core))
+        one_way = materialize(
+            outer.where(F.isnull("index"))
+            .groupBy("state")
+            .agg(F.count("*").alias("ways"), F.first(F.struct("next_state", "chance")).alias("way"))
+            .where(F.col("ways") == 1)
+            .join(direct, "state")
+            .select("state", "way.*", "win")
+        )
+        for _ in range(one_way.count().bit_length()):
+            onward = one_way.select("state", F.struct("*")).toDF("next_state", "further")
+            if lookup(one_way, onward, ["next_state"], "state", "left_semi").isEmpty():
+                break
+            one_way = materialize(
+                lookup(one_way, onward, ["next_state"], "state", "left").selectExpr(
+                    "state",
+                    "coalesce(further.next_state, next_state) AS next_state",
+                    "chance * coalesce(further.chance, 1) AS chance",
+                    "win + chance * coalesce(further.win, 0) AS win",
+                )
+            )
+
+        def updated(rows: DataFrame) -> DataFrame:
+            shortcuts = one_way.withColumn("undecided", F.lit(0.0)).select(rows.columns)
+            return materialize(rows.join(one_way, "state", "left_anti").union(shortcuts))
+
+        return updated(outer.select(self.moves.columns)), updated(direct)
+
     def _start_chance_avoiding(self, state: str) -> float:
-        blocked = Chain(self.states, self.moves.where(F.col("next_state") != state), self._core_size)
+        open_moves = self.moves.where(F.col("next_state") != state)
+        blocked = Chain(self.states, open_moves, self._core_size)
         return blocked.win_chances(_NEGLIGIBLE).where(F.col("state") == START).first().win
 
     def _own_visits(self) -> DataFrame:
@@ -210,7 +246,8 @@ class Chain:
         inner = self._indexed(moves).select("index", "next_index", "chance").dropna().toArrow()
         size = len(self._core_names)
         power = np.zeros((size, size))
-        power[inner["index"].to_numpy(), inner["next_index"].to_numpy()] = inner["chance"].to_numpy()
+        origins, targets, chances = (column.to_numpy() for column in inner.columns)
+        power[origins, targets] = chances
         # I + P + P^2 + ... by repeated squaring. Unlike elimination this never subtracts, so tiny
         # chances keep their digits and impossible ones stay exactly 0.
         visits = np.identity(size)

@@ -130,7 +130,7 @@ def mark_median(histogram: DataFrame, by: Sequence[str], value: str, weight: str
     own = F.when(F.col(value).isNotNull(), F.col(weight))
     weighed = with_running(histogram, by, [value], below=sum_before(own), above=sum_after(own))
     is_median = F.abs(F.col("below") - F.col("above")) <= own
-    return weighed.select(*histogram.columns, F.coalesce(is_median, F.lit(False)).alias("is_median"))
+    return weighed.select(*histogram.columns, is_median.eqNullSafe(True).alias("is_median"))
 
 
 def steps_passed(

@@ -39,7 +39,7 @@ def extract_sessions(shop: Shop, target: Warehouse, rate: float = 0.1, seed: int
 
 
 def rows_per_session(shop: Shop) -> DataFrame:
-    """The pageviews, orders, items and refunds under each session of a shop without repeated rows."""
+    """The pageviews, orders, items and refunds under each session of a shop without copies."""
 
     def counted(rows: DataFrame, link: str, name: str) -> DataFrame:
         return rows.groupBy(link).agg(F.count("*").alias(name))

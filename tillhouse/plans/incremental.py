@@ -1,4 +1,4 @@
-"""Changing part of a stored table. Repeating any of these jobs, after a stop or not, is harmless."""
+"""Changing part of a stored table. Any of these jobs can be repeated, after a stop or not."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.folders import materialize
 from tillhouse.functions.numbers import sum_counts
 from tillhouse.functions.times import date_of
-from tillhouse.operators.frames import labelled, union_all
+from tillhouse.operators.frames import labelled, union_all, within_range
 from tillhouse.schema import TableSpec
 from tillhouse.session import settings
 from tillhouse.warehouse import Layout, Warehouse
@@ -23,9 +23,7 @@ def append_new(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> DataF
     """
     row_id = table.primary_key
     before = materialize(_per_day(warehouse.table(table.name), "rows_before"))
-    # Ids follow arrival, so their range lets the scan skip nearly all of the history.
-    low, high = rows.agg(F.min(row_id), F.max(row_id)).first()
-    known = warehouse.table(table.name).where(F.col(row_id).between(low, high)).select(row_id)
+    known = within_range(warehouse.table(table.name), rows, row_id).select(row_id)
     added = materialize(rows.join(known, row_id, "left_anti").select(table.column_names))
     warehouse.append(table.name, added)
 
@@ -46,7 +44,7 @@ def upsert(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> DataFrame
     """
     row_id, *others = table.column_names
     stored = warehouse.table(table.name)
-    earlier = stored.select(row_id, F.struct(*others).alias("earlier"))
+    earlier = within_range(stored, rows, row_id).select(row_id, F.struct(*others).alias("earlier"))
     changes = materialize(
         rows.join(earlier, row_id, "left")
         .where(~F.struct(*others).eqNullSafe(F.col("earlier")))
@@ -63,7 +61,7 @@ def upsert(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> DataFrame
 
 
 def store_by_day(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Replace a table by one with a partition for each day, so that `reload_days` can work on it."""
+    """Replace a table by one with a partition for each day, as `reload_days` needs it."""
     dated = rows.withColumn(DAY, date_of("created_at"))
     # Spark would otherwise run a task for each day just to note the size of its files.
     with settings(warehouse.spark, {"spark.sql.hive.gatherFastStats": "false"}):
@@ -71,7 +69,7 @@ def store_by_day(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
 
 
 def reload_days(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the days that the rows cover, and return those days. Rows without a time cover none."""
+    """Replace the days that the rows cover, and return those days. Undated rows cover none."""
     dated = rows.withColumn(DAY, date_of("created_at")).where(F.col(DAY).isNotNull())
     warehouse.replace_partitions(name, dated)
     return dated.select(DAY).distinct()

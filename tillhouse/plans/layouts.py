@@ -48,9 +48,10 @@ def fan_out(warehouse: Warehouse, rows: DataFrame, keys: Mapping[str, str]) -> N
 
 
 def rekey(warehouse: Warehouse, name: str, key: str) -> None:
-    """Distribute a table by another key over the same number of buckets, and analyze it."""
-    layout = dataclasses.replace(warehouse.layout(name), policy=Policy.HASH, key=key)
-    _lay_out(warehouse, name, layout)
+    """Distribute a table by another key over as many buckets as it has, if any, and analyze it."""
+    layout = warehouse.layout(name)
+    buckets = layout.buckets if layout.policy in (Policy.HASH, Policy.RANDOM) else warehouse.buckets
+    _lay_out(warehouse, name, Layout(Policy.HASH, key, buckets, layout.partition_by))
 
 
 @contextmanager

@@ -180,7 +180,8 @@ def layout_random(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch.empty(spark, data_dir, PAGEVIEWS)
 
     def spread(table: TableSpec) -> DataFrame:
-        warehouse.replace(table.name, read_export(spark, data_dir, table), warehouse.layout_by(None))
+        rows = read_export(spark, data_dir, table)
+        warehouse.replace(table.name, rows, Layout.random(warehouse.buckets))
         return storage.bucket_extremes(warehouse, table.name, table.primary_key)
 
     return union_all(in_parallel(spark, spread, [PRODUCTS, PAGEVIEWS]))
@@ -242,14 +243,16 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days of stored orders that the delivery covers, and total every day."""
     warehouse, delivery = _receive(spark, data_dir, ORDERS)
-    incremental.store_by_day(warehouse, ORDERS.name, read_export(spark, data_dir, ORDERS).distinct())
+    orders = read_export(spark, data_dir, ORDERS).distinct()
+    incremental.store_by_day(warehouse, ORDERS.name, orders)
     days = incremental.reload_days(warehouse, ORDERS.name, delivery.last_versions(ORDERS))
     return (
         warehouse.table(ORDERS.name)
         .groupBy(F.col(incremental.DAY).alias("order_date"))
         .agg(F.count("*").alias("row_count"), sum_money("price_usd").alias("revenue"))
         .join(days, F.col("order_date") == days[incremental.DAY], "left")
-        .select("order_date", F.isnotnull(incremental.DAY).alias("reloaded"), "row_count", "revenue")
+        .withColumn("reloaded", F.isnotnull(incremental.DAY))
+        .select("order_date", "reloaded", "row_count", "revenue")
     )
 
 

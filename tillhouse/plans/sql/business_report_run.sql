@@ -1,4 +1,5 @@
-SELECT unnest(['conversion', 'conversion_rekeyed']) AS report, utm_source AS label, sessions AS base,
+SELECT unnest(['conversion', 'conversion_rekeyed']) AS report,
+       utm_source AS label, sessions AS base,
        orders::DECIMAL(20, 2) AS measure, conv_rate AS result
 FROM (
 -- include conversion_by_source

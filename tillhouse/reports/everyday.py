@@ -2,7 +2,8 @@
 
 They double as worked examples of how the warehouse's SQL reads in Spark, and of where care is due:
 null order in sorts, decimal division, and joins on a key that may be hot. Each function takes a
-session and the folder of a Parquet export. As in plain SQL, repeated rows count each time.
+session and the folder of a Parquet export. As in plain SQL, repeated rows count each time, except
+where a join would multiply the copies of one side by those of the other.
 """
 
 from __future__ import annotations
@@ -38,15 +39,15 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pageview of a known session, with the device on which it was seen."""
     shop = Shop.from_export(spark, data_dir)
-    devices = shop.sessions.select(SESSION, "device_type")
-    return lookup(shop.pageviews, devices, [SESSION], spread_by="website_pageview_id")
+    devices = unique_sessions(shop.sessions, "device_type")
+    return lookup(shop.pageviews.distinct(), devices, [SESSION], spread_by="website_pageview_id")
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with each of its orders, or with nulls if it placed none."""
     shop = Shop.from_export(spark, data_dir)
-    sessions = shop.sessions.select(SESSION, "utm_source")
-    orders = shop.orders.select(SESSION, "order_id", "price_usd")
+    sessions = unique_sessions(shop.sessions, "utm_source")
+    orders = shop.orders.select(SESSION, "order_id", "price_usd").distinct()
     return with_children(sessions, orders, [SESSION], spread_by="order_id")
 
 
@@ -54,7 +55,8 @@ def join_left_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of a known product with each refund that names both it and its order."""
     shop = Shop.from_export(spark, data_dir)
     items = join_broadcast(spark, data_dir).select(*ITEM_KEY, "product_name", "price_usd")
-    return with_children(items, shop.refunds.drop("created_at"), ITEM_KEY, "order_item_refund_id")
+    refunds = shop.refunds.drop("created_at").distinct()
+    return with_children(items.distinct(), refunds, ITEM_KEY, spread_by="order_item_refund_id")
 
 
 def join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,10 @@ def agg_multi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_export(spark, data_dir, SESSIONS)
         .groupBy("utm_source")
-        .agg(F.count_distinct(SESSION).alias("sessions"), F.count_distinct("user_id").alias("users"))
+        .agg(
+            F.count_distinct(SESSION).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+        )
     )
 
 
@@ -138,8 +143,9 @@ def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_asc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders from the oldest on, undated ones last. The id spreads equal times over tasks."""
-    return read_export(spark, data_dir, ORDERS).orderBy(F.asc_nulls_last("created_at"), "order_id")
+    """Each order once, oldest first and undated last. The id spreads equal times over tasks."""
+    orders = read_export(spark, data_dir, ORDERS).distinct()
+    return orders.orderBy(F.asc_nulls_last("created_at"), "order_id")
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

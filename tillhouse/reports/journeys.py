@@ -127,7 +127,7 @@ def order_attribution(orders: DataFrame, sessions: DataFrame, window_days: int =
 
 
 def basket_abandonment(shop: Shop, recovery_days: int = 7) -> DataFrame:
-    """Sessions that saw the basket but placed no order, and the visitor's next order if it is soon."""
+    """Sessions that saw the basket but placed no order, and the visitor's next order if soon."""
     left_baskets = (
         not_null(shop.pageviews, "created_at")
         .where(F.col("pageview_url") == BASKET_PAGE)
@@ -160,7 +160,7 @@ def basket_abandonment(shop: Shop, recovery_days: int = 7) -> DataFrame:
 
 
 def time_to_first_order(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """By the source of visitors' first session: how many buy, how soon, and after how many visits."""
+    """By the source of a visitor's first session: how many buy, how soon, after how many visits."""
     visits = unique_sessions(
         not_null(sessions, "user_id", "created_at"), "user_id", "created_at", "utm_source"
     )

@@ -10,5 +10,6 @@ SELECT a.*, first(order_id ORDER BY created_at, order_id) AS recovery_order_id,
        min(created_at) AS recovered_at
 FROM abandoned a
 LEFT JOIN shop_orders o
-  ON o.user_id = a.user_id AND created_at > abandoned_at AND created_at <= abandoned_at + INTERVAL 7 DAY
+  ON o.user_id = a.user_id
+  AND created_at > abandoned_at AND created_at <= abandoned_at + INTERVAL 7 DAY
 GROUP BY ALL

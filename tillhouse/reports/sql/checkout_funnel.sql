@@ -10,7 +10,9 @@ reached (website_session_id, device_type, step_no, place) AS (
         ['/product/%', '/basket', '/delivery', '/payment', '/confirmation'][step_no + 1]
   GROUP BY website_session_id, device_type, step_no
 ),
-furthest AS (SELECT website_session_id, device_type, max(step_no) AS passed FROM reached GROUP BY ALL)
+furthest AS (
+  SELECT website_session_id, device_type, max(step_no) AS passed FROM reached GROUP BY ALL
+)
 SELECT device_type, step_no, count(*) FILTER (passed >= step_no) AS sessions,
        sessions / nullif(count(*) FILTER (passed >= step_no - 1), 0) AS step_rate
 FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step_no FROM furthest)

@@ -3,7 +3,8 @@ WITH active AS (
   WHERE user_id IS NOT NULL AND created_at IS NOT NULL
 ),
 calendar AS (
-  SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS activity_date FROM active
+  SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS activity_date
+  FROM active
 )
 SELECT activity_date,
        count(DISTINCT user_id) FILTER (day = activity_date) AS users_1d,

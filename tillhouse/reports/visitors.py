@@ -103,7 +103,9 @@ def customer_lifetime_value(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     )
     tied, above, below = F.col("count"), F.col("above"), F.col("below")
     values = buyers.groupBy("net_value").count()
-    standings = with_running(values, [], ["net_value"], above=sum_after(tied), below=sum_before(tied))
+    standings = with_running(
+        values, [], ["net_value"], above=sum_after(tied), below=sum_before(tied)
+    )
     standings = standings.withColumn("everyone", above + tied + below).select(
         "net_value",
         (above + 1).alias("value_rank"),

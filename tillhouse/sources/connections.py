@@ -75,7 +75,7 @@ class Connection:
 
     @contextmanager
     def opened(self, spark: SparkSession) -> Iterator:
-        """A `java.sql.Connection`, for the statements that Spark's reader and writer cannot send."""
+        """A `java.sql.Connection`, for statements that Spark's reader and writer cannot send."""
         connection = spark._jvm.java.sql.DriverManager.getConnection(
             self.url, self.user, self.password
         )

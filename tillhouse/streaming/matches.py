@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import days
+from tillhouse.operators.frames import within_range
 from tillhouse.operators.skew import lookup
 from tillhouse.reports.conversion import conversion_rate
 from tillhouse.reports.facts import ITEM_KEY, SESSION, not_null
 from tillhouse.session import in_parallel
 from tillhouse.streaming.batches import StreamJob, first_arrivals
-from tillhouse.streaming.tables import BatchTable, KeyedTable, within_range
+from tillhouse.streaming.tables import BatchTable, KeyedTable
 from tillhouse.warehouse import Warehouse
 
 _CONVERSION_DDL = "utm_source string, sessions bigint, orders bigint, conv_rate decimal(20,2)"

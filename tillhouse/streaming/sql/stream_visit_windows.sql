@@ -7,7 +7,8 @@ WITH moments AS (
   GROUP BY website_session_id, created_at
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY website_session_id ORDER BY created_at)
+  SELECT *, count(*) FILTER (follows_pause)
+              OVER (PARTITION BY website_session_id ORDER BY created_at)
               AS visit_no
   FROM moments
 )

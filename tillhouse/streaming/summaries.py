@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.functions.times import date_of, epoch_seconds, hour_of, seconds_between
+from tillhouse.operators.frames import within_range
 from tillhouse.reports.facts import SESSION, not_null, unique_sessions
 from tillhouse.streaming.batches import StreamJob, first_arrivals
-from tillhouse.streaming.tables import KeyedTable, within_range
+from tillhouse.streaming.tables import KeyedTable
 from tillhouse.warehouse import Warehouse
 
 _TRAFFIC_DDL = (
@@ -22,7 +23,8 @@ _TRAFFIC_DDL = (
 )
 _SALES_DDL = "sale_date date, product_name string, items_sold bigint, revenue decimal(20,2)"
 _VISITS_DDL = (
-    "website_session_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, pageviews bigint"
+    "website_session_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz,"
+    " pageviews bigint"
 )
 _PROFILES_DDL = (
     "user_id bigint, sessions bigint,"
@@ -132,9 +134,12 @@ def join_visits(spans: DataFrame, idle_seconds: int) -> DataFrame:
     )
 
 
-def user_profiles(sessions: DataFrame, warehouse: Warehouse, name: str = "user_profiles") -> StreamJob:
+def user_profiles(
+    sessions: DataFrame, warehouse: Warehouse, name: str = "user_profiles"
+) -> StreamJob:
     """Keep one row per visitor: their number of sessions, and how the first and the last began."""
-    profiles = KeyedTable(warehouse, name, _PROFILES_DDL, ["user_id"], warehouse.layout_by("user_id"))
+    layout = warehouse.layout_by("user_id")
+    profiles = KeyedTable(warehouse, name, _PROFILES_DDL, ["user_id"], layout)
 
     def combine(rows: DataFrame) -> DataFrame:
         return (
@@ -161,5 +166,6 @@ def user_profiles(sessions: DataFrame, warehouse: Warehouse, name: str = "user_p
         profiles.merge(batch_id, single_sessions, combine)
 
     known = not_null(sessions, "user_id", "created_at")
-    rows = first_arrivals(known.select(SESSION, "user_id", "created_at", "utm_source", "device_type"))
+    columns = (SESSION, "user_id", "created_at", "utm_source", "device_type")
+    rows = first_arrivals(known.select(*columns))
     return StreamJob(name, warehouse, rows, upsert)

@@ -13,15 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import within_range
 from tillhouse.operators.skew import join_null_safe
 from tillhouse.warehouse import Layout, Warehouse
 
 
 class BatchTable:
-    """A table to which every micro-batch adds rows."""
+    """A table to which every micro-batch adds rows.
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, layout: Layout = Layout()):
+    Whenever `compact_after` batches have piled up, they are rewritten as one.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str,
+        layout: Layout = Layout(),
+        compact_after: int = 1_000,
+    ):
         self.warehouse = warehouse
+        self._compact_after = compact_after
         self._columns = StructType.fromDDL(columns)
         self._batches = f"{name}_batches"
         self._layout = dataclasses.replace(layout, partition_by="batch_id")
@@ -30,6 +42,8 @@ class BatchTable:
         warehouse.spark.sql(view)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        if self._batch_count() >= self._compact_after:
+            self._compact(batch_id)
         self.warehouse.replace_partitions(self._batches, self._stamped(rows, batch_id))
 
     def before(self, batch_id: int) -> DataFrame:
@@ -40,6 +54,15 @@ class BatchTable:
         columns, stored = ", ".join(self._columns.names), self.warehouse.qualified(self._batches)
         return f"SELECT {columns} FROM {stored} WHERE {batches}"
 
+    def _batch_count(self) -> int:
+        return len(self.warehouse.partitions(self._batches))
+
+    def _compact(self, batch_id: int) -> None:
+        # The files that the last compaction replaced have had time to lose their readers.
+        self.warehouse.purge(self._batches)
+        current = self._stamped(self.before(batch_id), batch_id - 1)
+        self.warehouse.replace(self._batches, current, self._layout)
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.to(self._columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
@@ -47,8 +70,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which the rows that a micro-batch writes for a key replace its earlier ones.
 
-    A batch writes only the keys it changes. Superseded rows are skipped on reading, and cleared out
-    whenever `compact_after` batches have piled up.
+    A batch writes only the keys it changes. Superseded rows are skipped on reading, and
+    cleared out by compaction.
     """
 
     def __init__(
@@ -61,8 +84,7 @@ class KeyedTable(BatchTable):
         compact_after: int = 32,
     ):
         self._key = list(key)
-        self._compact_after = compact_after
-        super().__init__(warehouse, name, columns, layout)
+        super().__init__(warehouse, name, columns, layout, compact_after)
 
     def merge(
         self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -71,22 +93,13 @@ class KeyedTable(BatchTable):
 
         `combine` must give the same result in whatever groups and order rows reach it.
         """
-        stored_batches = len(self.warehouse.partitions(self._batches))
-        if stored_batches >= self._compact_after:
-            self._compact(batch_id)
         changes = changes.to(self._columns)
-        if stored_batches:
+        if self._batch_count():
             touched = changes.select(self._key).distinct()
             stored = within_range(self.before(batch_id), touched, self._key[0])
             changes = changes.unionByName(join_null_safe(stored, touched, self._key, "left_semi"))
         self.write(batch_id, combine(changes))
 
-    def _compact(self, batch_id: int) -> None:
-        # The files that the compaction before this one replaced have had time to lose their readers.
-        self.warehouse.purge(self._batches)
-        current = self._stamped(self.before(batch_id), batch_id - 1)
-        self.warehouse.replace(self._batches, current, self._layout)
-
     def _query(self, batches: str) -> str:
         return f"""
             SELECT {", ".join(self._columns.names)}
@@ -95,13 +108,3 @@ class KeyedTable(BatchTable):
                 FROM {self.warehouse.qualified(self._batches)}
                 WHERE {batches})
             WHERE batch_id = latest_batch"""
-
-
-def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose column, never null, lies in the batch's range of it.
-
-    Ids and times mostly follow arrival, so this lets a scan skip the files of older batches.
-    """
-    extremes = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(text).cast(batch.schema[column].dataType) for text in extremes)
-    return stored.where(F.col(column).between(low, high))

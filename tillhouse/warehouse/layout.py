@@ -42,7 +42,7 @@ class Layout:
 
     @classmethod
     def hashed(cls, key: str, buckets: int) -> Layout:
-        """Equal keys share a bucket, so tables with the same key and count join without a shuffle."""
+        """Equal keys share a bucket, so tables of the same key and count join without a shuffle."""
         return cls(Policy.HASH, key, buckets)
 
     @classmethod
@@ -52,12 +52,12 @@ class Layout:
 
     @classmethod
     def replicated(cls) -> Layout:
-        """The table is stored once and, for as long as it stays small, sent whole to each worker."""
+        """The table is stored once and, while it stays small, sent whole to each worker."""
         return cls(Policy.REPLICATED)
 
     @classmethod
     def partitioned(cls, column: str, writers: int) -> Layout:
-        """A folder for each value of a column. Each writer takes an equal run of rows by that value."""
+        """A folder for each value of a column. Writers take equal runs of rows in its order."""
         return cls(buckets=writers, partition_by=column)
 
     @classmethod
