@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan, tuples
-from tillhouse.operators.frames import small_table
+from tillhouse.operators.frames import compare_rows, small_table
 from tillhouse.plans import layouts
 from tillhouse.session import settings
 from tillhouse.warehouse import Layout, Policy, Warehouse, bucket_count_for
@@ -161,6 +161,15 @@ def test_replicated_table_is_broadcast_only_while_it_is_small(spark, warehouse,
         assert "BroadcastHashJoin" not in executed_plan(facts.join(warehouse.table("t"), "id"))
 
 
+def test_bucket_full_of_copies_is_shared_between_writers(spark, warehouse):
+    copies = spark.range(240_000, numPartitions=16).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    stored = warehouse.replace("t", copies, Layout.hashed("key", 16), sized_by=copies)
+    assert tuples(compare_rows(stored, copies)) == [(240_000, 0, 0)]
+    assert_keys_lie_in_their_buckets(warehouse, "t")
+    per_file = stored.groupBy("_metadata.file_name").count()
+    assert max(rows for _, rows in per_file.collect()) < 1.5 * 240_000 / 16
+
+
 def test_hot_bucket_is_written_and_read_by_several_tasks(spark, warehouse):
     columns = "xxhash64(id) AS id", "IF(id % 3 = 0, 7, id) AS key"
     hot = spark.range(200_000, numPartitions=16).selectExpr(*columns)

@@ -51,6 +51,6 @@ def _movement(warehouse: Warehouse, join: Join) -> tuple[str, list[str], DataFra
         if layouts[name].key is None and fits_broadcast(rows):
             return "broadcast", [name], rows.agg(F.count("*") * (layouts[other].buckets - 1))
 
-    leaves = F.col("bucket") != F.pmod(F.hash(target.key), F.lit(target.buckets))
+    leaves = F.col("bucket") != target.bucket_of_key()
     sides = [warehouse.table_with_buckets(name).select("bucket", target.key) for name in misplaced]
     return "redistribute", misplaced, union_all(sides).agg(F.count_if(leaves))

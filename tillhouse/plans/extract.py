@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import drawn, lookup
 from tillhouse.reports.facts import SESSION
 from tillhouse.schema import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS, TableSpec
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse import Warehouse
 
@@ -20,22 +21,18 @@ def extract_sessions(shop: Shop, target: Warehouse, rate: float = 0.1, seed: int
     """
     chosen = drawn(F.xxhash64(SESSION, F.lit(seed)), rate)
 
-    def thinned(table: TableSpec) -> DataFrame:
-        return shop[table].where(chosen) if SESSION in table.column_names else shop[table]
-
-    def children_of(parent: TableSpec) -> Shop:
-        link = [parent.primary_key]
-        kept = target.table(parent.name).select(link)
-
-        def children(table: TableSpec) -> DataFrame:
-            rows = lookup(thinned(table).distinct(), kept, link, table.primary_key, "left_semi")
-            return rows.select(table.column_names)
-
-        return Shop(children)
-
-    target.store(Shop(lambda table: thinned(table).distinct()), [SESSIONS])
-    target.store(children_of(SESSIONS), [PAGEVIEWS, ORDERS])
-    target.store(children_of(ORDERS), [ITEMS, REFUNDS])
+    def store(table: TableSpec, parent: TableSpec | None = None) -> None:
+        thinned = shop[table].where(chosen) if SESSION in table.column_names else shop[table]
+        rows = thinned.distinct()
+        if parent:
+            kept = target.table(parent.name).select(parent.primary_key)
+            rows = lookup(rows, kept, [parent.primary_key], table.primary_key, "left_semi")
+        layout = target.layout_by(table.layout_key)
+        target.replace(table.name, rows.select(table.column_names), layout, sized_by=thinned)
+
+    store(SESSIONS)
+    in_parallel(target.spark, lambda table: store(table, parent=SESSIONS), [PAGEVIEWS, ORDERS])
+    in_parallel(target.spark, lambda table: store(table, parent=ORDERS), [ITEMS, REFUNDS])
 
 
 def rows_per_session(shop: Shop) -> DataFrame:

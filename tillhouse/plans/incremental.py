@@ -55,7 +55,8 @@ def upsert(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> DataFrame
     )
     if not changes.isEmpty():
         merged = stored.join(changes, row_id, "left_anti").unionByName(changes.drop("outcome"))
-        stored = warehouse.replace(table.name, merged, warehouse.layout(table.name))
+        layout = warehouse.layout(table.name)
+        stored = warehouse.replace(table.name, merged, layout, sized_by=stored)
     outcomes = stored.join(changes.select(row_id, "outcome"), row_id, "left")
     return outcomes.fillna({"outcome": "unchanged"})
 
@@ -83,7 +84,7 @@ def remove_copies(warehouse: Warehouse, name: str) -> DataFrame:
         sum_counts("copies"), F.count_if(F.col("copies") > 1), F.zeroifnull(F.max("copies"))
     ).first()
     if repeated:
-        stored = warehouse.replace(name, stored.distinct(), warehouse.layout(name))
+        stored = warehouse.replace(name, stored.distinct(), warehouse.layout(name), sized_by=stored)
     figures = stored.agg(
         F.lit(before).cast("bigint").alias("rows_before"),
         F.count("*").alias("rows_after"),

@@ -42,7 +42,7 @@ def fan_out(warehouse: Warehouse, rows: DataFrame, keys: Mapping[str, str]) -> N
     """
 
     def load(name: str) -> None:
-        warehouse.replace(name, rows, warehouse.layout_by(keys[name]))
+        warehouse.replace(name, rows, warehouse.layout_by(keys[name]), sized_by=rows)
 
     in_parallel(warehouse.spark, load, keys)
 

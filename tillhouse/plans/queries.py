@@ -228,7 +228,7 @@ def session_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivery's new pageviews to the stored ones, and count each day's rows."""
     warehouse, delivery = _receive(spark, data_dir, PAGEVIEWS)
-    warehouse.store(Shop.from_export(spark, data_dir).without_copies(), [PAGEVIEWS])
+    warehouse.store(Shop.from_export(spark, data_dir), [PAGEVIEWS], distinct=True)
     counts = incremental.append_new(warehouse, PAGEVIEWS, delivery.first_versions(PAGEVIEWS))
     return counts.withColumnRenamed(incremental.DAY, "view_date")
 
@@ -236,7 +236,7 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery's new and corrected sessions into the stored ones."""
     warehouse, delivery = _receive(spark, data_dir, SESSIONS)
-    warehouse.store(Shop.from_export(spark, data_dir).without_copies(), [SESSIONS])
+    warehouse.store(Shop.from_export(spark, data_dir), [SESSIONS], distinct=True)
     return incremental.upsert(warehouse, SESSIONS, delivery.last_versions(SESSIONS))
 
 

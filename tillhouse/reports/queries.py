@@ -82,9 +82,9 @@ def product_revenue_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored sales row per item, with its product, source, refunds and net revenue."""
-    warehouse = scratch.empty(spark, data_dir, ITEMS)
-    sold = sales.item_net_revenue(Shop.from_export(spark, data_dir))
-    return warehouse.replace("item_net_revenue", sold, warehouse.layout_by("order_id"))
+    shop, warehouse = Shop.from_export(spark, data_dir), scratch.empty(spark, data_dir, ITEMS)
+    sold, layout = sales.item_net_revenue(shop), warehouse.layout_by("order_id")
+    return warehouse.replace("item_net_revenue", sold, layout, sized_by=shop.items)
 
 
 def product_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,6 @@ class Shop:
     def __getitem__(self, table: TableSpec) -> DataFrame:
         return self._read(table)
 
-    def without_copies(self) -> Shop:
-        return Shop(lambda table: self[table].distinct())
-
     @property
     def products(self) -> DataFrame:
         return self[PRODUCTS]

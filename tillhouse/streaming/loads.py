@@ -26,7 +26,7 @@ def load_once(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> Stream
         table.name,
         warehouse,
         first_arrivals(rows),
-        lambda batch, batch_id: target.write(batch_id, batch),
+        lambda batch, batch_id: target.write(batch_id, batch, sized_by=batch),
     )
 
 
@@ -48,7 +48,7 @@ def ingest_csv(
             )
             routes = {target: delivery.valid(table) for table, target in targets.items()}
             routes[quarantine] = delivery.invalid()
-            in_parallel(spark, lambda target: target.write(batch_id, routes[target]), routes)
+            in_parallel(spark, lambda t: t.write(batch_id, routes[t], sized_by=routes[t]), routes)
 
     return StreamJob("ingest_csv", warehouse, records, route)
 

@@ -41,10 +41,11 @@ class BatchTable:
         view = f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS {self._query('true')}"
         warehouse.spark.sql(view)
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
+    def write(self, batch_id: int, rows: DataFrame, sized_by: DataFrame | None = None) -> None:
+        """Store a batch's rows. `sized_by` is as in `Layout.arrange`."""
         if self._batch_count() >= self._compact_after:
             self._compact(batch_id)
-        self.warehouse.replace_partitions(self._batches, self._stamped(rows, batch_id))
+        self.warehouse.replace_partitions(self._batches, self._stamped(rows, batch_id), sized_by)
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as earlier batches left it."""

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_name
-from tillhouse.operators.frames import estimated_bytes
+from tillhouse.operators.frames import estimated_bytes, small_table
 
 _POLICY_PROPERTY = "tillhouse.policy"
 _BUCKETS_PROPERTY = "tillhouse.buckets"
 _BYTES_PER_BUCKET = 256 * 2**20
 _MOST_BUCKETS = 65_536
+_FEWEST_ROWS_PER_WRITER = 10_000
+_MOST_ROWS_PER_WRITER = 20_000_000
 
 
 class Policy(StrEnum):
@@ -84,13 +88,20 @@ class Layout:
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
         return " ".join(clauses)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Move rows to the tasks that write them.
+    def bucket_of_key(self) -> Column:
+        """The bucket to which a hash layout sends a row."""
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
-        Rebalancing gives an ordinary bucket or partition one task and so one file, but lets Spark
-        split a hot one between as many tasks as it needs.
+    def arrange(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """Move rows to the tasks that write them: one for an ordinary bucket, more for a hot one.
+
+        Spark tells a hot bucket by its compressed size, and so misses one that is full of copies.
+        Given `sized_by`, a table that is cheap to scan and has the same keys, rows are counted.
         """
         if self.policy == Policy.HASH:
+            writers = [] if sized_by is None else self._writers_per_bucket(sized_by)
+            if sum(writers) > self.buckets:
+                return self._dealt_out(rows, writers)
             return rows.hint("rebalance", self.buckets, F.col(self.key))
         if self.policy == Policy.RANDOM:
             return rows.repartition(self.buckets)
@@ -112,6 +123,24 @@ class Layout:
             return F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("int")
         return F.lit(0)
 
+    def _writers_per_bucket(self, rows: DataFrame) -> list[int]:
+        sizes = Counter(dict(rows.groupBy(self.bucket_of_key()).count().collect()))
+        tasks = max(self.buckets, rows.sparkSession.sparkContext.defaultParallelism)
+        share = min(max(sizes.total() / tasks, _FEWEST_ROWS_PER_WRITER), _MOST_ROWS_PER_WRITER)
+        return [max(round(sizes[bucket] / share), 1) for bucket in range(self.buckets)]
+
+    def _dealt_out(self, rows: DataFrame, writers: list[int]) -> DataFrame:
+        places = zip(range(self.buckets), accumulate(writers, initial=0), writers)
+        per_bucket = small_table(rows.sparkSession, places, "_bucket int, _first int, _ways int")
+        # The partition number parts equal rows, and is the same again when a task is repeated.
+        salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.col("_ways"))
+        return (
+            rows.join(F.broadcast(per_bucket), self.bucket_of_key() == F.col("_bucket"))
+            .withColumn("_writer", (F.col("_first") + salt).cast("int"))
+            .repartitionById(sum(writers), "_writer")
+            .select(rows.columns)
+        )
+
 
 def bucket_count_for(*tables: DataFrame) -> int:
     """A power of two that keeps all cores busy and the largest table's buckets near 256 MiB."""

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 _SUCCESSOR = "__next"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_HOT_BUCKET_FACTOR = 3
+_HOT_BUCKET_FACTOR = 2
 
 
 class Warehouse:
@@ -112,8 +112,7 @@ class Warehouse:
 
     def table_with_buckets(self, name: str) -> DataFrame:
         """The table's rows, each with the `bucket` of the file in which it really lies."""
-        bucket = self.layout(name).stored_bucket()
-        return self.spark.table(self.qualified(name)).withColumn("bucket", bucket)
+        return self.table(name).withColumn("bucket", self.layout(name).stored_bucket())
 
     def partitions(self, name: str) -> list[str]:
         """The table's partitions as `column=value`, escaped as in folder names."""
@@ -130,37 +129,49 @@ class Warehouse:
         folder.create()
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) {_using(layout, folder)}")
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
-        """Make `rows` the whole table and return it as stored. They may read the table itself."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        sized_by: DataFrame | None = None,
+    ) -> DataFrame:
+        """Make `rows` the whole table and return it as stored. They may read the table itself.
+
+        If a key can be hot, pass `sized_by` as described in `Layout.arrange`.
+        """
         is_taken = self.has(name)
         earlier_folders = list(self._written[name])
         folder = self._new_folder(name)
+        target = name + _SUCCESSOR if is_taken else name
+        self._write(target, layout.arrange(rows, sized_by), layout, folder)
         if is_taken:
-            self._write(name + _SUCCESSOR, rows, layout, folder)
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             self._promote_successor(name)
-        else:
-            self._write(name, rows, layout, folder)
         self._written[name] = [folder]
         self._superseded[name] += earlier_folders
         log.info("wrote %s.%s to %s", self.database, name, folder.path)
         return self.table(name)
 
-    def store(self, shop: Shop, tables: Iterable[TableSpec]) -> None:
+    def store(self, shop: Shop, tables: Iterable[TableSpec], distinct: bool = False) -> None:
         """Replace shop tables by those of another source, each under its declared layout key."""
 
         def copy(table: TableSpec) -> None:
-            self.replace(table.name, shop[table], self.layout_by(table.layout_key))
+            rows = shop[table].distinct() if distinct else shop[table]
+            self.replace(table.name, rows, self.layout_by(table.layout_key), sized_by=shop[table])
 
         in_parallel(self.spark, copy, tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows by column position, keeping the table's layout."""
+        """Add rows by column position, keeping the table's layout. Their key is read twice."""
         layout = self.layout(name)
         schema = self.spark.table(self.qualified(name)).schema
-        layout.arrange(rows.toDF(*schema.names).to(schema)).write.insertInto(self.qualified(name))
+        typed = rows.toDF(*schema.names).to(schema)
+        layout.arrange(typed, sized_by=typed).write.insertInto(self.qualified(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, sized_by: DataFrame | None = None
+    ) -> None:
         """Replace the partitions that `rows` has values for, and touch no others.
 
         Each partition changes in one step, so repeating a stopped call gives the same table.
@@ -170,7 +181,7 @@ class Warehouse:
             raise ValueError(f"{name} has no partitions")
         folder = self._new_folder(name)
         incoming = f"{name}__incoming"
-        self._write(incoming, rows, layout, folder)
+        self._write(incoming, layout.arrange(rows, sized_by), layout, folder)
 
         stored = set(self.partitions(name))
         alter = f"ALTER TABLE {self.qualified(name)}"
@@ -188,7 +199,8 @@ class Warehouse:
     def change_layout(self, name: str, layout: Layout) -> None:
         """Rewrite the table under another layout, keeping its name and rows."""
         if self.layout(name) != layout:
-            self.replace(name, self.table(name), layout)
+            rows = self.table(name)
+            self.replace(name, rows, layout, sized_by=rows)
 
     def analyze(self, *names: str) -> None:
         """Refresh the row and column statistics that the catalog keeps for the optimizer."""
@@ -219,7 +231,7 @@ class Warehouse:
     def _write(self, name: str, rows: DataFrame, layout: Layout, folder: NewFolder) -> None:
         """Write a table. Spark enters it in the catalog only when all its files are in place."""
         view = unique_name("rows")
-        layout.arrange(rows).createTempView(view)
+        rows.createTempView(view)
         try:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             self.spark.sql(
@@ -245,7 +257,7 @@ def _partition_clause(partition: str) -> str:
 
 
 def _has_hot_bucket(rows: DataFrame, layout: Layout) -> bool:
-    """Whether one bucket has several times the mean number of files, which are of similar size."""
+    """Whether one bucket has far more files than the others do. Files are of similar size."""
     files = Counter(path.rpartition("_")[2].partition(".")[0] for path in rows.inputFiles())
     largest = max(files.values(), default=0)
     others = (files.total() - largest) / max(layout.buckets - 1, 1)
