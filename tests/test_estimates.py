@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import bag, run_sql, tuples
 from tillhouse.audits import queries as audits
-from tillhouse.audits.keys import frequent_values, split_points
+from tillhouse.audits.keys import split_points
+from tillhouse.operators.sketches import frequent_values
 from tillhouse.reports import estimates
 from tillhouse.reports import queries as reports
 from tillhouse.schema import FACT_TABLES, SESSIONS

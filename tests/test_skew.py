@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan
-from tillhouse.operators.skew import fits_broadcast, lookup, probe, with_children
+from tillhouse.operators import skew
+from tillhouse.operators.skew import fits_broadcast, lookup, probe, probe_size, with_children
 from tillhouse.session import settings
 
 
@@ -45,7 +46,11 @@ def test_parents_are_broadcast_only_within_the_threshold(spark, children, parent
         assert "_salt" in executed_plan(lookup(children, parents, ["key"], "id"))
 
 
-def test_probe_is_bounded_and_independent_of_partitioning(children):
-    sample = bag(probe(children, "id", size=50, rate=0.25))
-    assert len(sample) == 50
-    assert sample == bag(probe(children.repartition(7), "id", size=50, rate=0.25))
+def test_probe_is_bounded_and_independent_of_partitioning(as_if_large, children, monkeypatch):
+    sample = bag(probe(children, "id"))
+    assert len(sample) == probe_size(children.sparkSession)
+
+    monkeypatch.setattr(skew, "_LARGE_INPUT_BYTES", 0)
+    of_large_input = probe(children.repartition(7), "id")
+    assert "REBALANCE" in executed_plan(of_large_input)
+    assert bag(of_large_input) == sample

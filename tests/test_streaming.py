@@ -91,6 +91,12 @@ def test_stream_starts_over_when_the_catalog_has_lost_its_tables(spark, awkward_
     assert load() == loaded > 0
 
 
+def test_stream_refuses_a_table_that_batch_jobs_load(spark, awkward_dir, warehouse):
+    warehouse.store(Shop.from_export(spark, awkward_dir), [PAGEVIEWS])
+    with pytest.raises(ValueError, match="a table of its own"):
+        loads.load_once(stream_export(spark, awkward_dir, PAGEVIEWS), PAGEVIEWS, warehouse)
+
+
 def test_keyed_table_keeps_few_batches_and_survives_replays_around_compaction(spark, warehouse):
     columns = "id int, tag string, n bigint"
     table = KeyedTable(warehouse, "t", columns, key=["id", "tag"], compact_after=2)

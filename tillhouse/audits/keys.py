@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.audits.storage import verdict_on_largest
 from tillhouse.functions.numbers import percent_of, sum_counts
 from tillhouse.operators.frames import labelled, small_table, top_per_group, union_all
+from tillhouse.operators.sketches import quantiles
 from tillhouse.schema import FACT_TABLES, ID, JOINS, TABLES, Join, TableSpec
 from tillhouse.sources.shop import Shop
 
-# At this size a quantile sketch errs by under 0.001 in rank, and keeps 64-bit keys exact.
-_QUANTILE_SKETCH_SIZE = 4_096
-
 
 def table_skew(
     shop: Shop,
@@ -111,43 +109,13 @@ def hot_keys(shop: Shop, places: int = 10, tables: Sequence[TableSpec] = FACT_TA
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Values that fill a large share of a column, from one pass that shuffles only sketches.
-
-    Every value in `share` of the rows is reported, and none in less than half of that.
-    """
-    threshold = 0.75 * share
-    # A sketch that tracks m values miscounts by less than 4/m of the rows: a tenth of the share.
-    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    sketches = [
-        f"CAST(approx_top_k({name}, {reported}, {tracked})"
-        f" AS ARRAY<STRUCT<value_text: STRING, rows_estimate: BIGINT>>) AS {name}"
-        for name in columns
-    ]
-    return (
-        rows.selectExpr("count(*) AS total_rows", *sketches)
-        .unpivot("total_rows", list(columns), "column_name", "top")
-        .select("column_name", F.inline("top"), "total_rows")
-        .where(F.col("value_text").isNotNull())
-        .where(F.col("rows_estimate") >= threshold * F.col("total_rows"))
-    )
-
-
 def split_points(
     shop: Shop, shares: int = 16, tables: Sequence[TableSpec] = FACT_TABLES
 ) -> DataFrame:
     """Estimated key values that cut each table into ranges with equal numbers of rows."""
-    ranks = F.lit([split / shares for split in range(1, shares)])
-    sketch = F.kll_sketch_agg_bigint("key_value", _QUANTILE_SKETCH_SIZE)
-    boundaries = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks))
-    return (
-        _layout_keys(shop, tables)
-        .where(F.col("key_value").isNotNull())
-        .groupBy("table_name")
-        .agg(F.count("*").alias("keyed_rows"), sketch.alias("sketch"))
-        .select("table_name", "keyed_rows", boundaries.alias("position", "boundary"))
-        .select("table_name", (F.col("position") + 1).alias("split_no"), "keyed_rows", "boundary")
-    )
+    ranks = {split: split / shares for split in range(1, shares)}
+    boundaries = quantiles(_layout_keys(shop, tables), "table_name", "key_value", ranks)
+    return boundaries.toDF("table_name", "split_no", "keyed_rows", "boundary")
 
 
 def _layout_keys(shop: Shop, tables: Sequence[TableSpec]) -> DataFrame:

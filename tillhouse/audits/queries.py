@@ -19,6 +19,7 @@ from tillhouse.audits import (
     storage,
 )
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sketches import frequent_values
 from tillhouse.schema import CSV_RECORDS, ITEMS, PAGEVIEWS, SESSIONS, TABLE_NAMES, TABLES
 from tillhouse.session import settings
 from tillhouse.sources.csv_records import IS_READABLE, Delivery, parse
@@ -178,7 +179,7 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids and URLs that fill a hundredth of the pageviews or more."""
     pageviews = Shop.from_export(spark, data_dir).pageviews
-    return keys.frequent_values(pageviews, ["website_session_id", "pageview_url"])
+    return frequent_values(pageviews, ["website_session_id", "pageview_url"])
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,17 +170,16 @@ def steps_passed(
 
 def _cut_into_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's piece: how many sampled rows of its group come at or before it."""
-    size = probe_size(rows.sparkSession)
     position = F.struct(*order)
     cuts = (
-        probe(rows.select(*by, *order), order[-1], size)
+        probe(rows.select(*by, *order), order[-1])
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
     pieces = join_null_safe(rows, F.broadcast(cuts), by, "left").withColumn(_PIECE, F.lit(0))
     # A binary search, one projection per bit. An array function would leave generated code and
     # copy the hot group's cuts into each of its rows.
-    for bit in reversed(range(size.bit_length())):
+    for bit in reversed(range(probe_size(rows.sparkSession).bit_length())):
         further = F.col(_PIECE) + (1 << bit)
         is_past = F.get("_cuts", further - 1) <= position
         pieces = pieces.withColumn(_PIECE, F.when(is_past, further).otherwise(F.col(_PIECE)))

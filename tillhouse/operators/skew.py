@@ -12,6 +12,7 @@ from tillhouse.operators.frames import estimated_bytes
 _PROBES_PER_TASK = 8
 _FEWEST_PROBES = 127
 _MOST_PROBES = 16_383
+_LARGE_INPUT_BYTES = 2**33
 
 # Groups much shorter than this many rows are never worth cutting or salting.
 ROWS_PER_PROBE_SETTING = "spark.tillhouse.rowsPerProbe"
@@ -30,16 +31,20 @@ def probe_size(spark: SparkSession) -> int:
     return min(max(tasks * _PROBES_PER_TASK, _FEWEST_PROBES), _MOST_PROBES)
 
 
-def probe(rows: DataFrame, identity: str, size: int, rate: float | None = None) -> DataFrame:
-    """A uniform sample of about the share `rate` of the rows, but never more than `size` of them.
+def probe(rows: DataFrame, identity: str) -> DataFrame:
+    """A thin, uniform sample of at most `probe_size` rows.
 
     It only ever decides how work is divided, never what the result is. Rows are chosen by a hash
     of the column that identifies them, so a recomputed stage chooses the same ones, and the filter
     moves below shuffles and joins to the scan.
     """
-    rate = rate or 1 / int(rows.sparkSession.conf.get(ROWS_PER_PROBE_SETTING, _ROWS_PER_PROBE))
+    spark = rows.sparkSession
     lot = F.xxhash64(identity)
-    return rows.where(drawn(lot, rate)).orderBy(lot, *rows.columns).limit(size)
+    thin = rows.where(drawn(lot, 1 / int(spark.conf.get(ROWS_PER_PROBE_SETTING, _ROWS_PER_PROBE))))
+    if estimated_bytes(rows) > _LARGE_INPUT_BYTES:
+        # Every task hands its lowest lots to a single one, so have few, full tasks.
+        thin = thin.hint("rebalance", F.col(identity))
+    return thin.orderBy(lot, *rows.columns).limit(probe_size(spark))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -79,7 +84,7 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), keys, how)
 
-    sample = probe(rows.select(*keys, spread_by), spread_by, probe_size(rows.sparkSession))
+    sample = probe(rows.select(*keys, spread_by), spread_by)
     hot_keys = sample.groupBy(*keys).agg(F.count("*").alias("_ways")).where(F.col("_ways") > 1)
     ways = F.coalesce("_ways", F.lit(1))
 

@@ -76,6 +76,10 @@ class Connection:
     @contextmanager
     def opened(self, spark: SparkSession) -> Iterator:
         """A `java.sql.Connection`, for statements that Spark's reader and writer cannot send."""
+        if self.driver:
+            # Java does not find a class from `--jars` by itself.
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.driver)
         connection = spark._jvm.java.sql.DriverManager.getConnection(
             self.url, self.user, self.password
         )

@@ -32,6 +32,8 @@ class BatchTable:
         layout: Layout = Layout(),
         compact_after: int = 1_000,
     ):
+        if warehouse.has(name) and warehouse.describe(name)["type"] != "VIEW":
+            raise ValueError(f"{name} is loaded by batch jobs; a stream needs a table of its own")
         self.warehouse = warehouse
         self._compact_after = compact_after
         self._columns = StructType.fromDDL(columns)
