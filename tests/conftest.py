@@ -14,19 +14,20 @@ from tillhouse.sources.connections import Connection
 from tillhouse.sources.staging import StagingDatabase
 from tillhouse.warehouse import Warehouse
 
+# Without its native library, Hadoop starts a process for every file that it creates.
+_QUICK_JVM = "-XX:+UseParallelGC -Xms2g -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which must have no effect on any result."""
-    folder = tmp_path_factory.mktemp("spark")
     options = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()

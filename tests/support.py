@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -96,6 +98,27 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, run: Callable, cases: Iterable[tuple]
+) -> Iterator[dict[tuple, Future]]:
+    """Start `run(session, *case)` for each case, a few at a time and each in its own session.
+
+    On small inputs a query mostly plans, which leaves all cores but one idle.
+    """
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {case: pool.submit(run, spark.newSession(), *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request, *names: str) -> list[tuple]:
+    """The values of these parameters in the tests of the calling module that are going to run."""
+    own = [test for test in request.session.items if test.path == request.path]
+    return [tuple(map(t.callspec.getparam, names)) for t in own if hasattr(t, "callspec")]
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()

@@ -1,12 +1,14 @@
 """Every query that has a definition in SQL must return exactly what that SQL does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, run_definition
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    run_definition,
+    selected_cases,
+    side_by_side,
+)
 from tillhouse.catalogue import QUERIES
 from tillhouse.definitions import defined_names
 from tillhouse.session import settings
@@ -15,26 +17,23 @@ SETTINGS_BY_SHOP = {"awkward": AS_IF_LARGE, "sample": {}, "empty": {}}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Run the selected cases a few at a time, each in its own session, to use all cores."""
+def data_dirs(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
 
-    def run(name: str, shop: str, data_dir: str) -> pa.Table:
-        session = spark.newSession()
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(session, name: str, shop: str):
         with settings(session, SETTINGS_BY_SHOP[shop]):
-            return QUERIES[name](session, data_dir).toArrow()
+            return QUERIES[name](session, data_dirs[shop]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, shop): pool.submit(run, name, shop, request.getfixturevalue(f"{shop}_dir"))
-        for name, shop in [(case["name"], case["shop"]) for case in cases]
-    }
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(spark, run, selected_cases(request, "name", "shop")) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", sorted(defined_names() & set(QUERIES)))
 @pytest.mark.parametrize("shop", SETTINGS_BY_SHOP)
-def test_query_matches_its_definition(request, results, name, shop):
+def test_query_matches_its_definition(results, data_dirs, name, shop):
     actual = results[name, shop].result()
-    assert_same_rows(actual, run_definition(name, request.getfixturevalue(f"{shop}_dir")))
+    assert_same_rows(actual, run_definition(name, data_dirs[shop]))
     assert actual.num_rows > 0 or shop == "empty"

@@ -1,18 +1,15 @@
-from pathlib import Path
-
 import pytest
 
 from tillhouse import folders
-from tillhouse.session import in_parallel, settings
+from tillhouse.session import in_parallel
 
 
-def test_intermediate_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            with folders.materialized(spark, spark.range(5)) as rows:
-                assert Path(rows.inputFiles()[0].removeprefix("file://")).is_relative_to(tmp_path)
-                assert rows.count() == 5
-    assert list(tmp_path.iterdir()) == []
+def test_intermediate_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark):
+    with folders.materialized(spark, spark.range(5)) as rows:
+        file = folders.absolute(spark, rows.inputFiles()[0])
+        assert rows.count() == 5
+    assert file.startswith(folders.absolute(spark, folders.shared_folder(spark)))
+    assert not folders.matches_any(spark, file)
 
 
 def test_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):

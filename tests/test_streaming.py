@@ -9,7 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_shop
-from tests.support import assert_same_rows, bag, run_definition, write_parquet
+from tests.support import (
+    assert_same_rows,
+    bag,
+    run_definition,
+    selected_cases,
+    side_by_side,
+    write_parquet,
+)
+from tillhouse.folders import unique_name
 from tillhouse.operators.frames import small_table
 from tillhouse.schema import CSV_RECORDS, PAGEVIEWS
 from tillhouse.sources.shop import Shop, stream_export
@@ -53,19 +61,20 @@ def stopping_after_its_writes(job: StreamJob) -> StreamJob:
     return dataclasses.replace(job, apply=apply)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_restart_and_replay(spark, awkward_dir, warehouse, tmp_path, name):
+def run_with_interruptions(spark, name: str, awkward_dir: str, folder: Path):
+    """Feed the awkward shop in three shuffled parts, each to a new run; the second one stops."""
+    database = unique_name("test")
     shop = awkward_shop()
     for rows in shop.values():
         random.Random(5).shuffle(rows)
 
     def arrive(part: int):
         for table, rows in shop.items():
-            write_parquet(tmp_path / f"{table.name}.parquet/{part}.parquet", table, rows[part::3])
+            write_parquet(folder / f"{table.name}.parquet/{part}.parquet", table, rows[part::3])
 
     def new_run() -> StreamJob:
-        feed = Shop(lambda table: stream_export(spark, str(tmp_path), table))
-        reopened = Warehouse(spark, warehouse.database, warehouse.root, buckets=2)
+        feed = Shop(lambda table: stream_export(spark, str(folder), table))
+        reopened = Warehouse(spark, database, str(folder / "warehouse"), buckets=2)
         return JOBS[name](feed, Shop.from_export(spark, awkward_dir), reopened)
 
     arrive(0)
@@ -76,8 +85,23 @@ def test_shuffled_batches_with_restart_and_replay(spark, awkward_dir, warehouse,
     arrive(2)
     job = new_run()
     job.drain()
+    return stored_result(name, job).toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
 
-    assert_same_rows(stored_result(name, job).toArrow(), run_definition(name, awkward_dir))
+    def run(session, name: str):
+        return run_with_interruptions(session, name, awkward_dir, folder / name)
+
+    with side_by_side(spark, run, selected_cases(request, "name")) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_batches_with_restart_and_replay(results, awkward_dir, name):
+    assert_same_rows(results[name,].result(), run_definition(name, awkward_dir))
 
 
 def test_stream_starts_over_when_the_catalog_has_lost_its_tables(spark, awkward_dir, warehouse):

@@ -145,6 +145,22 @@ def test_purge_removes_only_what_the_same_run_wrote_and_replaced(warehouse, rows
     assert later_run.table("t").count() == 400
 
 
+def test_managed_table_of_the_same_name_keeps_its_files(warehouse, rows):
+    rows.write.saveAsTable(warehouse.qualified("t"))
+    for change in (lambda: warehouse.replace("t", rows.limit(1)), lambda: warehouse.drop("t")):
+        with pytest.raises(ValueError, match="not an external table"):
+            change()
+    assert warehouse.table("t").count() == 400
+
+
+def test_reader_may_finish_the_swap_before_the_writer_does(warehouse, rows, monkeypatch):
+    reader = Warehouse(warehouse.spark.newSession(), warehouse.database, warehouse.root, buckets=4)
+    unregister = warehouse._unregister
+    monkeypatch.setattr(warehouse, "_unregister", lambda name: (unregister(name), reader.has("t")))
+    warehouse.replace("t", rows)
+    assert warehouse.replace("t", rows.limit(3)).count() == 3
+
+
 def test_dropped_table_is_gone(warehouse, rows):
     warehouse.replace("t", rows)
     warehouse.drop("t")

@@ -99,8 +99,9 @@ def _rekey(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL on the warehouse. Begin with EXPLAIN to see which joins move rows."""
+    """Run Spark SQL, EXPLAIN included, on the warehouse. `orders` is short for `shop_orders`."""
     spark.catalog.setCurrentDatabase(_loaded(spark, args).database)
+    spark.table(ORDERS.name).createOrReplaceTempView("orders")
     return spark.sql(args.statement)
 
 

@@ -37,10 +37,12 @@ from tillhouse.warehouse import Layout, Warehouse, scratch
 # CSV deliveries
 
 
-def csv_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable session records as typed rows; the unreadable ones go to quarantine."""
+def csv_typed_ingest(
+    spark: SparkSession, data_dir: str, table: TableSpec = SESSIONS, strict: bool = False
+) -> DataFrame:
+    """A table's readable records as typed rows; the unreadable ones go to quarantine."""
     records = read_export(spark, data_dir, CSV_RECORDS)
-    return ingest.typed_rows(records, SESSIONS, scratch.empty(spark, data_dir, CSV_RECORDS))
+    return ingest.typed_rows(records, table, scratch.empty(spark, data_dir, CSV_RECORDS), strict)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +62,11 @@ def csv_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # The staging database
 
 
-def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the delivery into fresh, keyed staging tables, and audit the counts."""
     delivery = Delivery(read_export(spark, data_dir, CSV_RECORDS))
     warehouse = scratch.empty(spark, data_dir, CSV_RECORDS)
-    return ingest.load_staging(delivery, StagingDatabase.from_settings(spark), warehouse)
+    return ingest.load_staging(delivery, StagingDatabase.from_settings(spark), warehouse, strict)
 
 
 def jdbc_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,19 +68,21 @@ delivered AS (
   FROM checked
   WINDOW versions AS (PARTITION BY target_table, v[1], reason)
 ),
+-- DuckDB may cast before it filters, and so meet the values of other tables.
 delivered_sessions AS (
   SELECT record_id, is_readable, is_first, is_last,
-         {website_session_id: id, created_at: created_at, user_id: v[3]::BIGINT,
-          is_repeat_session: v[4]::INT, utm_source: v[5], utm_campaign: v[6], utm_content: v[7],
-          device_type: v[8], http_referer: v[9]} AS typed
+         {website_session_id: id, created_at: created_at, user_id: TRY(v[3]::BIGINT),
+          is_repeat_session: TRY(v[4]::INT), utm_source: v[5], utm_campaign: v[6],
+          utm_content: v[7], device_type: v[8], http_referer: v[9]} AS typed
   FROM delivered
   WHERE target_table = 'website_sessions'
 ),
 delivered_orders AS (
   SELECT record_id, is_readable, is_first, is_last,
-         {order_id: id, created_at: created_at, website_session_id: v[3]::BIGINT,
-          user_id: v[4]::BIGINT, primary_product_id: v[5]::BIGINT, items_purchased: v[6]::INT,
-          price_usd: v[7]::DECIMAL(10, 2), cogs_usd: v[8]::DECIMAL(10, 2)} AS typed
+         {order_id: id, created_at: created_at, website_session_id: TRY(v[3]::BIGINT),
+          user_id: TRY(v[4]::BIGINT), primary_product_id: TRY(v[5]::BIGINT),
+          items_purchased: TRY(v[6]::INT), price_usd: TRY(v[7]::DECIMAL(10, 2)),
+          cogs_usd: TRY(v[8]::DECIMAL(10, 2))} AS typed
   FROM delivered
   WHERE target_table = 'shop_orders'
 )

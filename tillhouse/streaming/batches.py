@@ -7,6 +7,7 @@ heap, and everything else in warehouse tables.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so no other start may change them meanwhile.
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -57,16 +60,17 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. The arguments are those of `DataStreamWriter.trigger`."""
-        writer = (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.warehouse.checkpoint_folder(self.name))
-            .foreachBatch(self._run_batch)
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
-        )
+        checkpoint = self.warehouse.checkpoint_folder(self.name)
         # The number of state partitions is fixed by the first run, so it follows the data's size.
         state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": self.warehouse.buckets}
-        with settings(self.warehouse.spark, state):
-            return writer.start()
+        with _ONE_START_AT_A_TIME, settings(self.warehouse.spark, state):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(self._run_batch)
+                .trigger(**(trigger or {"processingTime": "0 seconds"}))
+                .start()
+            )
 
     def drain(self) -> None:
         """Process everything that has arrived since the last run, and stop."""

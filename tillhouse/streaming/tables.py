@@ -73,8 +73,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which the rows that a micro-batch writes for a key replace its earlier ones.
 
-    A batch writes only the keys it changes. Superseded rows are skipped on reading, and
-    cleared out by compaction.
+    A batch writes only the keys it changes. Superseded rows are skipped on reading, and cleared out
+    by compaction. The first key column, by which scans are pruned, is never null.
     """
 
     def __init__(

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,7 +147,7 @@ class Warehouse:
         target = name + _SUCCESSOR if is_taken else name
         self._write(target, layout.arrange(rows, sized_by), layout, folder)
         if is_taken:
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self._unregister(name)
             self._promote_successor(name)
         self._written[name] = [folder]
         self._superseded[name] += earlier_folders
@@ -154,7 +155,10 @@ class Warehouse:
         return self.table(name)
 
     def store(self, shop: Shop, tables: Iterable[TableSpec], distinct: bool = False) -> None:
-        """Replace shop tables by those of another source, each under its declared layout key."""
+        """Replace shop tables by those of another source, each under its declared layout key.
+
+        Repeated rows are kept unless `distinct` is set.
+        """
 
         def copy(table: TableSpec) -> None:
             rows = shop[table].distinct() if distinct else shop[table]
@@ -194,7 +198,7 @@ class Warehouse:
                 added.append(f"{_partition_clause(partition)} {location}")
         if added:
             self.spark.sql(f"{alter} ADD {' '.join(added)}")
-        self.spark.sql(f"DROP TABLE {self.qualified(incoming)}")
+        self._unregister(incoming)
 
     def change_layout(self, name: str, layout: Layout) -> None:
         """Rewrite the table under another layout, keeping its name and rows."""
@@ -211,8 +215,8 @@ class Warehouse:
 
     def drop(self, name: str) -> None:
         """Take the table out of the catalog if it is there. Its files stay."""
-        for table in (name + _SUCCESSOR, name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self._unregister(name + _SUCCESSOR)
+        self._unregister(name)
         self._superseded[name] += self._written.pop(name, [])
 
     def purge(self, name: str) -> None:
@@ -230,20 +234,32 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, layout: Layout, folder: NewFolder) -> None:
         """Write a table. Spark enters it in the catalog only when all its files are in place."""
+        self._unregister(name)
         view = unique_name("rows")
         rows.createTempView(view)
         try:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(name)} {_using(layout, folder)} AS TABLE {view}"
             )
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def _unregister(self, name: str) -> None:
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return
+        # Spark would delete the files of a managed table along with it.
+        if self.describe(name)["type"] != "EXTERNAL":
+            raise ValueError(f"{self.database}.{name} is not an external table, so it is kept")
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
     def _promote_successor(self, name: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(name + _SUCCESSOR)} RENAME TO {self.qualified(name)}"
-        )
+        successor, table = self.qualified(name + _SUCCESSOR), self.qualified(name)
+        try:
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+        except AnalysisException:
+            # A reader that found the name missing may have been quicker.
+            if not self.spark.catalog.tableExists(table):
+                raise
 
 
 def _using(layout: Layout, folder: NewFolder) -> str:
