@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.chains import win_chances
-from tests.support import bag, frame, run_definition, run_sql, tuples
+from tests.support import bag, frame, run_definition, run_sql, side_by_side, tuples
 from tillhouse.catalogue import QUERIES
 from tillhouse.models import forecast, propensity, queries, recommendations, robots, segments
 from tillhouse.models.registry import TRAINING_CUTOFF, before, load_model
@@ -56,9 +56,13 @@ def assert_about_as_good_as_group_rates(scores, baseline: pd.DataFrame, margin:
     return area
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_empty_shop_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+def test_empty_shop_gives_no_rows(spark, empty_dir):
+    def count(session, name: str) -> int:
+        return QUERIES[name](session, empty_dir).count()
+
+    with side_by_side(spark, count, [(name,) for name in MODELS]) as running:
+        counts = {name: result.result() for (name,), result in running.items()}
+    assert counts == dict.fromkeys(MODELS, 0)
 
 
 @pytest.mark.parametrize("shop_dir", ["sample_dir", "awkward_dir"])

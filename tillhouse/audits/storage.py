@@ -77,7 +77,7 @@ def bucket_row_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         return labelled(stored.union(every), table_name=name, layout_key=layout.key)
 
     return (
-        union_all(map(per_bucket, names))
+        union_all(in_parallel(warehouse.spark, per_bucket, names))
         .groupBy("table_name", "bucket", "layout_key")
         .agg(F.sum("rows").alias("row_count"))
     )
