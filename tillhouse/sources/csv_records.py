@@ -100,8 +100,12 @@ class Delivery:
         keep: Callable[[DataFrame], DataFrame] = materialize,
     ):
         def parsed(table: TableSpec) -> DataFrame:
-            return keep(parse(records, table).select(*_REJECT_COLUMNS, *table.column_names))
+            # Keeping the text of valid records as well would double what is written.
+            text_if_invalid = F.when(F.col("reason").isNotNull(), F.col("raw_text"))
+            rows = parse(records, table).withColumn("raw_text", text_if_invalid)
+            return keep(rows.select(*_REJECT_COLUMNS, *table.column_names))
 
+        self._records = records
         self.tables = tuple(tables)
         self._parsed = dict(zip(tables, in_parallel(records.sparkSession, parsed, tables)))
 
@@ -147,10 +151,13 @@ class Delivery:
             .agg(F.min("record_id").alias("first_record"), F.count("*").alias("records"))
             .where(F.col("records") > 1)
         )
-        duplicates = lookup(valid, repeated_ids, ["target_table", "id"], "record_id").where(
-            F.col("record_id") > F.col("first_record")
+        duplicates = materialize(
+            lookup(valid, repeated_ids, ["target_table", "id"], spread_by="record_id")
+            .where(F.col("record_id") > F.col("first_record"))
+            .drop("raw_text")
         )
-        return self.invalid().unionByName(duplicates.select(_REJECT_COLUMNS))
+        with_text = duplicates.join(self._records.select("record_id", "raw_text"), "record_id")
+        return self.invalid().unionByName(with_text.select(_REJECT_COLUMNS))
 
     def _valid_records(self, table: TableSpec) -> DataFrame:
         return self._parsed[table].where(F.col("reason").isNull())
