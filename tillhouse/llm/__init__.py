@@ -9,10 +9,3 @@ Operators take documents as rows of `doc_id` and `text`. They share these rules:
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need, so executors do without an installation of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

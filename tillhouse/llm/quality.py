@@ -9,6 +9,7 @@ built-in Spark function; only the counts are shuffled, and documents are judged
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,11 +69,11 @@ def drop_low_quality(
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
     score = _score(_log_ratios(docs, trusted, rules), rules)
+    split = docs.select(carried, or_empty().alias("text"), words().alias("words"))
+    windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
+    measures = _counts(F.col("words"), F.col("windows")).alias("counts"), score.alias("score")
     # A generator keeps the optimizer from computing the measures again for a filter on them.
-    measured = docs.select(
-        carried,
-        F.inline(F.array(F.struct(let(words(), _counts).alias("counts"), score.alias("score")))),
-    )
+    measured = windowed.select(windowed[0], F.inline(F.array(F.struct(*measures))))
     counts = F.col("counts")
     base_failed = (counts.n_words < rules.min_words) | (
         100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
@@ -128,35 +129,52 @@ def _score(log_ratios: Column, rules: QualityRules) -> Column:
     return let(_hashed_ngrams(), mean)
 
 
-def _counts(text_words: Column) -> Column:
+def _counts(text_words: Column, windows: Column) -> Column:
     lines = F.filter(F.split(or_empty(), "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(text_words),
         "word_chars": F.length(F.concat_ws("", text_words)),
         "n_symbols": F.regexp_count(or_empty(), F.lit(_SYMBOL)),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": let(_repeated_window_starts(text_words), _covered_words),
+        "n_repeat_words": let(_repeated_window_starts(text_words, windows), _covered_words),
     }
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def _repeated_window_starts(text_words: Column) -> Column:
-    """Where the windows begin that have an equal, which sorting puts next to them."""
+def _window_at(text_words: Column, start: Column) -> list[Column]:
+    return [text_words[start + step if step else start] for step in range(_REPEAT_WORDS)]
 
-    def window(word: Column, start: Column) -> Column:
-        rest = [text_words[start + step] for step in range(1, _REPEAT_WORDS)]
-        return F.struct(F.concat_ws(" ", word, *rest).alias("words"), start.alias("start"))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, place: (own.words == F.get(ordered, place - 1).words)
-            | (own.words == F.get(ordered, place + 1).words),
-        )
+def _sorted_windows(text_words: Column) -> Column:
+    """Each window as one number, with its hash in the high half and its start in the low one."""
+
+    def numbered(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window_at(text_words, start)).cast("long"), 32) + start
 
     count = F.greatest(F.size(text_words) - _REPEAT_WORDS + 1, F.lit(0))
-    windows = F.transform(F.slice(text_words, 1, count), window)
-    return F.sort_array(let(F.sort_array(windows), with_equal_neighbour)["start"])
+    return F.sort_array(F.transform(F.slice(text_words, 1, count), numbered))
+
+
+def _repeated_window_starts(text_words: Column, windows: Column) -> Column:
+    """Where the windows begin that have an equal. Only those of equal hash are spelled out."""
+
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(2**31 - 1).cast("int")
+        phrase = F.concat_ws(" ", *_window_at(text_words, start))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    candidates = _beside_an_equal(windows, lambda window: F.shiftright(window, 32))
+    in_order = F.sort_array(F.transform(candidates, spelled))
+    repeated = let(in_order, lambda each: _beside_an_equal(each, lambda window: window.phrase))
+    return F.sort_array(repeated["start"])
+
+
+def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_equal(own: Column, place: Column) -> Column:
+        before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+        return (key(own) == before) | (key(own) == after)
+
+    return F.filter(ordered, has_equal)
 
 
 def _covered_words(starts: Column) -> Column:
