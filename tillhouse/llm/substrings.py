@@ -82,9 +82,10 @@ def _cut(docs: DataFrame, window_words: int) -> DataFrame:
     )
     text, removed = F.col("row.text"), F.col("removed")
     n_removed = F.aggregate(removed, F.lit(0), lambda count, span: count + span.end - span.start)
+    # Removals grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
     return (
         docs.select(whole_row(), doc_key())
-        .join(removals, "doc", "left")
+        .join(removals.hint("shuffle_hash"), "doc", "left")
         .select(
             "row",
             "doc",
