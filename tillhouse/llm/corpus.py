@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant_array(numbers: Iterable, element_type: str) -> Column:
+    """One string folds into one constant, where a list would become an expression for each item."""
+    listed = F.lit(" ".join(map(str, numbers)))
+    return words(listed).cast(f"array<{element_type}>")
+
+
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct rows to fit a model on, the same ones on every run.
 

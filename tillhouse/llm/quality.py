@@ -15,7 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, let, or_empty, training_sample, whole_row, words
+from tillhouse.llm.corpus import (
+    WORD,
+    constant_array,
+    let,
+    or_empty,
+    training_sample,
+    whole_row,
+    words,
+)
 
 _SYMBOL = r"[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so clutter shows whichever word it clings to.
@@ -99,9 +107,7 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     ratios = [1.0] * 2**rules.bucket_bits
     for row in counts:
         ratios[row.bucket] = (row.trusted + rules.smoothing) / (row.raw * share + rules.smoothing)
-    # One string folds into one constant, where a list would become an expression for each bucket.
-    listed = F.lit(",".join(f"{math.log(ratio):.4f}" for ratio in ratios))
-    return F.split(listed, ",").cast("array<double>")
+    return constant_array((round(math.log(ratio), 4) for ratio in ratios), "double")
 
 
 def _hashed_ngrams() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import materialize
 from tillhouse.llm.batches import map_texts, offsets
-from tillhouse.llm.corpus import or_empty, training_sample
+from tillhouse.llm.corpus import constant_array, or_empty, training_sample
 from tillhouse.llm.linear import Features, LogisticModel, word_ngrams
 
 # English words that tell which kind of abuse a text holds, once it is known to be toxic.
@@ -31,7 +31,7 @@ CUE_WORDS = {
 # A word is a feature if its G statistic against some category reaches this; by chance, about one
 # word in ten thousand does.
 _MIN_EVIDENCE = 15.0
-_L1_PENALTY = 0.1
+_L1_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -105,15 +105,18 @@ def train_chain(
         .select("example.*")
     )
     terms = _telling_terms(examples, len(categories), max_terms)
-    known = F.array_intersect("terms", F.lit(terms).cast("array<long>"))
+    known = F.array_intersect("terms", constant_array(terms, "long"))
     sample = examples.withColumn("terms", known).toArrow().sort_by("lot").combine_chunks()
 
-    owners = pc.list_parent_indices(sample["terms"]).to_numpy()
+    # Each text is dealt into two halves, so that no word's weight relies on others being there too.
     found = pc.list_flatten(sample["terms"]).to_numpy()
-    features = Features.presence(owners, found, len(sample), terms)
-    fold = sample["lot"].to_numpy() % folds
+    coins = np.random.default_rng(0).integers(2, size=len(found))
+    halves = 2 * pc.list_parent_indices(sample["terms"]).to_numpy() + coins
+    features = Features.presence(halves, found, 2 * len(sample), terms)
+    fold = np.repeat(sample["lot"].to_numpy() % folds, 2)
+    by_link = pc.list_flatten(sample["truths"]).to_numpy().reshape(-1, len(categories)).T
     links = []
-    for truth in pc.list_flatten(sample["truths"]).to_numpy().reshape(-1, len(categories)).T:
+    for truth in by_link.repeat(2, axis=1):
         links.append(LogisticModel.fit(features, truth, 2, _L1_PENALTY))
         if len(links) < len(categories):
             features = features.beside(Features.of_column(_out_of_fold(features, truth, fold)))
