@@ -13,6 +13,7 @@ BLOCK_FIELDS = {
     "words": "int",
     "link_density": "double",
     "is_heading": "boolean",
+    "is_cell": "boolean",
     "is_loose": "boolean",
     "in_furniture": "boolean",
     "in_article": "boolean",
@@ -87,7 +88,7 @@ class _Element:
 
     def __post_init__(self):
         self.line = self if self.tag in _BREAKING else self.parent.line
-        self.box = self if self.tag in _BOXES else self.parent.box
+        self.box = self if self.tag in _BOXES or self.tag == "td" else self.parent.box
 
 
 @dataclass
@@ -222,6 +223,7 @@ def _described(blocks: list[_Block]) -> list[tuple]:
             block.words,
             block.link_density,
             block.element.line.tag in _HEADINGS,
+            block.element.line.tag == "td",
             block.element.line.tag in _BOXES,
             block.element.furniture,
             block.element.article,
@@ -243,7 +245,7 @@ def _titled_blocks(blocks: list[_Block]) -> range:
     box = title.element.box
     while box.parent and (
         box.end - box.first < 2
-        or 3 * (words_before[box.end] - words_before[box.first]) < words_before[-1]
+        or 5 * (words_before[box.end] - words_before[box.first]) < words_before[-1]
     ):
         box = box.parent.box
     return range(box.first, box.end)

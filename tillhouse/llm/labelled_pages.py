@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import small_table
 
 
-def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """Rows of `html` and its `main_text`, which has one line for each block."""
     pages = [_PageMaker(f"{seed}/{number}").page() for number in range(count)]
     return small_table(spark, pages, "html string, main_text string")
@@ -25,6 +25,7 @@ class _PageMaker(random.Random):
         super().__init__(seed)
         self._marked_share = self.choice([1, 1, 0.7, 0])
         self._paragraph_tag = self.choice(["p"] * 8 + ["div", "br"])
+        self._plain_frame = self.choice(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</table>"])
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -102,7 +103,7 @@ class _PageMaker(random.Random):
 
     def _part(self, tag: str | None, name: str, inner: str) -> str:
         if self.random() >= self._marked_share:
-            return f"<div>{inner}</div>"
+            return self._plain_frame.format(inner)
         if tag and self.random() < 0.5:
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{name}">{inner}</div>'

@@ -40,18 +40,24 @@ def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel) -
     )
 
 
-def train_tree(labelled: DataFrame, max_depth: int = 9) -> DecisionTreeClassificationModel:
-    """Fit a tree on a small table of `html` and its `main_text`, which has a line for each block."""
+def train_tree(labelled: DataFrame, max_depth: int = 11) -> DecisionTreeClassificationModel:
+    """Fit a tree on a small table of `html` and its `main_text`, which has a line for each block.
+
+    Long blocks weigh more, because misjudging them costs more text.
+    """
     blocks, main_lines = F.col("blocks"), F.split(or_empty("main_text"), "\n")
 
     def example(block: Column, at: Column) -> Column:
         label = F.array_contains(main_lines, block.text).cast("double")
-        return F.struct(label.alias("label"), _features(blocks, at).alias("features"))
+        weight, features = F.sqrt(block.words), _features(blocks, at)
+        return F.struct(label.alias("label"), weight.alias("weight"), features.alias("features"))
 
     # One partition, so that the tree is the same on any cluster.
     parsed = _with_blocks(labelled.coalesce(1), "main_text")
     examples = materialize(parsed.select(F.inline(F.transform(blocks, example))))
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=6, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=128, minInstancesPerNode=6, weightCol="weight", seed=0
+    )
     return learner.fit(examples.withColumn("features", array_to_vector("features")))
 
 
