@@ -8,7 +8,6 @@ import pytest
 
 from tests.chains import win_chances
 from tests.support import bag
-from tillhouse.operators import markov
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import count_together
 from tillhouse.operators.frames import small_table
@@ -47,14 +46,14 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark, batch_rows):
     assert sorted(groups.values(), key=min) == [{-1, -2, -3}, set(range(400, 501)), set(chain)]
 
 
-def chain_of(spark, paths: list[tuple[str, bool]], core_size: int) -> Chain:
+def chain_of(spark, paths: list[tuple[str, bool]], block_states: int) -> Chain:
     events = [
         (number, place, state, wins and place == len(states) - 1)
         for number, (states, wins) in enumerate(paths)
         for place, state in enumerate(states)
     ]
     table = small_table(spark, events, "path int, place int, state string, wins boolean")
-    return Chain.from_paths(paths_until_win(table, ["path"], ["place"]), core_size)
+    return Chain.from_paths(paths_until_win(table, ["path"], ["place"]), block_states)
 
 
 # Every win passes through w. From x and y no win can be reached. The tail states c to f mostly end
@@ -66,24 +65,49 @@ PATHS = [
 ]
 
 
-@pytest.mark.parametrize("core_size", [100, 3], ids=["all_in_core", "long_tail"])
-def test_win_chances_solve_the_chain(spark, core_size):
-    actual = dict(chain_of(spark, PATHS, core_size).win_chances().collect())
+@pytest.mark.parametrize("block_states", [100, 3], ids=["one_block", "many_blocks"])
+def test_win_chances_solve_the_chain(spark, block_states):
+    actual = dict(chain_of(spark, PATHS, block_states).win_chances().collect())
     assert actual == pytest.approx(win_chances(PATHS), rel=1e-6, abs=0)
     assert actual["x"] == actual["y"] == 0
 
 
-def test_long_corridor_of_rare_states_takes_few_passes(spark, monkeypatch):
-    monkeypatch.setattr(markov, "_MOST_PASSES", 12)
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gains an entry for every pass that any chain makes."""
+    made, make_pass = [], Chain._pass
+    monkeypatch.setattr(Chain, "_pass", lambda *given: made.append(1) or make_pass(*given))
+    return made
+
+
+def test_crawler_that_wanders_over_many_blocks_for_long_reaches_its_goal(spark, passes):
+    rng = random.Random(7)
+    crawl = [f"page {rng.randrange(3_000)}" for _ in range(60_000)]
+    paths = [([*crawl, "goal"], True), (["home", "goal"], True), (["home", "exit"], False)]
+    actual = dict(chain_of(spark, paths, block_states=1_024).win_chances().collect())
+    expected = dict.fromkeys([*crawl, "goal"], 1) | {START: 2 / 3, "home": 1 / 2, "exit": 0}
+    assert actual == pytest.approx(expected, rel=1e-6, abs=0)
+    assert len(passes) <= 60
+
+
+def test_passes_do_not_grow_with_the_states_that_a_win_depends_on(spark, passes):
+    journey = [f"source {number}" for number in range(300)]
+    rows = chain_of(spark, [(journey, True)], block_states=1_024).win_chances_without()
+    assert bag(rows) == bag((state, 1.0, 0.0) for state in journey)
+    assert len(passes) == 1
+
+
+def test_long_corridor_of_rare_states_takes_few_passes(spark, passes):
     crawl = [f"page {number}" for number in range(300)]
     paths = [(crawl, True), (crawl[100:200], False), (crawl[:50], True), *[("ab", False)] * 5]
-    actual = dict(chain_of(spark, paths, core_size=3).win_chances().collect())
+    actual = dict(chain_of(spark, paths, block_states=3).win_chances().collect())
     assert actual == pytest.approx(win_chances(paths), rel=1e-6, abs=0)
+    assert len(passes) <= 12
 
 
-@pytest.mark.parametrize("core_size", [100, 3], ids=["all_in_core", "long_tail"])
-def test_removing_each_state_equals_solving_without_it(spark, core_size):
-    rows = chain_of(spark, PATHS, core_size).win_chances_without().collect()
+@pytest.mark.parametrize("block_states", [100, 3], ids=["one_block", "many_blocks"])
+def test_removing_each_state_equals_solving_without_it(spark, block_states):
+    rows = chain_of(spark, PATHS, block_states).win_chances_without().collect()
     expected = {state: win_chances(PATHS, blocked={state})[START] for state in "abcdefwxy"}
     assert {row.state: row.without for row in rows} == pytest.approx(expected, rel=1e-7, abs=0)
     assert rows[0].base == pytest.approx(win_chances(PATHS)[START], rel=1e-9)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -67,10 +68,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage and survives lost executors, and it tells the optimizer
     the true size of the rows.
     """
-    folder = NewFolder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return Generations(keep=1).add(rows)
+
+
+class Generations:
+    """The results of a loop's passes, of which only the latest few stay in the shared folder."""
+
+    def __init__(self, keep: int):
+        self._keep = keep
+        self._folders: deque[NewFolder] = deque()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the oldest result if there are too many."""
+        folder = NewFolder(rows.sparkSession, "rows")
+        rows.write.parquet(folder.path)
+        folder.remove_at_exit()
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -27,7 +27,7 @@ def page_purchase_probability(pageviews: DataFrame, goal: str = "/confirmation")
         SESSION, *PAGE_ORDER, _state_of("pageview_url"), is_goal.alias("wins")
     )
     chain = Chain.from_paths(paths_until_win(views, [SESSION], PAGE_ORDER))
-    pages = chain.states.drop("win").where(F.col("state") != START)
+    pages = chain.states.where(F.col("state") != START)
     return pages.join(chain.win_chances(), "state").select(
         _text_of_state().alias("pageview_url"),
         F.col("visits").alias("views"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.folders import materialize
+from tillhouse.folders import Generations, materialize
 from tillhouse.operators.skew import lookup
 
 
@@ -21,19 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     removes a constant share of the nodes even from a chain, so the passes are logarithmic in
     number and get cheaper as they go. A hub's links are only aggregated or joined under a salt.
     """
-    edges = materialize(_simplified(links))
+    passes = Generations(keep=1)
+    edges = passes.add(_simplified(links))
     renamings = []
     while not edges.isEmpty():
         names = materialize(_local_leaders(edges, seed=len(renamings)))
         renamings.append(names)
         half_renamed = _renamed(edges, names, "a", spread_by="b")
-        edges = materialize(_simplified(_renamed(half_renamed, names, "b", spread_by="a")))
+        edges = passes.add(_simplified(_renamed(half_renamed, names, "b", spread_by="a")))
 
     if not renamings:
         return edges.toDF("node", "component")
     labels = renamings.pop()
     for names in reversed(renamings):
-        labels = materialize(_renamed(names, labels, "component", spread_by="node"))
+        labels = passes.add(_renamed(names, labels, "component", spread_by="node"))
     return labels
 
 

@@ -1,31 +1,36 @@
 """Markov chains estimated from observed paths that end in a win or a loss.
 
-Paths circle among a few busy states, which plain iteration resolves slowly, and pass through a long
-tail of rare ones. So the equations of the busiest states, a core of fixed size, are solved at once
-as a dense matrix, while the tail stays distributed and is handled by repeated joins.
+The chances to win solve one linear equation for each state, by block Jacobi iteration. States are
+cut into blocks of bounded size, busy ones together. In each pass a task solves its block exactly,
+given what the last pass found for the states outside it. Paths that circle between blocks for long
+make such passes creep, so every so often their trend is extrapolated to its limit (reduced rank
+extrapolation, a Krylov method). The same passes serve a chain of any size.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.folders import materialize
-from tillhouse.operators.frames import small_table, union_all
-from tillhouse.operators.sequences import last_before, sum_before, with_running
+from tillhouse.folders import Generations, materialize
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.sequences import count_before, last_before, sum_before, with_running
 from tillhouse.operators.skew import lookup
 
 START = "start"
 
-_CORE_STATES = 2_048
-_MOST_PASSES = 1_000
-_NEGLIGIBLE = 1e-12
-# A difference this much smaller than its terms has lost too many digits, and is solved for instead.
-_CANCELLATION = 1e-4
+_BLOCK_STATES = 1_024
+_SYSTEMS_PER_TASK = 256
+_NO_STATE = -1
+_TREND_PASSES = 7
+_ROUNDING_ERROR = 1e-14
+_SOLVED_DDL = "lost long, id long, win double, change double"
 
 
 def paths_until_win(events: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,21 +50,16 @@ def paths_until_win(events: DataFrame, by: Sequence[str], order: Sequence[str])
 
 
 class Chain:
-    """`states` (state, visits, win) and `moves` (state, next_state, chance); the rest is loss."""
+    """`states` (id, state, visits, wins) and `moves` (id, next_id, moves); other visits lose."""
 
-    def __init__(self, states: DataFrame, moves: DataFrame, core_size: int = _CORE_STATES):
+    def __init__(self, states: DataFrame, moves: DataFrame, block_states: int = _BLOCK_STATES):
         self.states = states
         self.moves = moves
-        self._spark = states.sparkSession
-        self._core_size = core_size
-        busiest = states.orderBy(F.desc("visits"), "state").take(core_size + 1)
-        self._has_tail = len(busiest) > core_size
-        self._core_names = [row.state for row in busiest[:core_size]]
-        numbered = enumerate(self._core_names)
-        self._core = small_table(self._spark, numbered, "index int, state string")
+        self._block_states = block_states
+        self._state_count, self._visits = states.agg(F.count("*"), F.sum("visits")).first()
 
     @classmethod
-    def from_paths(cls, paths: DataFrame, core_size: int = _CORE_STATES) -> Chain:
+    def from_paths(cls, paths: DataFrame, block_states: int = _BLOCK_STATES) -> Chain:
         """The chain that moves in the shares observed in `paths_until_win`."""
         counts = materialize(
             paths.groupBy("previous", "state").agg(
@@ -67,210 +67,212 @@ class Chain:
             )
         )
         starts = counts.where(F.col("previous") == START).select("previous", "moves", F.lit(0))
-        states = materialize(
+        totals = materialize(
             counts.select("state", "moves", "wins")
             .union(starts)
             .groupBy("state")
-            .agg(F.sum("moves").alias("visits"), (F.sum("wins") / F.sum("moves")).alias("win"))
+            .agg(F.sum("moves").alias("visits"), F.sum("wins").alias("wins"))
+            .withColumn("rarity", -F.floor(F.log10("visits")))
         )
-        leaving = counts.select("previous", "state", "moves").toDF("state", "next_state", "moves")
-        moves = lookup(leaving, states, ["state"], spread_by="next_state").select(
-            "state", "next_state", (F.col("moves") / F.col("visits")).alias("chance")
-        )
-        return cls(states, moves, core_size)
+        # States of similar traffic and name tend to lead to each other, so they get nearby ids.
+        states = materialize(with_running(totals, [], ["rarity", "state"], id=count_before()))
+        ids = states.select("state", "id")
+        leaving = lookup(counts, ids.toDF("previous", "id"), ["previous"], spread_by="state")
+        moves = lookup(leaving, ids.toDF("state", "next_id"), ["state"], spread_by="id")
+        return cls(states, materialize(moves.select("id", "next_id", "moves")), block_states)
 
     def win_chances(self, tolerance: float = 1e-6) -> DataFrame:
-        """Each state's chance of ending in a `win`, within a relative error; exactly 0 if none.
+        """Each state's chance of ending in a `win`, within a relative error; exactly 0 if none."""
+        solved = self._solve(*self._without_corridors(), range(_NO_STATE, 0), tolerance)
+        return self.states.join(solved, "id", "left").select("state", "win").fillna({"win": 0})
 
-        Every pass lets the paths run further. `undecided` is the chance that a path is still
-        running, and so a strict bound on the error.
-        """
-        direct = self.states.select("state", "win", F.lit(0.0).alias("undecided"))
-        inverse = self._core_inverse(self.moves)
-        if not self._has_tail:
-            return self._settle_core(direct, inverse).drop("undecided")
-
-        outer_moves, direct = self._without_corridors(direct)
-        known = self.states.select("state", F.lit(0.0), F.lit(1.0))
-        win, undecided, chance = F.col("win"), F.col("undecided"), F.col("chance")
-        earlier_winners = None
-        for _ in range(_MOST_PASSES):
-            ahead = known.toDF("next_state", "win", "undecided")
-            inherited = lookup(outer_moves, ahead, ["next_state"], spread_by="state")
-            sums = materialize(
-                direct.union(inherited.select("state", chance * win, chance * undecided))
-                .groupBy("state")
-                .agg(F.sum(win).alias("win"), F.sum(undecided).alias("undecided"))
-            )
-            known = self._settle_core(sums, inverse).union(self._tail_of(sums, "state"))
-            winners, inexact = known.agg(
-                F.count_if(win > 0), F.count_if((win > 0) & (undecided > tolerance * win))
-            ).first()
-            if winners == earlier_winners and not inexact:
-                return known.drop("undecided")
-            earlier_winners = winners
-        raise RuntimeError(f"the chain did not settle in {_MOST_PASSES} passes")
-
-    def win_chances_without(self) -> DataFrame:
+    def win_chances_without(self, tolerance: float = 1e-9) -> DataFrame:
         """For each state, the chance to win from the start: `base`, and `without` that state.
 
-        Turning a state into a loss takes away the chance of ever reaching it times its own chance
-        to win. A path reaches it with its mean number of visits there, divided by the mean number
-        of a path that starts there. So one solution of the chain serves all states.
+        Each state has a system of equations in which it loses, and all are solved in the same
+        passes. Their values number the square of the states, spread over as many tasks as it takes.
         """
-        figures = materialize(
-            self.states.drop("win")
-            .join(self.win_chances(_NEGLIGIBLE), "state")
-            .join(self._own_visits(), "state")
-        )
-        start = figures.where(F.col("state") == START).first()
-        paths, base = (start.visits, start.win) if start else (1, 0.0)
-        reach = F.col("visits") / paths / F.col("own_visits")
-        chances = figures.where(F.col("state") != START).select(
-            "state", F.lit(base).alias("base"), (base - reach * F.col("win")).alias("without")
-        )
-
-        # Only states that lie on nearly every winning path can be this close to 0, so they are few.
-        is_reliable = F.col("without") >= _CANCELLATION * base
-        essential = [row.state for row in chances.where(~is_reliable).collect()]
-        solved = [(state, base, self._start_chance_avoiding(state)) for state in essential]
-        return chances.where(is_reliable).union(
-            small_table(self._spark, solved, "state string, base double, without double")
+        systems = range(_NO_STATE, self._state_count)
+        start = self.states.where(F.col("state") == START).select("id").scalar()
+        solved = self._solve(self.states, self.moves, systems, tolerance)
+        from_start = solved.where(F.col("id") == start).select(F.col("lost").alias("id"), "win")
+        base = from_start.where(F.col("id") == _NO_STATE).select("win").scalar()
+        return (
+            self.states.where(F.col("state") != START)
+            .join(from_start, "id", "left")
+            .select("state", F.zeroifnull(base).alias("base"), F.zeroifnull("win").alias("without"))
         )
 
-    def _without_corridors(self, direct: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The moves that do not stay within the core, and the direct wins, with shortcuts taken.
+    def _without_corridors(self) -> tuple[DataFrame, DataFrame]:
+        """States and moves with the same solution, in which no state leads to a one-way state.
 
-        A crawler leaves long corridors of rare states that have only one way on, and each of them
-        would cost a pass. Doubling points them all at the corridor's end in a few passes.
+        A crawler leaves long corridors of states that have only one way on, and every block along
+        them would cost a pass. Doubling points them all at the corridor's end in a few steps.
         """
-        outside_core = F.isnull("index") | F.isnull("next_index")
-        outer = materialize(self._indexed(self.moves).where(outside_core))
-        one_way = materialize(
-            outer.where(F.isnull("index"))
-            .groupBy("state")
-            .agg(F.count("*").alias("ways"), F.first(F.struct("next_state", "chance")).alias("way"))
+        steps = Generations(keep=1)
+        one_way = steps.add(
+            self.moves.groupBy("id")
+            .agg(F.count("*").alias("ways"), *[F.max(c).alias(c) for c in ("next_id", "moves")])
             .where(F.col("ways") == 1)
-            .join(direct, "state")
-            .select("state", "way.*", "win")
+            .join(self.states, "id")
+            .select("id", "visits", "wins", "next_id", "moves")
         )
-        for _ in range(one_way.count().bit_length()):
-            onward = one_way.select("state", F.struct("*")).toDF("next_state", "further")
-            if lookup(one_way, onward, ["next_state"], "state", "left_semi").isEmpty():
+        for _ in range(self._state_count.bit_length()):
+            onward = one_way.select("id", F.struct("*")).toDF("next_id", "further")
+            if lookup(one_way, onward, ["next_id"], "id", "left_semi").isEmpty():
                 break
-            one_way = materialize(
-                lookup(one_way, onward, ["next_state"], "state", "left").selectExpr(
-                    "state",
-                    "coalesce(further.next_state, next_state) AS next_state",
-                    "chance * coalesce(further.chance, 1) AS chance",
-                    "win + chance * coalesce(further.win, 0) AS win",
+            one_way = steps.add(
+                lookup(one_way, onward, ["next_id"], "id", "left").selectExpr(
+                    "id",
+                    "visits",
+                    "wins + moves * coalesce(further.wins / further.visits, 0) AS wins",
+                    "coalesce(further.next_id, next_id) AS next_id",
+                    "moves * coalesce(further.moves / further.visits, 1) AS moves",
                 )
             )
 
         def updated(rows: DataFrame) -> DataFrame:
-            shortcuts = one_way.withColumn("undecided", F.lit(0.0)).select(rows.columns)
-            return materialize(rows.join(one_way, "state", "left_anti").union(shortcuts))
-
-        return updated(outer.select(self.moves.columns)), updated(direct)
-
-    def _start_chance_avoiding(self, state: str) -> float:
-        open_moves = self.moves.where(F.col("next_state") != state)
-        blocked = Chain(self.states, open_moves, self._core_size)
-        return blocked.win_chances(_NEGLIGIBLE).where(F.col("state") == START).first().win
-
-    def _own_visits(self) -> DataFrame:
-        """Each state's mean number of visits by a path that starts in it, the start included."""
-        walks = self._walks_through_tail()
-        inverse = self._core_inverse(walks)
-        diagonal = zip(self._core_names, inverse.diagonal().tolist())
-        of_core = small_table(self._spark, diagonal, "state string, own_visits double")
-        if not self._has_tail:
-            return of_core
-
-        starting = self.states.select("state", F.lit(1.0).alias("chance"))
-        within_tail = walks.where(F.col("state") == F.col("next_state")).select("state", "chance")
-        ways = union_all([starting, within_tail, self._returns_through_core(walks, inverse)])
-        return of_core.union(self._tail_of(ways, "state").groupBy("state").sum("chance"))
-
-    def _walks_through_tail(self) -> DataFrame:
-        """Like `moves`, but summed over all walks that pass only tail states on their way."""
-        if not self._has_tail:
-            return self.moves
-        onward = self.moves.toDF("next_state", "further", "further_chance")
-        onward = materialize(self._tail_of(onward, "next_state"))
-        walks = [self.moves]
-        for _ in range(_MOST_PASSES):
-            longer = materialize(
-                lookup(walks[-1], onward, ["next_state"], spread_by="state")
-                .groupBy("state", F.col("further").alias("next_state"))
-                .agg(F.sum(F.col("chance") * F.col("further_chance")).alias("chance"))
-            )
-            walks.append(longer)
-            if longer.where(F.col("chance") > _NEGLIGIBLE).isEmpty():
-                summed = union_all(walks).groupBy("state", "next_state").sum("chance")
-                return materialize(summed.toDF(*self.moves.columns))
-        raise RuntimeError(f"the chain did not settle in {_MOST_PASSES} passes")
-
-    def _returns_through_core(self, walks: DataFrame, inverse: np.ndarray) -> DataFrame:
-        """Each tail state's mean number of returns to itself by way of the core."""
-        indexed = self._indexed(walks)
-
-        def contacts(own: str, own_index: str, core_index: str, name: str) -> DataFrame:
-            return (
-                indexed.where(F.isnull(own_index) & F.isnotnull(core_index))
-                .groupBy(F.col(own).alias("state"))
-                .agg(F.collect_list(F.struct(F.col(core_index).alias("at"), "chance")).alias(name))
-            )
+            return rows.join(one_way, "id", "left_anti").union(one_way.select(rows.columns))
 
-        shared_inverse = self._spark.sparkContext.broadcast(inverse)
+        return updated(self.states.select("id", "visits", "wins")), materialize(updated(self.moves))
 
-        def through_core(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            visits = shared_inverse.value
-            for batch in batches:
-                returns = [
-                    out @ visits[np.ix_(entered, left)] @ back
-                    for _, entered, out, left, back in batch.itertuples(index=False)
-                ]
-                yield pd.DataFrame({"state": batch["state"], "chance": returns})
+    def _solve(
+        self, states: DataFrame, moves: DataFrame, systems: range, tolerance: float
+    ) -> DataFrame:
+        """Every positive `win` by state `id`, in each system named by the state that is `lost`."""
+        stays = self._block("id") == self._block("next_id")
+        equations = materialize(
+            states.select("id", "visits", "wins").unionByName(moves.where(stays), True)
+        )
+        crossing = moves.where(~stays)
+        passes = Generations(keep=_TREND_PASSES)
+        nothing = states.selectExpr("id AS lost", "id", "0D AS win").limit(0)
+        known = passes.add(self._pass(equations, crossing, nothing, systems))
+        if crossing.isEmpty():
+            return known
+
+        # What one pass changes, later ones can repeat about as often as there are visits.
+        limit = max(tolerance / self._visits, _ROUNDING_ERROR) * F.col("win")
+        for passes_until_extrapolation in count(12, 4):
+            trend = deque(maxlen=_TREND_PASSES)
+            for _ in range(passes_until_extrapolation):
+                known = passes.add(self._pass(equations, crossing, known, systems))
+                if known.where(F.abs("change") > limit).isEmpty():
+                    return known
+                trend.append(known)
+            known = passes.add(_extrapolated(trend))
+
+    def _pass(
+        self, equations: DataFrame, crossing: DataFrame, known: DataFrame, systems: range
+    ) -> DataFrame:
+        """Solve every block given the `known` values outside it, and note each value's `change`."""
+        shares = range(systems.start, systems.stop, _SYSTEMS_PER_TASK)
+        every_share = F.sequence(F.lit(shares[0]), F.lit(shares[-1]), F.lit(shares.step))
+        own_share = F.col("lost") - (F.col("lost") - shares.start) % shares.step
+
+        ahead = known.select("lost", F.col("id").alias("next_id"), "win")
+        gains = crossing.join(ahead, "next_id").selectExpr("lost", "id", "0D", "moves * win")
+        inputs = (
+            known.selectExpr("lost", "id", "win", "0D AS gain")
+            .union(gains)
+            .groupBy("lost", "id")
+            .agg(F.sum("win").alias("win"), F.sum("gain").alias("gain"))
+            .withColumn("share", own_share.cast("int"))
+        )
 
-        return (
-            contacts("state", "index", "next_index", "out")
-            .join(contacts("next_state", "next_index", "index", "back"), "state")
-            .select("state", "out.at", "out.chance", "back.at", "back.chance")
-            .toDF("state", "entered", "out", "left", "back")
-            .mapInPandas(through_core, "state string, chance double")
+        def solve(key: tuple, block: pa.Table, given: pa.Table) -> pa.Table:
+            first = key[1].as_py()
+            return _solve_block(block, given, np.arange(first, min(first + shares.step, shares.stop)))
+
+        tasks = [
+            side.withColumn("block", self._block("id")).groupBy("block", "share")
+            for side in (equations.withColumn("share", F.explode(every_share)), inputs)
+        ]
+        return tasks[0].cogroup(tasks[1]).applyInArrow(solve, _SOLVED_DDL)
+
+    def _block(self, state_id: str) -> Column:
+        return F.expr(f"{state_id} DIV {self._block_states}")
+
+
+def _solve_block(block: pa.Table, given: pa.Table, systems: np.ndarray) -> pa.Table:
+    def columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
+        return [column.to_numpy() for column in rows.select(names).drop_null().columns]
+
+    ids, visits, wins = columns(block.sort_by("id"), "id", "visits", "wins")
+    moves = np.zeros((len(ids), len(ids)))
+    origins, targets, counts = columns(block, "id", "next_id", "moves")
+    moves[origins - ids[0], targets - ids[0]] = counts
+
+    earlier, gains = np.zeros((2, len(ids), len(systems)))
+    if len(given):
+        at, lost, *values = columns(given, "id", "lost", "win", "gain")
+        earlier[at - ids[0], lost - systems[0]], gains[at - ids[0], lost - systems[0]] = values
+
+    exits = np.maximum(visits - moves.sum(axis=1), 0)
+    solved = _eliminate(moves, exits, gains + wins[:, None], ids[:, None] == systems).clip(max=1)
+    state, system = np.nonzero(solved + earlier)
+    values = solved[state, system], (solved - earlier)[state, system]
+    return pa.table([systems[system], ids[state], *values], ["lost", "id", "win", "change"])
+
+
+def _eliminate(
+    moves: np.ndarray, exits: np.ndarray, gains: np.ndarray, lost: np.ndarray
+) -> np.ndarray:
+    """Solve `x * (exits + moves.sum(1)) = gains + moves @ x`, with x held at 0 where `lost`.
+
+    Each column is a system with at most one lost state. The half of the states that does not have
+    it is eliminated, once for all such columns. Nothing is ever subtracted (Grassmann, Taksar and
+    Heyman, 1985), so tiny chances keep their digits and impossible ones stay exactly 0.
+    """
+    if len(exits) == 1:
+        return np.where(lost, 0, gains / exits)
+    solution = np.zeros(gains.shape)
+    low, high = slice(len(exits) // 2), slice(len(exits) // 2, None)
+    lost_low = lost[low].any(axis=0)
+    for kept, gone, systems in ((low, high, lost_low), (high, low, ~lost_low)):
+        if not systems.any():
+            continue
+        size = len(exits[kept])
+        sides = np.column_stack([moves[:, kept], exits, gains[:, systems]])
+        leaving = sides[gone, : size + 1].sum(axis=1)
+        through = _eliminate(moves[gone, gone], leaving, sides[gone], np.zeros_like(sides[gone], bool))
+        reduced = sides[kept] + moves[kept, gone] @ through
+        solved = _eliminate(
+            reduced[:, :size], reduced[:, size], reduced[:, size + 1 :], lost[kept, systems]
         )
+        solution[kept, systems] = solved
+        solution[gone, systems] = through[:, :size] @ solved + through[:, size + 1 :]
+    return solution
+
+
+def _extrapolated(trend: Sequence[DataFrame]) -> DataFrame:
+    """For each system, the blend of its last passes that one more pass would change the least."""
 
-    def _core_inverse(self, moves: DataFrame) -> np.ndarray:
-        """The mean visits to each core state from each other, while moves stay within the core."""
-        inner = self._indexed(moves).select("index", "next_index", "chance").dropna().toArrow()
-        size = len(self._core_names)
-        power = np.zeros((size, size))
-        origins, targets, chances = (column.to_numpy() for column in inner.columns)
-        power[origins, targets] = chances
-        # I + P + P^2 + ... by repeated squaring. Unlike elimination this never subtracts, so tiny
-        # chances keep their digits and impossible ones stay exactly 0.
-        visits = np.identity(size)
-        for _ in range(_MOST_PASSES):
-            further = visits + power @ visits
-            if np.array_equal(further, visits):
-                return visits
-            visits, power = further, power @ power
-        raise RuntimeError("some paths of the chain never end")
-
-    def _settle_core(self, sums: DataFrame, inverse: np.ndarray) -> DataFrame:
-        """Carry the core states' chances along all the moves within the core."""
-        values = np.zeros((len(self._core_names), 2))
-        for row in sums.join(F.broadcast(self._core), "state").collect():
-            values[row["index"]] = row.win, row.undecided
-        settled = zip(self._core_names, *np.minimum(inverse @ values, 1.0).T.tolist())
-        return small_table(self._spark, settled, "state string, win double, undecided double")
-
-    def _indexed(self, moves: DataFrame) -> DataFrame:
-        """Add the core `index` and `next_index` of a move's two ends; null for a tail state."""
-        next_core = self._core.toDF("next_index", "next_state")
-        from_core = moves.join(F.broadcast(self._core), "state", "left")
-        return from_core.join(F.broadcast(next_core), "next_state", "left")
-
-    def _tail_of(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(F.broadcast(self._core.toDF("index", column)), column, "left_anti")
+    def series(column: str) -> list[Column]:
+        return [F.expr(f"sum(IF(age = {n}, {column}, 0))") for n in range(len(trend))]
+
+    def steps(values: list[Column]) -> list[Column]:
+        return [later - earlier for earlier, later in pairwise(values)]
+
+    wins, changes = series("win"), series("change")
+    relative = [F.try_divide(each, F.max("win")) for each in (*steps(changes), changes[-1])]
+    history = (
+        union_all(rows.withColumn("age", F.lit(n)) for n, rows in enumerate(trend))
+        .groupBy("lost", "id")
+        .agg(wins[-1].alias("win"), F.array(steps(wins)).alias("steps"), F.array(relative).alias("r"))
+    )
+    size = len(trend)
+    products = [F.sum(F.col("r")[i] * F.col("r")[j]) for i in range(size - 1) for j in range(size)]
+
+    def least_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.array(batch["sums"].flatten().fill_null(0)).reshape(-1, size - 1, size)
+            normal = sums[..., :-1] + _ROUNDING_ERROR**2 * np.identity(size - 1)
+            weights = np.linalg.pinv(normal, 1e-13) @ sums[..., -1:]
+            yield pa.record_batch({"lost": batch["lost"], "weights": [*weights[..., 0]]})
+
+    sums = history.groupBy("lost").agg(F.array(products).alias("sums"))
+    blends = materialize(sums.mapInArrow(least_squares, "lost long, weights array<double>"))
+    correction = sum(F.col("weights")[n] * F.col("steps")[n] for n in range(size - 1))
+    win = F.greatest(F.least(F.col("win") - correction, F.lit(1.0)), F.lit(0.0))
+    return lookup(history, blends, ["lost"], spread_by="id").select("lost", "id", win.alias("win"))
