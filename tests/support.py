@@ -125,6 +125,23 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """What all shuffles of a query write: its rows, or by `dataSize` its bytes."""
+    rows.collect()
+    return _shuffled_below(rows._jdf.queryExecution().executedPlan(), metric)
+
+
+def _shuffled_below(node, metric: str) -> int:
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_below(node.executedPlan(), metric)
+    if name.endswith("QueryStage"):
+        return _shuffled_below(node.plan(), metric)
+    own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+    children = node.children()
+    return own + sum(_shuffled_below(children.apply(n), metric) for n in range(children.size()))
+
+
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

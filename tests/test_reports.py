@@ -5,21 +5,31 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, bag, executed_plan, frame, tuples
+from tests.support import (
+    NO_BROADCAST,
+    bag,
+    executed_plan,
+    frame,
+    run_definition,
+    shuffled,
+    tuples,
+    write_export,
+)
 from tillhouse.functions.numbers import rate_per_hundred
 from tillhouse.operators.frames import small_table
 from tillhouse.plans import layouts
 from tillhouse.plans.reporting import CONVERSION, PAGEVIEWS_PER_SESSION, REVENUE
-from tillhouse.reports import everyday
+from tillhouse.reports import everyday, navigation, sales
 from tillhouse.schema import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS, TABLES
 from tillhouse.session import COLOCATE_ON_PART_OF_KEY, settings
 from tillhouse.sources.shop import Shop
+from tillhouse.warehouse import scratch
 
 
 @pytest.fixture(scope="module")
 def shop(spark) -> Shop:
-    sales = [(100, 10, 1, 10), (101, 11, 2, 20), (102, 12, 3, 5), (103, 13, 99, 7)]
-    sales.append((104, 13, 5, None))
+    sold = [(100, 10, 1, 10), (101, 11, 2, 20), (102, 12, 3, 5), (103, 13, 99, 7)]
+    sold.append((104, 13, 5, None))
     tables = {
         SESSIONS: (
             "website_session_id utm_source device_type",
@@ -31,7 +41,7 @@ def shop(spark) -> Shop:
             "product_id product_name",
             [(1, "bear"), (2, "bear"), (3, "kite"), (4, "unsold"), (5, "unpriced")],
         ),
-        ITEMS: ("order_item_id order_id product_id price_usd", sales),
+        ITEMS: ("order_item_id order_id product_id price_usd", sold),
         REFUNDS: (
             "order_item_id order_id refund_amount_usd",
             [(100, 10, 3), (100, 10, 4), (102, 99, 5)],
@@ -54,6 +64,30 @@ def test_revenue_counts_an_item_once_per_refund_and_sorts_unknown_revenue_first(
     assert tuples(REVENUE.compute(shop)) == expected
 
 
+@pytest.mark.parametrize("options", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_revenue_adds_up_rows_of_one_id_that_differ_in_price(spark, shop, options):
+    versions = [(1, 1, 3, 10), (1, 1, 3, 30)]
+    items = frame(spark, ITEMS, "order_item_id order_id product_id price_usd", versions)
+    with settings(spark, options):
+        report = sales.product_revenue_refunds(items, shop.products, shop.refunds)
+        assert tuples(report) == [("kite", 2, 40, 0)]
+
+
+def test_resent_rows_are_listed_again_but_never_paid_again(spark, tmp_path):
+    item, refund, view = (1, None, 5, 9, 1, 10, 4), (1, None, 1, 5, 3), (1, None, 7, "/")
+    tables = {
+        ITEMS: [item, item, (2, *item[1:])],
+        REFUNDS: [refund, refund, (2, *refund[1:])],
+        ORDERS: [(5,), (5,), (6,)],
+        SESSIONS: [(7,), (7,)],
+        PAGEVIEWS: [view, view],
+    }
+    export = write_export(tmp_path, tables)
+    assert tuples(everyday.agg_sum_decimal(spark, export)) == [(9, 20, 8)]
+    assert bag(everyday.coalesce_default(spark, export)) == [(5, 6), (6, 0)]
+    assert tuples(everyday.join_inner(spark, export)) == [(7, 1, None, "/", None)] * 2
+
+
 def test_rates_round_exact_halves_up_at_any_size(spark):
     pairs = [(23, 160), (1, 800), (10**12, 8 * 10**14 + 1), (1, 0)]
     counts = small_table(spark, pairs, "orders long, sessions long")
@@ -83,6 +117,27 @@ def test_stored_tables_join_in_place_until_one_is_rekeyed(spark, awkward_dir, wa
             assert shuffles_on("website_session_id", CONVERSION.compute(warehouse.shop)) == 1
 
 
+def test_only_the_rows_of_a_hot_bucket_move(spark, tmp_path, monkeypatch):
+    sessions = [(n, None, None, None, "ads", None, None, "mobile") for n in range(6_400)]
+    views = [(n, None, n % 6_400 if n % 10 else 7, "/") for n in range(32_000)]
+    export = write_export(tmp_path, {SESSIONS: sessions, PAGEVIEWS: views, ORDERS: [(1, None, 7)]})
+    monkeypatch.setattr(scratch, "bucket_count_for", lambda *_: 32)
+    warehouse = scratch.loaded(spark, export, SESSIONS, PAGEVIEWS, ORDERS)
+    hot_views = max(warehouse.bucket_rows(PAGEVIEWS.name))
+    hot_sessions = max(warehouse.bucket_rows(SESSIONS.name))
+    assert hot_views > 3_200 and hot_sessions < 250
+
+    facts = warehouse.shop.per_key(navigation.session_facts, SESSIONS, PAGEVIEWS, ORDERS)
+    with settings(spark, NO_BROADCAST):
+        for name, rows, most_moved in [
+            ("join_colocated", everyday.join_colocated(spark, export), 3 * hot_sessions),
+            ("pageviews_by_device", PAGEVIEWS_PER_SESSION.compute(warehouse.shop), 3 * hot_sessions),
+            ("session_facts", facts, hot_views + 5 * hot_sessions),
+        ]:
+            assert 0 < shuffled(rows) <= most_moved
+            assert bag(rows) == bag(run_definition(name, export))
+
+
 def test_only_the_side_with_another_key_is_moved(spark, awkward_dir):
     with settings(spark, NO_BROADCAST):
         assert "Exchange" not in executed_plan(everyday.join_colocated(spark, awkward_dir))

@@ -43,6 +43,11 @@ def _verdict(is_balanced: Column, total: Column) -> Column:
     return F.when(total > 0, F.when(is_balanced, BALANCED).otherwise(SKEWED))
 
 
+def null_cells(rows: DataFrame) -> Column:
+    """An aggregate: the null values in all columns."""
+    return sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_cells")
+
+
 def row_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The number of rows in each table, by name."""
     return union_all(
@@ -58,7 +63,7 @@ def contents(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         rows = warehouse.table(name)
         figures = rows.agg(
             F.count("*").alias("row_count"),
-            sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_cells"),
+            null_cells(rows),
             F.max("created_at").alias("last_created"),
         )
         return labelled(figures, table_name=name, layout_key=warehouse.layout(name).key)
@@ -83,6 +88,23 @@ def bucket_row_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     )
 
 
+def bucket_files(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """The `rows`, `files` and `bytes` in each bucket of each table. Empty buckets count as 0."""
+
+    def per_file(name: str) -> DataFrame:
+        layout = warehouse.layout(name)
+        stored = warehouse.files(name).selectExpr("bucket", "rows", "1 AS files", "bytes")
+        every = warehouse.spark.range(layout.buckets, numPartitions=1)
+        every = every.selectExpr("int(id)", "0", "0", "0")
+        return labelled(stored.union(every), table_name=name, layout_key=layout.key)
+
+    return (
+        union_all(in_parallel(warehouse.spark, per_file, names))
+        .groupBy("table_name", "bucket", "layout_key")
+        .agg(*[F.sum(measure).alias(measure) for measure in ("rows", "files", "bytes")])
+    )
+
+
 def bucket_shares(bucket_counts: DataFrame) -> DataFrame:
     """Add each bucket's percentage of its table, and a bar with a mark for every two points."""
     total = F.sum("row_count").over(Window.partitionBy("table_name"))

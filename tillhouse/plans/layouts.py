@@ -6,9 +6,11 @@ import dataclasses
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.audits.storage import bucket_files
+from tillhouse.folders import materialize, materialized
 from tillhouse.functions.text import ascii_lower
 from tillhouse.functions.times import date_of
 from tillhouse.session import in_parallel
@@ -36,15 +38,31 @@ def append_tagged_traffic(warehouse: Warehouse, name: str, sessions: DataFrame)
 
 
 def fan_out(warehouse: Warehouse, rows: DataFrame, keys: Mapping[str, str]) -> None:
-    """Replace several tables, given as name and key, by the same rows.
+    """Replace several tables, given as name and key, by the same rows, which are read only once."""
+    with materialized(warehouse.spark, rows) as snapshot:
+
+        def load(name: str) -> None:
+            warehouse.replace(name, snapshot, warehouse.layout_by(keys[name]), sized_by=snapshot)
+
+        in_parallel(warehouse.spark, load, keys)
 
-    Each target reads the source for itself; materialize a source that is slow or may change.
-    """
 
-    def load(name: str) -> None:
-        warehouse.replace(name, rows, warehouse.layout_by(keys[name]), sized_by=rows)
+def compact(warehouse: Warehouse, names: Sequence[str], target_bytes: int = 128 * 2**20) -> DataFrame:
+    """Merge the small files that appends left in tables, and free those that this run wrote.
 
-    in_parallel(warehouse.spark, load, keys)
+    The result has each bucket's rows, files and bytes before, and its rows and files after.
+    """
+    place = ["table_name", "bucket", "layout_key"]
+    before = materialize(bucket_files(warehouse, names))
+    for name in names:
+        warehouse.compact(name, target_bytes)
+        warehouse.purge(name)
+    after = bucket_files(warehouse, names).drop("bytes").toDF(*place, "rows_after", "files_after")
+    return (
+        before.toDF(*place, "rows_before", "files_before", "bytes_before")
+        .join(after, place)
+        .withColumn("total_rows", F.sum("rows_after").over(Window.partitionBy("table_name")))
+    )
 
 
 def rekey(warehouse: Warehouse, name: str, key: str) -> None:

@@ -2,8 +2,10 @@
 
 They double as worked examples of how the warehouse's SQL reads in Spark, and of where care is due:
 null order in sorts, decimal division, and joins on a key that may be hot. Each function takes a
-session and the folder of a Parquet export. As in plain SQL, repeated rows count each time, except
-where a join would multiply the copies of one side by those of the other.
+session and the folder of a Parquet export.
+
+A row that was sent twice is listed and counted twice, as in plain SQL. But it never adds to a sum
+of money twice, and no join multiplies the copies of one side by those of the other.
 """
 
 from __future__ import annotations
@@ -37,10 +39,10 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pageview of a known session, with the device on which it was seen."""
+    """Every pageview row of a known session, resent ones too, with the session's device."""
     shop = Shop.from_export(spark, data_dir)
     devices = unique_sessions(shop.sessions, "device_type")
-    return lookup(shop.pageviews.distinct(), devices, [SESSION], spread_by="website_pageview_id")
+    return lookup(shop.pageviews, devices, [SESSION], spread_by="website_pageview_id")
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +69,14 @@ def join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored session with its number of pageviews. Both lie by session, so no row moves."""
+    """Each stored session with its pageview rows. Both lie by session; only hot buckets move."""
+
+    def count_views(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+        views = pageviews.groupBy(SESSION).agg(F.count("*").alias("pageviews"))
+        return join_aligned(unique_sessions(sessions, "device_type"), views, SESSION)
+
     shop = scratch.loaded(spark, data_dir, SESSIONS, PAGEVIEWS).shop
-    views = shop.pageviews.groupBy(SESSION).agg(F.count("*").alias("pageviews"))
-    return join_aligned(unique_sessions(shop.sessions, "device_type"), views, SESSION)
+    return shop.per_key(count_views, SESSIONS, PAGEVIEWS)
 
 
 def join_redistributed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +132,11 @@ def agg_multi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_sum_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product id's exact revenue and cost; null where no item states one."""
+    """Each product id's exact revenue and cost, each item once; null where no item states one."""
     return (
         read_export(spark, data_dir, ITEMS)
+        .select("order_item_id", "product_id", "price_usd", "cogs_usd")
+        .distinct()
         .groupBy("product_id")
         .agg(F.sum("price_usd").alias("revenue"), F.sum("cogs_usd").alias("cogs"))
     )
@@ -180,8 +188,9 @@ def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was paid back on each order, with 0 rather than null where nothing was."""
+    """What was paid back on each order, each refund once; 0 rather than null where nothing was."""
     shop = Shop.from_export(spark, data_dir)
-    paid_back = shop.refunds.groupBy("order_id").agg(F.sum("refund_amount_usd").alias("refunds"))
+    refunds = shop.refunds.select("order_item_refund_id", "order_id", "refund_amount_usd").distinct()
+    paid_back = refunds.groupBy("order_id").agg(F.sum("refund_amount_usd").alias("refunds"))
     orders = shop.orders.select("order_id").distinct().join(paid_back, "order_id", "left")
     return orders.withColumn("refunds", total_or_zero("refunds"))

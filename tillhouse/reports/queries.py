@@ -47,9 +47,9 @@ def pageviews_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored wide row per session, built from the three tables that share the session key."""
     warehouse = scratch.loaded(spark, data_dir, SESSIONS, PAGEVIEWS, ORDERS)
-    shop = warehouse.shop
-    facts = navigation.session_facts(shop.sessions, shop.pageviews, shop.orders)
-    return warehouse.replace("session_facts", facts, warehouse.layout_by("website_session_id"))
+    facts = warehouse.shop.per_key(navigation.session_facts, SESSIONS, PAGEVIEWS, ORDERS)
+    layout = warehouse.layout_by("website_session_id")
+    return warehouse.replace_in_place("session_facts", facts, layout)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 SELECT product_id, sum(price_usd)::DECIMAL(20, 2) AS revenue, sum(cogs_usd)::DECIMAL(20, 2) AS cogs
-FROM order_items GROUP BY ALL
+FROM (SELECT DISTINCT * FROM order_items) GROUP BY ALL

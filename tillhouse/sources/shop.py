@@ -46,6 +46,13 @@ class Shop:
     def __getitem__(self, table: TableSpec) -> DataFrame:
         return self._read(table)
 
+    def per_key(self, step: Callable[..., DataFrame], *tables: TableSpec) -> DataFrame:
+        """Apply a step to tables that share a layout key. It must treat each key on its own.
+
+        A warehouse uses that to join its ordinary buckets in place and its hot ones apart.
+        """
+        return step(*[self[table] for table in tables])
+
     @property
     def products(self) -> DataFrame:
         return self[PRODUCTS]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from itertools import accumulate
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _BYTES_PER_BUCKET = 256 * 2**20
 _MOST_BUCKETS = 65_536
 _FEWEST_ROWS_PER_WRITER = 10_000
 _MOST_ROWS_PER_WRITER = 20_000_000
+_HOT_BUCKET_FACTOR = 2
+_FEWEST_HOT_ROWS = 1_000
 
 
 class Policy(StrEnum):
@@ -92,16 +95,23 @@ class Layout:
         """The bucket to which a hash layout sends a row."""
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
-    def arrange(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    def rows_per_bucket(self, rows: DataFrame) -> list[int]:
+        """How many of the rows a hash layout sends to each bucket."""
+        counts = dict(rows.groupBy(self.bucket_of_key()).count().collect())
+        return [counts.get(bucket, 0) for bucket in range(self.buckets)]
+
+    def arrange(self, rows: DataFrame, bucket_rows: Sequence[int] = ()) -> DataFrame:
         """Move rows to the tasks that write them: one for an ordinary bucket, more for a hot one.
 
         Spark tells a hot bucket by its compressed size, and so misses one that is full of copies.
-        Given `sized_by`, a table that is cheap to scan and has the same keys, rows are counted.
+        Given `bucket_rows`, which may be rough, writers are allotted by rows instead.
         """
         if self.policy == Policy.HASH:
-            writers = [] if sized_by is None else self._writers_per_bucket(sized_by)
+            tasks = max(self.buckets, rows.sparkSession.sparkContext.defaultParallelism)
+            share = min(max(sum(bucket_rows) / tasks, _FEWEST_ROWS_PER_WRITER), _MOST_ROWS_PER_WRITER)
+            writers = [max(round(count / share), 1) for count in bucket_rows]
             if sum(writers) > self.buckets:
-                return self._dealt_out(rows, writers)
+                return self.dealt_out(rows, writers)
             return rows.hint("rebalance", self.buckets, F.col(self.key))
         if self.policy == Policy.RANDOM:
             return rows.repartition(self.buckets)
@@ -123,13 +133,8 @@ class Layout:
             return F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("int")
         return F.lit(0)
 
-    def _writers_per_bucket(self, rows: DataFrame) -> list[int]:
-        sizes = Counter(dict(rows.groupBy(self.bucket_of_key()).count().collect()))
-        tasks = max(self.buckets, rows.sparkSession.sparkContext.defaultParallelism)
-        share = min(max(sizes.total() / tasks, _FEWEST_ROWS_PER_WRITER), _MOST_ROWS_PER_WRITER)
-        return [max(round(sizes[bucket] / share), 1) for bucket in range(self.buckets)]
-
-    def _dealt_out(self, rows: DataFrame, writers: list[int]) -> DataFrame:
+    def dealt_out(self, rows: DataFrame, writers: Sequence[int]) -> DataFrame:
+        """Share the rows of each bucket among its number of writers."""
         places = zip(range(self.buckets), accumulate(writers, initial=0), writers)
         per_bucket = small_table(rows.sparkSession, places, "_bucket int, _first int, _ways int")
         # The partition number parts equal rows, and is the same again when a task is repeated.
@@ -142,6 +147,12 @@ class Layout:
         )
 
 
+def hot_buckets(bucket_rows: Sequence[int]) -> set[int]:
+    """The buckets that have far more rows than a typical one, and so too many for a single task."""
+    limit = max(_HOT_BUCKET_FACTOR * median_low(bucket_rows or [0]), _FEWEST_HOT_ROWS)
+    return {bucket for bucket, count in enumerate(bucket_rows) if count > limit}
+
+
 def bucket_count_for(*tables: DataFrame) -> int:
     """A power of two that keeps all cores busy and the largest table's buckets near 256 MiB."""
     by_size = math.ceil(max(map(estimated_bytes, tables)) / _BYTES_PER_BUCKET)

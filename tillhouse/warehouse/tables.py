@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -17,15 +17,16 @@ from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.functions.text import sql_name, sql_string
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schema import TableSpec
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, settings
 from tillhouse.sources.shop import Shop
-from tillhouse.warehouse.layout import Layout, Policy
+from tillhouse.warehouse.layout import Layout, Policy, hot_buckets
 
 log = logging.getLogger(__name__)
 
 _SUCCESSOR = "__next"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_HOT_BUCKET_FACTOR = 2
+_BUCKET_ROWS_PROPERTY = "tillhouse.bucketRows"
+_ONE_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 
 class Warehouse:
@@ -75,7 +76,7 @@ class Warehouse:
 
     @property
     def shop(self) -> Shop:
-        return Shop(lambda table: self.table(table.name))
+        return _StoredShop(self)
 
     def has(self, name: str) -> bool:
         """Whether the table exists. This finishes a replacement that stopped before its rename."""
@@ -90,8 +91,7 @@ class Warehouse:
         """What the catalog records about the table."""
         if not self.has(name):
             raise LookupError(f"no table {name} in {self.database}")
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
-        return json.loads(described.collect()[0][0])
+        return self._described(self.qualified(name))
 
     def layout(self, name: str) -> Layout:
         return Layout.from_catalog(self.describe(name))
@@ -100,16 +100,44 @@ class Warehouse:
         """The table's rows, read in the way that suits its layout.
 
         A bucketed read gives each bucket to a single task. That saves the shuffle before a join,
-        but not if one bucket dwarfs the rest; such a table is read as plain files.
+        but not if one bucket dwarfs the rest; such a table is read as plain files. To keep its
+        other buckets in place during a join, use `per_key`.
         """
         description = self.describe(name)
         layout = Layout.from_catalog(description)
         rows = self.spark.table(self.qualified(name))
         if layout.policy == Policy.REPLICATED and fits_broadcast(rows):
             return F.broadcast(rows)
-        if layout.key and not layout.partition_by and _has_hot_bucket(rows, layout):
-            return self.spark.read.schema(rows.schema).parquet(description["location"])
-        return rows
+        return _in_splits(rows, description) if hot_buckets(_bucket_rows(description)) else rows
+
+    def per_key(self, step: Callable[..., DataFrame], key: str, *names: str) -> DataFrame:
+        """Apply a step that treats each value of `key` on its own to these tables.
+
+        If they all lie by that key, ordinary buckets are joined where they are. Buckets that are hot
+        in any of them are read in splits and take the step separately, so only their rows move.
+        """
+        described = [self.describe(name) for name in names]
+        layout, *others = {Layout.from_catalog(description) for description in described}
+        hot = set().union(*[hot_buckets(_bucket_rows(description)) for description in described])
+        bucketed = [self.spark.table(self.qualified(name)) for name in names]
+        if not hot:
+            return step(*bucketed)
+        if others or layout.key != key:
+            return step(*map(self.table, names))
+        is_hot = layout.stored_bucket().isin(hot)
+        in_place = step(*[rows.where(~is_hot) for rows in bucketed])
+        apart = step(*[rows.where(is_hot) for rows in map(_in_splits, bucketed, described)])
+        return in_place.unionByName(apart)
+
+    def bucket_rows(self, name: str) -> list[int]:
+        """The rows in each bucket, as recorded by the writes to a hash layout without partitions."""
+        return _bucket_rows(self.describe(name))
+
+    def files(self, name: str) -> DataFrame:
+        """The `bucket`, `bytes` and `rows` of each data file that holds rows."""
+        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")
+        by_file = self.table_with_buckets(name).groupBy(path, "bucket", size)
+        return by_file.agg(F.count("*").alias("rows"))
 
     def table_with_buckets(self, name: str) -> DataFrame:
         """The table's rows, each with the `bucket` of the file in which it really lies."""
@@ -139,20 +167,16 @@ class Warehouse:
     ) -> DataFrame:
         """Make `rows` the whole table and return it as stored. They may read the table itself.
 
-        If a key can be hot, pass `sized_by` as described in `Layout.arrange`.
+        If a key can be hot, pass as `sized_by` a table that is cheap to scan and has the same keys:
+        the rows themselves, or their source. Its counts decide how many tasks write each bucket.
         """
-        is_taken = self.has(name)
-        earlier_folders = list(self._written[name])
-        folder = self._new_folder(name)
-        target = name + _SUCCESSOR if is_taken else name
-        self._write(target, layout.arrange(rows, sized_by), layout, folder)
-        if is_taken:
-            self._unregister(name)
-            self._promote_successor(name)
-        self._written[name] = [folder]
-        self._superseded[name] += earlier_folders
-        log.info("wrote %s.%s to %s", self.database, name, folder.path)
-        return self.table(name)
+        counts = _counted(layout, sized_by)
+        exact_counts = counts if sized_by is rows else ()
+        return self._swap_in(name, layout.arrange(rows, counts), layout, exact_counts)
+
+    def replace_in_place(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Like `replace`, but without a shuffle, for rows that already lie by the layout's key."""
+        return self._swap_in(name, rows, layout)
 
     def store(self, shop: Shop, tables: Iterable[TableSpec], distinct: bool = False) -> None:
         """Replace shop tables by those of another source, each under its declared layout key.
@@ -171,7 +195,10 @@ class Warehouse:
         layout = self.layout(name)
         schema = self.spark.table(self.qualified(name)).schema
         typed = rows.toDF(*schema.names).to(schema)
-        layout.arrange(typed, sized_by=typed).write.insertInto(self.qualified(name))
+        added = _counted(layout, typed)
+        stored = self.bucket_rows(name) or _counted(layout, self.table(name))
+        layout.arrange(typed, added).write.insertInto(self.qualified(name))
+        self._record_bucket_rows(name, layout, [*map(sum, zip(stored, added))])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, sized_by: DataFrame | None = None
@@ -185,7 +212,7 @@ class Warehouse:
             raise ValueError(f"{name} has no partitions")
         folder = self._new_folder(name)
         incoming = f"{name}__incoming"
-        self._write(incoming, layout.arrange(rows, sized_by), layout, folder)
+        self._write(incoming, layout.arrange(rows, _counted(layout, sized_by)), layout, folder)
 
         stored = set(self.partitions(name))
         alter = f"ALTER TABLE {self.qualified(name)}"
@@ -200,6 +227,45 @@ class Warehouse:
             self.spark.sql(f"{alter} ADD {' '.join(added)}")
         self._unregister(incoming)
 
+    def merge_partitions(self, name: str, merged: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of the `merged` partitions, in one step. Others keep their files."""
+        layout = self.layout(name)
+        kept = {
+            clause: self._described(f"{self.qualified(name)} {clause}")["location"]
+            for clause in map(_partition_clause, set(self.partitions(name)) - set(merged))
+        }
+        folder, incoming = self._new_folder(name), f"{name}__incoming"
+        self._write(incoming, layout.arrange(rows, _counted(layout, rows)), layout, folder)
+        alter = f"ALTER TABLE {self.qualified(incoming)}"
+        for clause, location in kept.items():
+            self.spark.sql(f"{alter} ADD {clause} LOCATION {sql_string(location)}")
+        self._unregister(name + _SUCCESSOR)
+        self.spark.sql(f"{alter} RENAME TO {self.qualified(name + _SUCCESSOR)}")
+        self._unregister(name)
+        self._promote_successor(name)
+        self._supersede_all_but(name, [folder.path, *kept.values()])
+
+    def compact(self, name: str, target_bytes: int = 128 * 2**20) -> None:
+        """Merge the files of each bucket of a hash layout into one. No row changes its bucket.
+
+        Each ordinary bucket is rewritten by the task that reads it. Only a hot one is shuffled, into
+        files of about `target_bytes`, but never into more than it had.
+        """
+        description = self.describe(name)
+        layout, hot = Layout.from_catalog(description), hot_buckets(_bucket_rows(description))
+        if not layout.key or layout.partition_by:
+            raise ValueError(f"{name} does not have a hash layout without partitions")
+        rows = self.spark.table(self.qualified(name))
+        if hot:
+            wanted = F.least(F.count("*"), 1 + F.floor(F.sum("bytes") / target_bytes))
+            files = dict(self.files(name).groupBy("bucket").agg(wanted).collect())
+            writers = [files.get(b, 1) if b in hot else 0 for b in range(layout.buckets)]
+            is_hot = layout.stored_bucket().isin(hot)
+            spread = layout.dealt_out(_in_splits(rows, description).where(is_hot), writers)
+            rows = rows.where(~is_hot).unionByName(spread)
+        with settings(self.spark, _ONE_TASK_PER_BUCKET):
+            self.replace_in_place(name, rows, layout)
+
     def change_layout(self, name: str, layout: Layout) -> None:
         """Rewrite the table under another layout, keeping its name and rows."""
         if self.layout(name) != layout:
@@ -227,6 +293,36 @@ class Warehouse:
         for folder in self._superseded.pop(name, []):
             folder.remove()
 
+    def _described(self, target: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").collect()[0][0])
+
+    def _swap_in(
+        self, name: str, arranged: DataFrame, layout: Layout, bucket_rows: Sequence[int] = ()
+    ) -> DataFrame:
+        is_taken = self.has(name)
+        folder = self._new_folder(name)
+        target = name + _SUCCESSOR if is_taken else name
+        self._write(target, arranged, layout, folder)
+        written = self.spark.table(self.qualified(target))
+        self._record_bucket_rows(target, layout, bucket_rows or _counted(layout, written))
+        if is_taken:
+            self._unregister(name)
+            self._promote_successor(name)
+        self._supersede_all_but(name, [folder.path])
+        log.info("wrote %s.%s to %s", self.database, name, folder.path)
+        return self.table(name)
+
+    def _record_bucket_rows(self, name: str, layout: Layout, counts: Sequence[int]) -> None:
+        if layout.key and not layout.partition_by:
+            entry = f"'{_BUCKET_ROWS_PROPERTY}' = '{json.dumps(counts)}'"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({entry})")
+
+    def _supersede_all_but(self, name: str, locations: Sequence[str]) -> None:
+        in_use = {part for location in locations for part in location.split("/")}
+        for folder in self._written.pop(name, []):
+            is_used = folder.path.rpartition("/")[2] in in_use
+            (self._written if is_used else self._superseded)[name].append(folder)
+
     def _new_folder(self, name: str) -> NewFolder:
         folder = NewFolder(self.spark, "version", f"{self.root}/{name}")
         self._written[name].append(folder)
@@ -262,6 +358,15 @@ class Warehouse:
                 raise
 
 
+class _StoredShop(Shop):
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(lambda table: warehouse.table(table.name))
+        self._warehouse = warehouse
+
+    def per_key(self, step: Callable[..., DataFrame], *tables: TableSpec) -> DataFrame:
+        return self._warehouse.per_key(step, tables[0].layout_key, *[t.name for t in tables])
+
+
 def _using(layout: Layout, folder: NewFolder) -> str:
     return f"USING parquet {layout.clauses()} LOCATION {sql_string(folder.path)}"
 
@@ -272,9 +377,14 @@ def _partition_clause(partition: str) -> str:
     return f"PARTITION ({sql_name(column)} = {literal})"
 
 
-def _has_hot_bucket(rows: DataFrame, layout: Layout) -> bool:
-    """Whether one bucket has far more files than the others do. Files are of similar size."""
-    files = Counter(path.rpartition("_")[2].partition(".")[0] for path in rows.inputFiles())
-    largest = max(files.values(), default=0)
-    others = (files.total() - largest) / max(layout.buckets - 1, 1)
-    return largest > _HOT_BUCKET_FACTOR * max(others, 1)
+def _counted(layout: Layout, rows: DataFrame | None) -> list[int]:
+    return layout.rows_per_bucket(rows) if layout.key and rows is not None else []
+
+
+def _bucket_rows(description: dict) -> list[int]:
+    return json.loads(description.get("table_properties", {}).get(_BUCKET_ROWS_PROPERTY, "[]"))
+
+
+def _in_splits(rows: DataFrame, description: dict) -> DataFrame:
+    """The same table as plain files, which any number of tasks can share."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(description["location"])
