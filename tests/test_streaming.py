@@ -12,19 +12,21 @@ from tests.awkward_shop import awkward_shop
 from tests.support import (
     assert_same_rows,
     bag,
+    executed_plan,
     run_definition,
     selected_cases,
+    shuffled,
     side_by_side,
     write_parquet,
 )
 from tillhouse.folders import unique_name
-from tillhouse.operators.frames import small_table
+from tillhouse.operators.frames import small_table, within_range
 from tillhouse.schema import CSV_RECORDS, PAGEVIEWS
 from tillhouse.sources.shop import Shop, stream_export
 from tillhouse.streaming import loads, matches, summaries
 from tillhouse.streaming.batches import StreamJob
-from tillhouse.streaming.tables import KeyedTable
-from tillhouse.warehouse import Warehouse
+from tillhouse.streaming.tables import BatchTable, KeyedTable
+from tillhouse.warehouse import Layout, Warehouse
 
 # Each job, from the shop as streams, the shop as fixed tables, and the warehouse.
 JOBS = {
@@ -135,3 +137,41 @@ def test_keyed_table_keeps_few_batches_and_survives_replays_around_compaction(sp
     assert bag(warehouse.table("t")) == bag([(0, None, 4), *[(n, "own", 1) for n in range(4)]])
     assert len(warehouse.partitions("t_batches")) == 2
     assert len(list(Path(warehouse.root.removeprefix("file:"), "t_batches").iterdir())) <= 4
+
+
+def test_small_batch_with_one_old_key_moves_none_of_the_other_history(spark, warehouse, monkeypatch):
+    columns = "id bigint, n bigint"
+    table = KeyedTable(warehouse, "t", columns, key=["id"])
+
+    def total(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table.merge(0, spark.range(100_000).withColumn("n", F.lit(1)), total)
+    batch = small_table(spark, [(3, 1), *[(key, 1) for key in range(99_995, 100_005)]], columns)
+    assert within_range(warehouse.table("t"), batch, "id").count() == 6
+    assert "PushedFilters: [Or(" in executed_plan(within_range(warehouse.table("t_batches"), batch, "id"))
+
+    moved = []
+    monkeypatch.setattr(table, "write", lambda _, rows, sized_by: moved.append(shuffled(rows)))
+    table.merge(1, batch, total)
+    assert 0 < moved[0] <= 4 * batch.count()
+
+
+def test_compaction_rewrites_new_batches_and_leaves_older_history_alone(spark, warehouse):
+    table = BatchTable(warehouse, "t", "id bigint", Layout.hashed("id", 2), compact_after=3)
+    for batch_id in range(4):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1))
+    history = {file for file in warehouse.table("t").inputFiles() if "batch_id=2" in file}
+    for batch_id in (4, 5, 5):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1))
+
+    assert warehouse.partitions("t_batches") == [f"batch_id={last}" for last in (2, 4, 5)]
+    in_use = warehouse.table("t_batches").select("_metadata.file_name").distinct()
+    assert history and {Path(file).name for file in history} < {name for (name,) in bag(in_use)}
+    assert bag(warehouse.table("t")) == bag(spark.range(6))
+
+
+def test_load_remembers_nothing_but_ids(spark, awkward_dir, warehouse):
+    loads.load_once(stream_export(spark, awkward_dir, PAGEVIEWS), PAGEVIEWS, warehouse).drain()
+    state = spark.read.format("statestore").load(warehouse.checkpoint_folder(PAGEVIEWS.name))
+    assert [kind for _, kind in state.select("key.*", "value.*").dtypes if kind != "void"] == ["bigint"]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
+
+_KEY_BLOCKS = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,13 +39,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose column lies between a batch's least and greatest value of it.
+    """The stored rows whose column lies in one of a few ranges that cover a batch's values.
 
-    Ids and times mostly follow arrival, so this lets a scan skip nearly all of the history.
+    Ids and times mostly follow arrival, so this lets a scan skip nearly all of the history. Their
+    span is cut into blocks and only the occupied ones are read, so a stray old value costs little.
     """
-    extremes = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(text).cast(batch.schema[column].dataType) for text in extremes)
-    return stored.where(F.col(column).between(low, high))
+    kind = batch.schema[column].dataType
+    ends = F.min(column).cast("string"), F.max(column).cast("string")
+    number = F.col(column) if isinstance(kind, NumericType) else F.col(column).try_cast("timestamp")
+    number = number.cast("double")
+    low, high = batch.agg(F.min(number), F.max(number)).first()
+    block = F.floor((number - low) / (high - low) * _KEY_BLOCKS) if low != high else F.lit(0)
+    ranges = batch.groupBy(block.alias("block")).agg(*ends).collect()
+    tests = [F.col(column).between(F.lit(a).cast(kind), F.lit(b).cast(kind)) for _, a, b in ranges]
+    return stored.where(reduce(or_, tests, F.lit(False)))
 
 
 def top_per_group(rows: DataFrame, by: str, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import estimated_bytes
+from tillhouse.operators.frames import estimated_bytes, within_range
 
 _PROBES_PER_TASK = 8
 _FEWEST_PROBES = 127
@@ -60,6 +60,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def reached_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of a batch's keys, whose first column is never null.
+
+    The scan skips what lies outside the batch's key ranges. If the batch is small enough its keys
+    are broadcast, so that the other rows are dropped before any shuffle.
+    """
+    keys = batch.select(*on)
+    touched = F.broadcast(keys.distinct()) if fits_broadcast(keys) else keys.distinct()
+    return join_null_safe(within_range(stored, batch, on[0]), touched, on, "left_semi")
+
+
 def join_aligned(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,17 +1,19 @@
 """Running a stream as a series of ordinary batch jobs, each seeing only rows that are new.
 
 The shop's feeds repeat rows and deliver them weeks late, and every one has to count. So there is no
-watermark, which would drop them. What has been seen is kept in RocksDB, on disk rather than on the
-heap, and everything else in warehouse tables.
+watermark, which would drop them. The ids seen are kept in RocksDB, on disk rather than on the heap,
+and everything else in warehouse tables.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,19 +32,22 @@ _STATE_ON_DISK = {
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
+def first_arrivals(stream: DataFrame, *identity: Column | str) -> DataFrame:
+    """Each row of a stream once, in the micro-batch in which its `identity` first arrives.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation combines them
-    before the shuffle, and a row is new exactly when its first and its latest batch are the same.
+    Only identities are remembered. Copies that arrive together are thinned out where they are read,
+    so a row that is sent over and over does not flood the task that remembers it.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    marked = stream.select("*", *[F.coalesce(c).alias(f"_id_{n}") for n, c in enumerate(identity)])
+    ids = marked.columns[len(stream.columns) :]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(ids)).append_column("place", [np.arange(len(batch))])
+            firsts = placed.group_by(ids, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(ids).drop(*ids)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def load_once(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> Stream
     return StreamJob(
         table.name,
         warehouse,
-        first_arrivals(rows),
+        first_arrivals(rows, table.primary_key),
         lambda batch, batch_id: target.write(batch_id, batch, sized_by=batch),
     )
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import materialized
 from tillhouse.functions.times import days
-from tillhouse.operators.frames import within_range
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, reached_by
 from tillhouse.reports.conversion import conversion_rate
 from tillhouse.reports.facts import ITEM_KEY, SESSION, not_null
 from tillhouse.session import in_parallel
@@ -30,7 +30,8 @@ class IncrementalJoin:
 
     With no bound on lateness, Spark's stream-stream join would hold both feeds in its state for
     good, with all children of a hot parent in one partition. Here they are kept in tables, and
-    each batch makes a salted join with the part of them that its keys can reach.
+    each batch makes a salted join with the part of them that its keys can reach. The last column of
+    `on` is the parent's id.
     """
 
     def __init__(
@@ -52,7 +53,8 @@ class IncrementalJoin:
             for side, feed in feeds.items()
         }
         first, second = (feed.withColumn("_side", F.lit(side)) for side, feed in feeds.items())
-        self.arrivals = first_arrivals(first.unionByName(second, allowMissingColumns=True))
+        both = first.unionByName(second, allowMissingColumns=True)
+        self.arrivals = first_arrivals(both, "_side", F.coalesce(child_id, self._on[-1]))
 
     def new_parents(self, batch: DataFrame) -> DataFrame:
         return self._side(batch, "parents")
@@ -63,7 +65,7 @@ class IncrementalJoin:
         in_parallel(self._spark, lambda side: self._seen[side].write(batch_id, new[side]), new)
 
         def earlier(side: str, reached_from: str) -> DataFrame:
-            return within_range(self._seen[side].before(batch_id), new[reached_from], self._on[0])
+            return reached_by(self._seen[side].before(batch_id), new[reached_from], self._on)
 
         parents = earlier("parents", reached_from="children").unionByName(new["parents"])
         waiting = earlier("children", reached_from="parents")
@@ -122,6 +124,7 @@ def refund_matches(
     in_time = F.col("refunded_at").between(F.col("sold_at"), F.col("sold_at") + days(return_days))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        matches.write(batch_id, join.new_pairs(batch, batch_id).where(in_time))
+        with materialized(warehouse.spark, join.new_pairs(batch, batch_id).where(in_time)) as pairs:
+            matches.write(batch_id, pairs, sized_by=pairs)
 
     return StreamJob(name, warehouse, join.arrivals, append)

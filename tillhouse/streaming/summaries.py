@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.functions.times import date_of, epoch_seconds, hour_of, seconds_between
-from tillhouse.operators.frames import within_range
+from tillhouse.operators.skew import reached_by
 from tillhouse.reports.facts import SESSION, not_null, unique_sessions
 from tillhouse.streaming.batches import StreamJob, first_arrivals
 from tillhouse.streaming.tables import KeyedTable
@@ -57,14 +57,15 @@ def hourly_device_traffic(
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        devices = unique_sessions(within_range(sessions, batch, SESSION), "device_type")
+        devices = unique_sessions(reached_by(sessions, batch, [SESSION]), "device_type")
         counts = batch.groupBy("hour_start", SESSION).agg(
             F.count("view_id").alias("total_pageviews"),
             F.count_if(F.isnull("view_id")).alias("total_sessions"),
         )
         traffic.merge(batch_id, total(counts.join(devices, SESSION)), total)
 
-    return StreamJob(name, warehouse, first_arrivals(sightings), update)
+    identity = F.coalesce("view_id", SESSION), F.when(F.isnull("view_id"), F.col("hour_start"))
+    return StreamJob(name, warehouse, first_arrivals(sightings, *identity), update)
 
 
 def product_sales(
@@ -86,7 +87,7 @@ def product_sales(
         )
         sales.merge(batch_id, per_product.join(products, "product_id"), total)
 
-    return StreamJob(name, warehouse, first_arrivals(sold), update)
+    return StreamJob(name, warehouse, first_arrivals(sold, "order_item_id"), update)
 
 
 def visit_windows(
@@ -96,7 +97,7 @@ def visit_windows(
 
     A late pageview may extend a visit or join two, so a session's visits are replaced together.
     """
-    views = not_null(pageviews, SESSION, "created_at")
+    views = not_null(pageviews, SESSION, "created_at").drop("pageview_url")
     visits = KeyedTable(warehouse, name, _VISITS_DDL, [SESSION], warehouse.layout_by(SESSION))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -105,8 +106,7 @@ def visit_windows(
         )
         visits.merge(batch_id, moments, lambda spans: join_visits(spans, idle_minutes * 60))
 
-    rows = first_arrivals(views.select("website_pageview_id", SESSION, "created_at"))
-    return StreamJob(name, warehouse, rows, update)
+    return StreamJob(name, warehouse, first_arrivals(views, "website_pageview_id"), update)
 
 
 def join_visits(spans: DataFrame, idle_seconds: int) -> DataFrame:
@@ -167,5 +167,5 @@ def user_profiles(
 
     known = not_null(sessions, "user_id", "created_at")
     columns = (SESSION, "user_id", "created_at", "utm_source", "device_type")
-    rows = first_arrivals(known.select(*columns))
+    rows = first_arrivals(known.select(*columns), SESSION)
     return StreamJob(name, warehouse, rows, upsert)

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import within_range
-from tillhouse.operators.skew import join_null_safe
+from tillhouse.folders import materialized
+from tillhouse.operators.skew import reached_by
 from tillhouse.warehouse import Layout, Warehouse
 
 
 class BatchTable:
     """A table to which every micro-batch adds rows.
 
-    Whenever `compact_after` batches have piled up, they are rewritten as one.
+    Whenever `compact_after` partitions have piled up, the newest are rewritten as one. An older one
+    joins in only if it holds no more batches than they do, so history is rewritten ever more rarely.
     """
 
     def __init__(
@@ -40,31 +41,46 @@ class BatchTable:
         self._batches = f"{name}_batches"
         self._layout = dataclasses.replace(layout, partition_by="batch_id")
         warehouse.create(self._batches, f"{columns}, batch_id bigint", self._layout)
-        view = f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS {self._query('true')}"
-        warehouse.spark.sql(view)
+        current = self._current(warehouse.qualified(self._batches))
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS {current}")
 
     def write(self, batch_id: int, rows: DataFrame, sized_by: DataFrame | None = None) -> None:
-        """Store a batch's rows. `sized_by` is as in `Layout.arrange`."""
-        if self._batch_count() >= self._compact_after:
+        """Store a batch's rows. `sized_by` is as in `Warehouse.replace`."""
+        if len(self._batch_ids()) >= self._compact_after:
             self._compact(batch_id)
         self.warehouse.replace_partitions(self._batches, self._stamped(rows, batch_id), sized_by)
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as earlier batches left it."""
-        return self.warehouse.spark.sql(self._query(f"batch_id < {batch_id}"))
+        return self._as_read(self._stored_before(batch_id))
 
-    def _query(self, batches: str) -> str:
-        columns, stored = ", ".join(self._columns.names), self.warehouse.qualified(self._batches)
-        return f"SELECT {columns} FROM {stored} WHERE {batches}"
+    def _stored_before(self, batch_id: int) -> DataFrame:
+        stored = self.warehouse.spark.table(self.warehouse.qualified(self._batches))
+        return stored.where(F.col("batch_id") < batch_id)
 
-    def _batch_count(self) -> int:
-        return len(self.warehouse.partitions(self._batches))
+    def _as_read(self, stored: DataFrame) -> DataFrame:
+        return self.warehouse.spark.sql(self._current("{stored}"), stored=stored)
+
+    def _current(self, stored: str) -> str:
+        """The query that gives readers their rows from the `stored` ones."""
+        return f"SELECT {', '.join(self._columns.names)} FROM {stored}"
+
+    def _batch_ids(self) -> list[int]:
+        """The last batch that each partition holds, in order."""
+        return sorted(int(p.partition("=")[2]) for p in self.warehouse.partitions(self._batches))
 
     def _compact(self, batch_id: int) -> None:
         # The files that the last compaction replaced have had time to lose their readers.
         self.warehouse.purge(self._batches)
-        current = self._stamped(self.before(batch_id), batch_id - 1)
-        self.warehouse.replace(self._batches, current, self._layout)
+        ends = [-1, *(end for end in self._batch_ids() if end < batch_id)]
+        if len(ends) <= max(self._compact_after, 2):
+            return  # A replayed batch counted its own partition.
+        first = len(ends) - 2
+        while first > 1 and ends[first - 1] - ends[first - 2] <= ends[-1] - ends[first - 1]:
+            first -= 1
+        newest = self._as_read(self._stored_before(batch_id).where(f"batch_id >= {ends[first]}"))
+        merged = [f"batch_id={end}" for end in ends[first:]]
+        self.warehouse.merge_partitions(self._batches, merged, self._stamped(newest, ends[-1]))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.to(self._columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -96,18 +112,17 @@ class KeyedTable(BatchTable):
 
         `combine` must give the same result in whatever groups and order rows reach it.
         """
-        changes = changes.to(self._columns)
-        if self._batch_count():
-            touched = changes.select(self._key).distinct()
-            stored = within_range(self.before(batch_id), touched, self._key[0])
-            changes = changes.unionByName(join_null_safe(stored, touched, self._key, "left_semi"))
-        self.write(batch_id, combine(changes))
-
-    def _query(self, batches: str) -> str:
+        with materialized(self.warehouse.spark, combine(changes.to(self._columns))) as news:
+            rows = news
+            if self._batch_ids():
+                touched = reached_by(self._stored_before(batch_id), news, self._key)
+                rows = combine(news.to(self._columns).unionByName(self._as_read(touched)))
+            self.write(batch_id, rows, sized_by=news)
+
+    def _current(self, stored: str) -> str:
         return f"""
             SELECT {", ".join(self._columns.names)}
             FROM (
                 SELECT *, max(batch_id) OVER (PARTITION BY {", ".join(self._key)}) AS latest_batch
-                FROM {self.warehouse.qualified(self._batches)}
-                WHERE {batches})
+                FROM {stored})
             WHERE batch_id = latest_batch"""
