@@ -120,6 +120,14 @@ def test_conversion_model_beats_group_rates_and_can_be_reloaded(shop, sample_dir
     assert bag(rescored["website_session_id", "probability"]) == bag(scores.drop("ordered"))
 
 
+def test_orders_of_scored_sessions_affect_no_probability(shop, warehouse):
+    scores = propensity.conversion_propensity(shop.sessions, shop.orders, warehouse)
+    earlier_orders = shop.orders.join(scores, "website_session_id", "left_anti")
+    blind = propensity.conversion_propensity(shop.sessions, earlier_orders, warehouse)
+    assert blind.where("ordered = 1").isEmpty()
+    assert dict(tuples(blind.drop("ordered"))) == pytest.approx(dict(tuples(scores.drop("ordered"))))
+
+
 def test_refund_model_matches_product_rates_without_held_out_refunds(shop, sample_dir, warehouse):
     labelled = """
         SELECT order_item_id AS id, i.created_at, (count(order_item_refund_id) > 0)::INT AS label,
@@ -206,6 +214,17 @@ def test_offers_are_taken_up_about_as_often_as_best_sellers(shop, sample_dir, wa
     assert quality(warehouse, recommendations.TABLE_NAME)["hits"] == hits
 
 
+def test_later_orders_affect_no_offer(spark, awkward_dir, warehouse):
+    shop = Shop.from_export(spark, awkward_dir)
+    early_orders = shop.orders.where(before(TRAINING_CUTOFF))
+    assert not shop.orders.where(~before(TRAINING_CUTOFF)).isEmpty()
+    offers, blind = (
+        bag(recommendations.product_recommendations(orders, shop.items, warehouse))
+        for orders in (shop.orders, early_orders)
+    )
+    assert offers == blind != []
+
+
 def test_forecast_beats_the_recent_mean_and_never_sees_the_test_period(shop, sample_dir, warehouse):
     query = """SELECT utm_source, created_at::DATE, count(DISTINCT website_session_id)
                FROM website_sessions WHERE utm_source IS NOT NULL AND created_at IS NOT NULL
