@@ -5,6 +5,8 @@ import pytest
 from tillhouse.catalogue import QUERIES
 from tillhouse.cli import main
 from tillhouse.folders import unique_name
+from tillhouse.session import settings
+from tillhouse.sources.connections import Connection
 
 FILES = {
     "products.csv": ["1,2024-01-01 00:00:00,Kite"],
@@ -39,10 +41,28 @@ def test_rebuild_from_files_then_rekey_and_query(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no table website_sessions"):
         main(["distribution", *stored])
 
-    main(["rebuild", "--csv", str(tmp_path), "--crlf", "--buckets", "2", *stored])
+    main(["rebuild", "--csv", str(tmp_path), "--buckets", "2", *stored])
     assert printed_rows(capsys) == [["ads", "2", "1", "50.00"]]
     main(["rekey", "shop_orders", "order_id", *stored])
     assert printed_rows(capsys) == [["shop_orders", "order_id", "2", "0.0", "100.0", "SKEW!"]]
     main(["sql", "SELECT reason, raw_text FROM quarantine", *stored])
     assert printed_rows(capsys) == [["duplicate_key", "2,,7,1,resent,,,mobile,"]]
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_direct_load_then_compact_and_query_staging_by_name(spark, tmp_path, capsys):
+    for number, (name, lines) in enumerate(FILES.items()):
+        (tmp_path / name).write_bytes(["\n", "\r\n"][number % 2].join(["header", *lines, ""]).encode())
+    stored = ["--warehouse", str(tmp_path / "warehouse"), "--database", unique_name("cli")]
+    main(["load", "--csv", str(tmp_path), "--buckets", "2", "--strict", *stored])
+    assert [row[2] for row in printed_rows(capsys)] == ["1", "3", "1", "1", "1", "0"]
+    main(["compact", *stored])
+    assert len(printed_rows(capsys)) == 10
+
+    with settings(spark, {"spark.tillhouse.connection.staging.url": Connection.embedded(spark).url}):
+        main(["rebuild", "--csv", str(tmp_path), "--buckets", "2", *stored])
+        main(["catch-up", *stored])
+        capsys.readouterr()
+        main(["sql", "SELECT count(*) FROM staged_website_sessions", *stored])
+    assert printed_rows(capsys) == [["2"]]
+    spark.catalog.setCurrentDatabase("default")

@@ -9,15 +9,18 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, csv_records, tuples
+from tests.support import bag, csv_records, shuffled, tuples, write_export
 from tillhouse.errors import DataError
 from tillhouse.functions.csv import BYTE_ORDER_MARK
+from tillhouse.plans import queries
+from tillhouse.plans.direct import load_files
 from tillhouse.plans.ingest import QUARANTINE, typed_rows
-from tillhouse.schema import ITEMS, PRODUCTS, REFUNDS, SESSIONS
+from tillhouse.schema import CSV_RECORDS, ITEMS, ORDERS, PRODUCTS, REFUNDS, SESSIONS
 from tillhouse.session import settings
 from tillhouse.sources.csv_files import (
     declare_clean_csv_table,
     declare_csv_table,
+    read_data_records,
     read_records,
     write_csv_files,
 )
@@ -135,7 +138,7 @@ def test_records_survive_splits_that_begin_inside_quotes(spark, tmp_path, line_e
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(line_end.join(second).encode()))
 
     with settings(spark, TINY_SPLITS):
-        records = read_records(spark, {PRODUCTS: str(tmp_path)}, line_end)
+        records = read_records(spark, {PRODUCTS: str(tmp_path)})
     landed = tuples(records.orderBy("record_id")["record_id", "record_no", "raw_text"])
     in_files = [line for file in (first, second, second) for line in enumerate(file, 1)]
     assert landed == [(record_id, *line) for record_id, line in enumerate(in_files, 1)]
@@ -187,3 +190,57 @@ def test_files_are_written_in_parts_that_read_like_the_records(spark, warehouse,
     table = declare_csv_table(spark, warehouse.qualified("parts"), PRODUCTS, str(folder))
     assert bag(table) == bag(parse(records, PRODUCTS).select(PRODUCTS.column_names))
     assert table.count() == 32
+
+
+def test_records_read_in_place_even_where_their_lines_look_like_records(spark, tmp_path):
+    rng, expected = random.Random(8), []
+    harmless = ["a", '""', "\n", "\r\n", "\n\n", "long " * 30]
+    for number in range(24):
+        pieces = harmless + ["\n7,,inside\n", ","] * (number % 3 == 0)
+        records = [
+            rng.choice([f'{n},,"{"".join(rng.choices(pieces, k=3))}"', f"{n},,plain", f'{n},,5" a', "x"])
+            for n in range(12)
+        ]
+        header = rng.choice(["id,time,name", "1,,like data", BYTE_ORDER_MARK + '"two\nlines",b,c'])
+        line_end = rng.choice(["\n", "\r\n"])
+        text = line_end.join([header, *records]) + rng.choice([line_end, ""])
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        expected += records
+
+    for options in ({}, TINY_SPLITS):
+        with settings(spark, options):
+            found = read_data_records(spark, PRODUCTS, str(tmp_path)).select("raw_text")
+            assert sorted(text for (text,) in tuples(found)) == sorted(expected)
+
+
+def test_external_table_shuffles_only_the_lines_that_are_not_whole_records(spark, warehouse, tmp_path):
+    lines = [f'{n},,"two\nlines"' if n % 1_000 == 0 else f'{n},,"a, b"' for n in range(20_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        table = declare_csv_table(spark, warehouse.qualified("t"), PRODUCTS, f"{tmp_path}/a.csv")
+        assert shuffled(table, "dataSize") < 20_000
+        assert table.count() == len(lines)
+
+
+def test_marked_header_with_an_open_quote_costs_no_row(spark, tmp_path):
+    texts = [BYTE_ORDER_MARK + '"open', *[f"{n},,,,,,,," for n in range(5)]]
+    files = [(t.name, f"{t.name}.csv", *line) for t in (ORDERS, SESSIONS) for line in enumerate(texts, 1)]
+    export = write_export(tmp_path, {CSV_RECORDS: [(n, *row) for n, row in enumerate(files)]})
+    assert queries.csv_external_table(spark, export).count() == 5
+    assert {row[1:] for row in tuples(queries.load_path_reconcile(spark, export))} == {(5, 0, 0)}
+
+
+def test_direct_load_takes_mixed_line_ends_and_a_strict_one_changes_nothing(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'h\r\n1,,kite\r\n2,,"two\r\nlines"\r\n\r\n')
+    (tmp_path / "b.csv").write_bytes(b"h\n1,,kite\n,,\nbroken\n")
+    paths = {PRODUCTS: f"{tmp_path}/*.csv"}
+    for _ in range(2):
+        assert tuples(load_files(warehouse, paths)) == [("products", None, 4, 1, 6, 18, None)]
+    assert tuples(warehouse.table(QUARANTINE)["reason", "raw_text"]) == [("short_record", "broken")]
+
+    (tmp_path / "a.csv").write_bytes(b"h\n")
+    with pytest.raises(DataError, match="b.csv"):
+        load_files(warehouse, paths, strict=True)
+    with pytest.raises(FileNotFoundError):
+        load_files(warehouse, paths | {ORDERS: f"{tmp_path}/none"})
+    assert warehouse.shop.products.count() == 4

@@ -6,14 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import NO_BROADCAST, bag, run_definition, run_sql, tuples
-from tillhouse.audits import advice, movement, storage
+from tests.support import bag, run_definition, run_sql, tuples
+from tillhouse.audits import advice, storage
 from tillhouse.audits import queries as audits
 from tillhouse.operators.frames import small_table
-from tillhouse.plans import layouts
 from tillhouse.plans import queries as plans
 from tillhouse.schema import PRODUCTS, TABLES, TEXT, TIME
-from tillhouse.session import settings
 from tillhouse.sources.shop import Shop
 
 DECLARED_KEYS = {table.name: table.layout_key for table in TABLES}
@@ -140,32 +138,6 @@ def test_sample_keeps_everything_under_the_chosen_sessions_and_is_repeatable(spa
     assert bag(plans.session_sample_extract(spark, sample_dir)) == sample
 
 
-def test_join_movement_follows_a_change_of_key(spark, awkward_dir, warehouse):
-    def movements() -> dict:
-        return {row[:2]: row[2:] for row in tuples(movement.join_movement(warehouse))}
-
-    shop = Shop.from_export(spark, awkward_dir)
-    warehouse.store(shop, TABLES)
-    away = shop.orders.where("pmod(hash(order_id), 4) <> pmod(hash(website_session_id), 4)").count()
-    local, orders_move = ("colocated", None, 0), ("redistribute", "shop_orders", away)
-    expected = {
-        ("website_sessions", "website_pageviews"): local,
-        ("website_sessions", "shop_orders"): local,
-        ("shop_orders", "order_items"): orders_move,
-        ("order_items", "order_item_refunds"): local,
-        ("products", "order_items"): ("broadcast", "products", 8 * 3),
-    }
-    assert movements() == expected
-
-    layouts.rekey(warehouse, "shop_orders", "order_id")
-    expected["website_sessions", "shop_orders"] = orders_move
-    expected["shop_orders", "order_items"] = local
-    assert movements() == expected
-    with settings(spark, NO_BROADCAST):
-        both_move = ("redistribute", "products,order_items")
-        assert movements()["products", "order_items"][:2] == both_move
-
-
 def test_advice_colocates_what_is_joined_and_replicates_the_products(spark, sample_dir):
     rows = audits.distribution_key_advice(spark, sample_dir).collect()
     advised = {row.table_name: row for row in rows}
@@ -175,8 +147,8 @@ def test_advice_colocates_what_is_joined_and_replicates_the_products(spark, samp
 
 
 def test_advice_gives_up_a_hot_key_on_a_large_cluster(spark, sample_dir):
-    with settings(spark, NO_BROADCAST):
-        rows = advice.layout_advice(Shop.from_export(spark, sample_dir), buckets=64).collect()
+    shop = Shop.from_export(spark, sample_dir)
+    rows = advice.layout_advice(shop, buckets=64, max_replicated_bytes=0).collect()
     advised = {row.table_name: row for row in rows}
     assert advised["website_pageviews"].layout == "random"
     assert advised["website_sessions"].layout_key == "website_session_id"

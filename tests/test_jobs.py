@@ -10,7 +10,7 @@ from tillhouse.operators.frames import small_table
 from tillhouse.plans import incremental, rebuild, refresh, reporting
 from tillhouse.schema import CSV_RECORDS, ORDERS, PRODUCTS, TABLES
 from tillhouse.sources.shop import Shop, read_export
-from tillhouse.warehouse import Layout
+from tillhouse.warehouse import Layout, Warehouse
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day, 23, 30) for day in (1, 2, 3))
 
@@ -60,6 +60,22 @@ def test_refresh_fails_if_the_copy_is_short(spark, staging, warehouse, monkeypat
         refresh.refresh_warehouse(staging, warehouse, [PRODUCTS])
 
 
+def test_later_session_catches_up_on_inserts_updates_and_deletes(spark, staging, warehouse):
+    staging.load(PRODUCTS, products(spark, (1, None, None), (2, None, ""), (3, None, "goes")))
+    refresh.refresh_warehouse(staging, warehouse, [PRODUCTS])
+    staging.upsert(PRODUCTS, products(spark, (1, None, None), (2, None, None), (-4, MONDAY, "new")))
+    with staging.connection.opened(spark) as connection:
+        connection.createStatement().executeUpdate('DELETE FROM products WHERE "product_id" = 3')
+
+    later = Warehouse(spark.newSession(), warehouse.database, warehouse.root, buckets=1)
+    assert staging.connection.url not in str(later.describe(refresh.external_name(PRODUCTS)))
+    staging.connection.attach(later.spark)
+    assert tuples(refresh.catch_up(later, [PRODUCTS])) == [("products", 3, 1, 1, 1, 3, 4)]
+    assert tuples(refresh.catch_up(later, [PRODUCTS])) == [("products", 3, 0, 0, 0, 3, 4)]
+    assert bag(later.shop.products) == bag(staging.read(PRODUCTS))
+    assert later.layout(PRODUCTS.name) == Layout.random(4)
+
+
 def test_reconciling_sees_a_changed_value_and_cleans_up(spark, staging, warehouse, tmp_path):
     file = tmp_path / "products.csv"
     staging.load(PRODUCTS, products(spark, (1, None, "kite"), (2, None, "drum")))
@@ -71,7 +87,7 @@ def test_reconciling_sees_a_changed_value_and_cleans_up(spark, staging, warehous
     result = refresh.reconcile_load_paths(PRODUCTS, str(file), staging, warehouse)
     assert bag(result) == [("direct", 2, 1, 1), ("original", 2, 0, 0), ("staged", 2, 0, 0)]
     kept = [t.name for t in spark.catalog.listTables(warehouse.database) if not t.isTemporary]
-    assert kept == [PRODUCTS.name]
+    assert kept == [PRODUCTS.name, refresh.external_name(PRODUCTS)]
     assert file.exists()
 
 

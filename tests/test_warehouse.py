@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan, tuples
 from tillhouse.operators.frames import compare_rows, small_table
-from tillhouse.plans import layouts
+from tillhouse.plans import layouts, queries
+from tillhouse.schema import FACT_TABLES
 from tillhouse.session import settings
+from tillhouse.sources.shop import read_export
 from tillhouse.warehouse import Layout, Policy, Warehouse, bucket_count_for
 
 
@@ -201,3 +203,44 @@ def test_hot_bucket_is_written_and_read_by_several_tasks(spark, warehouse):
         repeated_keys = stored.groupBy("key").count().where("count > 1")
         assert "Bucketed: true" not in executed_plan(repeated_keys)
     assert_keys_lie_in_their_buckets(warehouse, "t")
+
+
+def test_bucket_that_grows_hot_through_small_appends_is_split(spark, warehouse):
+    warehouse.create("t", "key bigint", Layout.hashed("key", 8))
+    for is_hot in (False, False, True):
+        warehouse.append("t", spark.range(800).selectExpr("IF(id % 2 = 0, 7, id)"))
+        plan = executed_plan(warehouse.table("t").groupBy("key").count())
+        assert ("Bucketed: true" not in plan) == is_hot
+    stored = warehouse.table_with_buckets("t").groupBy("bucket").count()
+    assert [*enumerate(warehouse.bucket_rows("t"))] == bag(stored)
+
+
+def test_compaction_leaves_one_file_per_bucket_but_several_for_a_hot_one(spark, warehouse, monkeypatch):
+    rows = spark.range(3_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS key")
+    layout = Layout.hashed("key", 4)
+    warehouse.create("t", "id bigint, key bigint", layout)
+    for _ in range(3):
+        warehouse.append("t", rows)
+    before = bag(warehouse.table_with_buckets("t"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Warehouse, "_record_bucket_rows", stop)
+        layouts.compact(warehouse, ["t"])
+    assert bag(warehouse.table_with_buckets("t")) == before
+
+    report = layouts.compact(warehouse, ["t"], target_bytes=1_000).orderBy("rows_after")
+    assert tuples(report["files_before", "files_after"]) == [(3, 1)] * 3 + [(3, 3)]
+    assert bag(warehouse.table_with_buckets("t")) == before
+    assert warehouse.layout("t") == layout
+    assert len(versions(warehouse, "t")) == 1
+
+
+@pytest.mark.parametrize("shop_dir", ["awkward_dir", "empty_dir"])
+def test_compacted_fact_tables_keep_every_row_in_its_bucket(spark, request, shop_dir):
+    data_dir = request.getfixturevalue(shop_dir)
+    report = queries.warehouse_compaction(spark, data_dir, loads=2).collect()
+    assert bag((r.table_name, r.bucket, r.layout_key, r.total_rows) for r in report) == bag(
+        (table.name, bucket, table.layout_key, read_export(spark, data_dir, table).count())
+        for table in FACT_TABLES
+        for bucket in range(2)
+    )
+    assert all(r.rows_after == r.rows_before and r.files_after == min(r.files_before, 1) for r in report)

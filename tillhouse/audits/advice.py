@@ -14,8 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tillhouse.audits.keys import key_candidates
-from tillhouse.operators.frames import small_table
-from tillhouse.operators.skew import fits_broadcast
+from tillhouse.operators.frames import estimated_bytes, small_table
 from tillhouse.schema import FACT_TABLES, JOINS, TABLES, Join, TableSpec
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse import Layout, Policy
@@ -37,7 +36,11 @@ _Choice = dict[TableSpec, _Option]
 
 
 def layout_advice(
-    shop: Shop, buckets: int, tables: Sequence[TableSpec] = TABLES, joins: Sequence[Join] = JOINS
+    shop: Shop,
+    buckets: int,
+    tables: Sequence[TableSpec] = TABLES,
+    joins: Sequence[Join] = JOINS,
+    max_replicated_bytes: int = 10 * 2**20,
 ) -> DataFrame:
     """One row per table: the recommended layout, what it achieves, and why."""
     measured = key_candidates(shop, buckets, tables, joins)
@@ -47,7 +50,7 @@ def layout_advice(
         keys = [key for key in candidates if key.table_name == table.name]
         rows = keys[0].total_rows
         # A fact table may be small today, but it grows with the traffic.
-        if table not in FACT_TABLES and fits_broadcast(shop[table]):
+        if table not in FACT_TABLES and estimated_bytes(shop[table]) <= max_replicated_bytes:
             return [_Option(Layout.replicated(), rows)]
         hashed = [
             _Option(

@@ -15,7 +15,6 @@ from tillhouse.audits import (
     deliveries,
     integrity,
     keys,
-    movement,
     storage,
 )
 from tillhouse.operators.frames import union_all
@@ -148,11 +147,6 @@ def distribution_report(spark: SparkSession, data_dir: str, buckets: int = 2) ->
     return storage.distribution_report(bucket_row_counts(spark, data_dir, buckets))
 
 
-def join_movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which frequent joins of the stored tables stay local, and how many rows the others move."""
-    return movement.join_movement(scratch.loaded(spark, data_dir, *TABLES))
-
-
 def table_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each table's key would spread its rows at several bucket counts."""
     return keys.table_skew(Shop.from_export(spark, data_dir))

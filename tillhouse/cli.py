@@ -6,14 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import advice, movement, storage
+from tillhouse.audits import advice, storage
 from tillhouse.catalogue import QUERIES
 from tillhouse.errors import DataError
-from tillhouse.plans import layouts, rebuild, refresh, reporting
-from tillhouse.schema import ORDERS, SESSIONS, TABLE_NAMES, TABLES, TableSpec
+from tillhouse.plans import direct, layouts, rebuild, refresh, reporting
+from tillhouse.schema import FACT_TABLES, ORDERS, SESSIONS, TABLE_NAMES, TABLES, TableSpec
 from tillhouse.session import session_builder
 from tillhouse.sources.connections import Connection
 from tillhouse.sources.csv_files import read_records
@@ -51,14 +52,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.query](spark, args.data)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV files straight into the warehouse, without a staging database."""
+    return direct.load_files(_to_fill(spark, args), _csv_paths(args.csv), args.strict)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV files through staging into the warehouse, and write the reports."""
-    paths = {table: _csv_pattern(args.csv, table) for table in TABLES}
-    records = read_records(spark, paths, args.line_end)
-    buckets = args.buckets or bucket_count_for(spark.read.text(list(paths.values())))
-    warehouse = Warehouse(spark, args.database, args.warehouse, buckets)
+    records = read_records(spark, _csv_paths(args.csv))
     staging = StagingDatabase.from_settings(spark)
-    return rebuild.rebuild(records, staging, warehouse, args.strict, args.start_at)
+    return rebuild.rebuild(records, staging, _to_fill(spark, args), args.strict, args.start_at)
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry what has changed in staging since the last rebuild into the warehouse."""
+    Connection.named(spark, "staging").attach(spark)
+    return refresh.catch_up(_loaded(spark, args))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files in each bucket of the fact tables."""
+    return layouts.compact(_loaded(spark, args), [table.name for table in FACT_TABLES])
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,7 +80,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = TABLES[TABLE_NAMES.index(args.table)]
     staging = StagingDatabase(spark, Connection.named(spark, "staging"))
     files = _csv_pattern(args.csv, table)
-    return refresh.reconcile_load_paths(table, files, staging, _loaded(spark, args), args.line_end)
+    return refresh.reconcile_load_paths(table, files, staging, _loaded(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,11 +94,6 @@ def _distribution(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.distribution_report(counts).orderBy("table_name", "bucket")
 
 
-def _joins(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show which frequent joins stay local, and how many rows the others move."""
-    return movement.join_movement(_loaded(spark, args))
-
-
 def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recommend a layout for each table."""
     warehouse = _loaded(spark, args)
@@ -99,19 +108,31 @@ def _rekey(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL, EXPLAIN included, on the warehouse. `orders` is short for `shop_orders`."""
+    """Run Spark SQL on the warehouse. `orders` is `shop_orders`; `staged_<table>` is live staging."""
+    with suppress(LookupError):
+        Connection.named(spark, "staging").attach(spark)
     spark.catalog.setCurrentDatabase(_loaded(spark, args).database)
     spark.table(ORDERS.name).createOrReplaceTempView("orders")
     return spark.sql(args.statement)
 
 
+def _to_fill(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse, with a bucket count that suits the size of the CSV files."""
+    buckets = args.buckets or bucket_count_for(spark.read.text(args.csv))
+    return Warehouse(spark, args.database, args.warehouse, buckets)
+
+
 def _loaded(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    """The warehouse that an earlier rebuild left, with the bucket count that it has."""
+    """The warehouse that an earlier load left, with the bucket count that it has."""
     warehouse = Warehouse(spark, args.database, args.warehouse, buckets=1)
     warehouse.buckets = warehouse.layout(SESSIONS.name).buckets
     return warehouse
 
 
+def _csv_paths(folder: str) -> dict[TableSpec, str]:
+    return {table: _csv_pattern(folder, table) for table in TABLES}
+
+
 def _csv_pattern(folder: str, table: TableSpec) -> str:
     """A table's files begin with its name; those of orders may leave out the `shop_`."""
     return f"{folder}/{'{shop_orders,orders}' if table == ORDERS else table.name}*.csv*"
@@ -131,19 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--database", default="shop", help="database in the metastore")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--csv", required=True, help="folder with files named <table>*.csv")
-    files.add_argument(
-        "--crlf",
-        dest="line_end",
-        action="store_const",
-        const="\r\n",
-        default="\n",
-        help="records end with a carriage return and a line feed",
-    )
     sized = argparse.ArgumentParser(add_help=False)
     sized.add_argument("--buckets", type=int, help="buckets per table (default: to suit the data)")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, text = command.__name__.lstrip("_"), command.__doc__
+        name, text = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, parents=[common, *parents], help=text, description=text)
         added.set_defaults(command=command)
         return added
@@ -151,13 +164,16 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("query", choices=sorted(QUERIES), metavar="QUERY")
     run.add_argument("--data", required=True, help="folder with a <table>.parquet for each table")
+    load = add(_load, stored, files, sized)
+    load.add_argument("--strict", action="store_true", help="fail if any record is unreadable")
     full = add(_rebuild, stored, files, sized)
     full.add_argument("--strict", action="store_true", help="fail if any record is refused")
     full.add_argument("--start-at", choices=rebuild.STAGES, default=rebuild.STAGES[0])
     add(_reconcile, stored, files).add_argument("table", choices=TABLE_NAMES)
+    add(_catch_up, stored)
+    add(_compact, stored)
     add(_report, stored)
     add(_distribution, stored)
-    add(_joins, stored)
     add(_advise, stored, sized)
     rekey = add(_rekey, stored)
     rekey.add_argument("table", choices=TABLE_NAMES)

@@ -1,7 +1,8 @@
 """The CSV dialect of shop deliveries, as Spark SQL expressions.
 
-Commas separate fields. A field enclosed in double quotes may hold commas and line breaks, and two
-quotes in it stand for one. Backslashes, and quotes inside an unquoted field, are ordinary text.
+Records end with LF or CRLF, and commas separate fields. A field enclosed in double quotes may hold
+commas and line breaks, and two quotes in it stand for one. Backslashes, and quotes inside an unquoted
+field, are ordinary text.
 
 Spark's own CSV reader cannot tell a missing field from an empty one or say which field failed, and
 its casts accept more than a load should. The functions take and return SQL text so that DataFrame
@@ -18,7 +19,11 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = f'({_OPEN_FIELD}"[^,]*+|[^,]*+),'
 _SEALED_FIELD = rf'(?:{_OPEN_FIELD}"[^,\n]*+|[^",\n][^,\n]*+|)'
-_UNQUOTED_TEXT = {"\n": r'[^"\n]++', "\r\n": r'[^"\r]++|\r(?!\n)'}
+_TIDY_FIELD = f'(?:{_OPEN_FIELD}"|[^",]*+)'
+
+# Successive matches give the records of a text that ends with a line feed. If the text ends inside a
+# quoted field, its last piece keeps that line feed. No other piece does.
+RECORD = rf'(?!\z)((?:[^"\n]++|(?<=\A|,|\n){_OPEN_FIELD}(?:"|\z)|")*+)(?:\n|\z)'
 
 # The only spellings that convert, by column type. The cast then checks range and calendar.
 _INTEGER = " *[+-]?[0-9]+ *"
@@ -30,15 +35,16 @@ _SPELLINGS = {
 }
 
 
-def record_pattern(line_end: str) -> str:
-    """A pattern whose successive matches give the records of a text that ends with a line end.
+def without_return(record: str) -> str:
+    """A record that was cut at a line feed, less the carriage return that CRLF files put before it."""
+    return rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
 
-    If the text ends inside a quoted field, its last piece keeps the line end. No other piece does.
-    """
-    if line_end not in _UNQUOTED_TEXT:
-        raise ValueError(f"records end with one of {list(_UNQUOTED_TEXT)}, not {line_end!r}")
-    quoted_field = rf'(?<=\A|,|{line_end}){_OPEN_FIELD}(?:"|\z)'
-    return rf'(?!\z)((?:{_UNQUOTED_TEXT[line_end]}|{quoted_field}|")*+)(?:{line_end}|\z)'
+
+def is_plain(line: str, fields: int) -> str:
+    """Whether a line starts with a number, has commas for all fields, and quotes only whole fields."""
+    return rf"""(({line} BETWEEN '0' AND ':' OR {line} BETWEEN '"0' AND '":')
+        AND substring_index({line}, ',', {fields - 1}) <> {line}
+        AND (NOT contains({line}, '"') OR {line} RLIKE r'\A(?:{_TIDY_FIELD},)*+{_TIDY_FIELD}\r?\z'))"""
 
 
 def split_fields(record: str) -> str:
@@ -87,4 +93,4 @@ def sealed(record: str) -> str:
     is_sealed = rf"{record} RLIKE r'\A(?:{_SEALED_FIELD},)*+{_SEALED_FIELD}\z'"
     quoted = f"""'"' || replace({unquoted("field")}, '"', '""') || '"' """
     requoted = f"array_join(transform({split_fields(record)}, field -> {quoted}), ',')"
-    return f"IF({is_sealed}, {record}, {requoted})"
+    return rf"IF({is_sealed} AND NOT endswith({record}, '\r'), {record}, {requoted})"

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from tillhouse.audits import storage
 from tillhouse.functions.numbers import sum_money
 from tillhouse.operators.frames import union_all
-from tillhouse.plans import extract, incremental, ingest, layouts, rebuild, refresh, reporting
+from tillhouse.plans import (
+    appends,
+    extract,
+    incremental,
+    ingest,
+    layouts,
+    rebuild,
+    refresh,
+    reporting,
+)
 from tillhouse.reports import sales
 from tillhouse.schema import (
     CSV_RECORDS,
@@ -69,6 +78,19 @@ def staging_load(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return ingest.load_staging(delivery, StagingDatabase.from_settings(spark), warehouse, strict)
 
 
+def staging_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the shop's history and then the delivery to new staging tables, and audit both loads."""
+    staging, warehouse = StagingDatabase.from_settings(spark), scratch.empty(spark, data_dir, *TABLES)
+    in_parallel(spark, staging.create, TABLES)
+    shop = Shop.from_export(spark, data_dir)
+    delivery = Delivery(shop[CSV_RECORDS])
+    loads = {
+        "history": {t: shop[t].distinct().withColumn("record_id", F.lit(0)) for t in TABLES},
+        "delivery": {table: delivery.readable(table) for table in TABLES},
+    }
+    return union_all([appends.append_load(*load, staging, warehouse) for load in loads.items()])
+
+
 def jdbc_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the sold items into staging in batches, and return them as the database holds them."""
     return _staged(spark, data_dir, ITEMS).read_in_shares(ITEMS)
@@ -92,6 +114,19 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.contents(warehouse, TABLE_NAMES)
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery into staging, and let a later session carry it into the warehouse."""
+    staging, warehouse = _staged(spark, data_dir, *TABLES), scratch.empty(spark, data_dir, *TABLES)
+    refresh.refresh_warehouse(staging, warehouse)
+    delivery = Delivery(read_export(spark, data_dir, CSV_RECORDS))
+    in_parallel(spark, lambda table: staging.upsert(table, delivery.last_versions(table)), TABLES)
+
+    later = Warehouse(spark.newSession(), warehouse.database, warehouse.root, warehouse.buckets)
+    staging.connection.attach(later.spark)
+    later.replace("report_catch_up", refresh.catch_up(later))
+    return warehouse.table("report_catch_up").drop("rows_deleted")
+
+
 def load_path_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered sessions from files and through staging, and compare the tables."""
     records = read_export(spark, data_dir, CSV_RECORDS)
@@ -217,6 +252,22 @@ def layout_resize(spark: SparkSession, data_dir: str, old: int = 2, new: int = 1
     return storage.key_placement(warehouse, counts_as)
 
 
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, loads: int = 8, buckets: int = 2, target_bytes: int = 2**27
+) -> DataFrame:
+    """Fill the fact tables by several appends each, and merge the small files of every bucket."""
+    warehouse = scratch.empty(spark, data_dir, buckets=buckets)
+
+    def fill(table: TableSpec) -> None:
+        warehouse.create(table.name, table.ddl, warehouse.layout_by(table.layout_key))
+        rows = read_export(spark, data_dir, table)
+        for load in range(loads):
+            warehouse.append(table.name, rows.where(F.pmod(table.primary_key, F.lit(loads)) == load))
+
+    in_parallel(spark, fill, FACT_TABLES)
+    return layouts.compact(warehouse, [table.name for table in FACT_TABLES], target_bytes)
+
+
 def session_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a tenth of the sessions with everything under them, and count what each brought."""
     target = scratch.empty(spark, data_dir, *FACT_TABLES)

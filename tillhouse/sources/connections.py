@@ -4,35 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from tillhouse.folders import NewFolder, absolute
+from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.session import is_local
 
 _SETTINGS = "spark.tillhouse.connection"
+_JDBC_OPTIONS = ("url", "driver", "user", "password")
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_READ_OPTIONS = {"fetchsize": "5000", "preferTimestampNTZ": "true", "pushDownAggregate": "false"}
 
 
 @dataclass(frozen=True)
 class Connection:
-    """How to reach a database. The field names are those of Spark's JDBC options."""
+    """How to reach a database, in Spark's JDBC options, and how many `workers` it will bear."""
 
     url: str
     driver: str | None = None
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    workers: int | None = None
+    name: str = field(default_factory=lambda: unique_name("database"))
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Connection:
         """The connection that the settings `spark.tillhouse.connection.<name>.<field>` describe."""
         values = {
             option: spark.conf.get(f"{_SETTINGS}.{name}.{option}", None)
-            for option in ("url", "driver", "user", "password")
+            for option in (*_JDBC_OPTIONS, "workers")
         }
         if not values["url"]:
             raise LookupError(f"no connection named {name}: set {_SETTINGS}.{name}.url")
-        return cls(**values)
+        workers = values.pop("workers")
+        return cls(**values, workers=workers and int(workers), name=name)
 
     @classmethod
     def named_or_embedded(cls, spark: SparkSession, name: str) -> Connection:
@@ -71,7 +77,17 @@ class Connection:
 
     @property
     def options(self) -> dict[str, str]:
-        return {option: value for option, value in asdict(self).items() if value is not None}
+        return {key: value for key in _JDBC_OPTIONS if (value := getattr(self, key)) is not None}
+
+    @property
+    def read_options(self) -> dict[str, str]:
+        return self.options | _READ_OPTIONS
+
+    def attach(self, spark: SparkSession) -> None:
+        """Make the database a catalog of this session, under the connection's name."""
+        spark.conf.set(f"spark.sql.catalog.{self.name}", _JDBC_CATALOG)
+        for option, value in self.read_options.items():
+            spark.conf.set(f"spark.sql.catalog.{self.name}.{option}", value)
 
     @contextmanager
     def opened(self, spark: SparkSession) -> Iterator:

@@ -26,7 +26,7 @@ OVER_LIMIT = "over_limit"
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
 
-IS_DATA_RECORD = "record_no <> 1 AND raw_text <> ''"
+IS_DATA_RECORD = "record_no IS DISTINCT FROM 1 AND raw_text <> ''"
 IS_READABLE = f"coalesce(reason NOT IN ('{SHORT_RECORD}', '{BAD_VALUE}'), true)"
 
 REJECT_DDL = (
