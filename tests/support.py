@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.definitions import definition
 from tillhouse.operators.frames import small_table
 from tillhouse.operators.skew import ROWS_PER_PROBE_SETTING
-from tillhouse.schema import CSV_RECORDS, ID, INT, MONEY, TABLES, TEXT, TIME, TableSpec
+from tillhouse.schema import (
+    CSV_RECORDS,
+    ID,
+    INT,
+    MONEY,
+    OUTLET_TABLES,
+    TABLES,
+    TEXT,
+    TIME,
+    TableSpec,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Small inputs take the paths of large ones: salted joins, and groups cut into pieces.
@@ -40,7 +50,7 @@ def write_parquet(path: Path, table: TableSpec, rows: Iterable[Sequence]) -> Non
 
 def write_export(folder: Path, rows: Mapping[TableSpec, Iterable[Sequence]]) -> str:
     """Write a Parquet export. Tables that are not given are empty."""
-    for table in (*TABLES, CSV_RECORDS):
+    for table in (*TABLES, *OUTLET_TABLES, CSV_RECORDS):
         write_parquet(folder / f"{table.name}.parquet", table, rows.get(table, ()))
     return str(folder)
 

@@ -14,9 +14,10 @@ from tests.support import bag, frame, run_definition, run_sql, side_by_side, tup
 from tillhouse.catalogue import QUERIES
 from tillhouse.models import forecast, propensity, queries, recommendations, robots, segments
 from tillhouse.models.registry import TRAINING_CUTOFF, before, load_model
+from tillhouse.models.robot_classifier import learn_robot_scores
 from tillhouse.operators.frames import small_table
 from tillhouse.operators.markov import START
-from tillhouse.schema import PAGEVIEWS, SESSIONS
+from tillhouse.schema import OUTLET_TABLES, PAGEVIEWS, SESSIONS
 from tillhouse.sources.shop import Shop
 
 MODELS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
@@ -125,7 +126,8 @@ def test_orders_of_scored_sessions_affect_no_probability(shop, warehouse):
     earlier_orders = shop.orders.join(scores, "website_session_id", "left_anti")
     blind = propensity.conversion_propensity(shop.sessions, earlier_orders, warehouse)
     assert blind.where("ordered = 1").isEmpty()
-    assert dict(tuples(blind.drop("ordered"))) == pytest.approx(dict(tuples(scores.drop("ordered"))))
+    chances = dict(tuples(scores.drop("ordered")))
+    assert dict(tuples(blind.drop("ordered"))) == pytest.approx(chances)
 
 
 def test_refund_model_matches_product_rates_without_held_out_refunds(shop, sample_dir, warehouse):
@@ -273,6 +275,16 @@ def test_crawlers_of_different_habits_are_flagged_and_keen_shoppers_are_not(spar
     }
 
 
+def test_robots_are_recognised_in_sessions_whose_judgement_was_held_out(shop, warehouse):
+    sessions, pageviews, labels = (shop[table] for table in OUTLET_TABLES)
+    scores = learn_robot_scores(sessions, pageviews, labels, warehouse).toArrow().to_pandas()
+    assert len(scores) == sessions.distinct().count()
+    tested = scores[scores.held_out]
+    area = area_under_roc(tested.label, tested.robot_probability)
+    assert area > 0.9
+    assert quality(warehouse, "robot_classifier")["area_under_roc"] == pytest.approx(area, abs=1e-3)
+
+
 def test_only_the_crawler_is_kept_out_of_the_pageview_averages(spark, sample_dir):
     query = """SELECT count(*)
                FROM website_sessions JOIN website_pageviews USING (website_session_id)

@@ -8,9 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import forecast, paths, propensity, recommendations, robots, segments
+from tillhouse.models import (
+    forecast,
+    paths,
+    propensity,
+    recommendations,
+    robot_classifier,
+    robots,
+    segments,
+)
 from tillhouse.reports import navigation
-from tillhouse.schema import ITEMS, ORDERS, SESSIONS
+from tillhouse.schema import ITEMS, ORDERS, OUTLET_TABLES, SESSIONS
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse import scratch
 
@@ -62,6 +70,12 @@ def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.session_scores(shop.sessions, shop.pageviews)
 
 
+def outlet_robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet session's chance of being a robot, as learned from the judged sessions."""
+    shop, warehouse = Shop.from_export(spark, data_dir), scratch.empty(spark, data_dir, SESSIONS)
+    return robot_classifier.learn_robot_scores(*[shop[t] for t in OUTLET_TABLES], warehouse)
+
+
 def human_pageviews_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews per session for each device type, with crawlers kept out of the average."""
     shop = Shop.from_export(spark, data_dir)

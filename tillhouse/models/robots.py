@@ -1,6 +1,6 @@
 """Telling crawlers from people by how a session behaves.
 
-There are no labels to learn from, so the score is built from signs that an analyst can read. Each
+This needs no labels, unlike `robot_classifier`: it is built from signs an analyst can read. Each
 sign rises from 0, at a value that people still reach, to its weight, at one that they do not. The
 signs are combined as independent evidence: one strong sign is enough, and weak ones add up.
 """

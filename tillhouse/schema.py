@@ -5,7 +5,7 @@ CSV conversion, staging tables, warehouse layouts and audits are all derived fro
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ID = "bigint"
 INT = "int"
@@ -157,6 +157,20 @@ JOINS = (
     Join(PRODUCTS, ITEMS, ("product_id",)),
 )
 
+# The outlet site turns no robot away, and many of its sessions have been judged: 1 is a robot.
+OUTLET_SESSIONS = replace(SESSIONS, name="outlet_sessions")
+OUTLET_PAGEVIEWS = replace(PAGEVIEWS, name="outlet_pageviews")
+ROBOT_LABELS = TableSpec(
+    "robot_labels",
+    layout_key="website_session_id",
+    columns=(
+        ColumnSpec("website_session_id", ID),
+        ColumnSpec("labelled_at", TIME),
+        ColumnSpec("is_robot", INT),
+    ),
+)
+OUTLET_TABLES = (OUTLET_SESSIONS, OUTLET_PAGEVIEWS, ROBOT_LABELS)
+
 # A CSV delivery as it lands: one row for each record of each file, header and blank lines included.
 # record_id rises in order of delivery; record_no is the place in the file, from 1.
 CSV_RECORDS = TableSpec(
