@@ -18,7 +18,7 @@ UNSEEN_WORDINGS = {
     "Copyright 2019 Example Press. All rights reserved.": ["proprietary"],
     " * Redistribution and use in source and binary forms, with or without\n"
     " * modification, are permitted provided that the following conditions\n * are met:": ["bsd"],
-    "All rights reserved.\n\nThe samples are released under the MIT License.": ["mit", "proprietary"],
+    "All rights reserved.\n\nSamples are released under the MIT License.": ["mit", "proprietary"],
     "She lost her driving license under the bridge.": [],
     "Released under the Acme License.": [],
     "The general public has rights under this version of the law.": [],
@@ -55,7 +55,8 @@ def test_odd_rows_are_each_scanned_to_their_end(spark, classifier):
     long_text = f"{prose(2, 400)}.\n" * 2_000 + "Released under the MIT License."
     rows = [(1, None), (2, ""), (3, long_text), (3, long_text), (None, "All rights reserved.")]
     scanned = licences.scan_licences(documents(spark, rows), classifier)
-    expected = [(1, [], []), (2, [], []), *[(3, ["mit"], [2_000])] * 2, (None, ["proprietary"], [0])]
+    expected = [(1, [], []), (2, [], []), (None, ["proprietary"], [0])]
+    expected += [(3, ["mit"], [2_000])] * 2
     assert bag(scanned["doc_id", "licences", "findings.paragraph"]) == bag(expected)
 
 
@@ -68,7 +69,7 @@ def test_sample_documents_get_exactly_the_licences_that_they_name(spark, sample_
         "proprietary": "all rights reserved",
     }
     expected = [
-        (doc["doc_id"], [family for family, phrase in phrases.items() if phrase in doc["text"].lower()])
+        (doc["doc_id"], [family for family in phrases if phrases[family] in doc["text"].lower()])
         for doc in sample_rows(sample_dir, "documents")
     ]
     assert bag(queries.licence_findings(spark, sample_dir)["doc_id", "licences"]) == bag(expected)

@@ -32,7 +32,7 @@ _PARAGRAPH_END = r"[.!?\n][ \t\r]*\n\s*"
 _LONGEST_NGRAM = 2
 _COPIES_PER_NOTICE = 24
 _HELD_OUT_SHARE = 0.25
-_FINDINGS = "array<struct<paragraph: long, family: string, probability: double, similarity: double>>"
+_FINDING = "struct<paragraph: long, family: string, probability: double, similarity: double>"
 
 
 def known_notices() -> list[tuple[str, str]]:
@@ -119,12 +119,15 @@ def scan_licences(
     scanned = map_texts(
         docs.select("doc_id", "text"),
         lambda texts: [classifier.findings(texts)],
-        f"findings {_FINDINGS}",
+        f"findings array<{_FINDING}>",
     )
     confirmed = F.filter("findings", lambda finding: finding.similarity >= min_similarity)
     licences = F.sort_array(F.array_distinct(confirmed["family"]))
     return scanned.select(
-        "doc_id", (F.size(licences) > 0).alias("has_licence"), licences.alias("licences"), "findings"
+        "doc_id",
+        (F.size(licences) > 0).alias("has_licence"),
+        licences.alias("licences"),
+        "findings",
     )
 
 
@@ -174,13 +177,17 @@ def _reworded(
 ) -> Iterator[tuple[str, str]]:
     """Copies of each notice that lack some of its commonplace words, half of them amid other text.
 
-    A word is commonplace if a look-alike has it and is no part of a family's name.
+    A word is commonplace if a look-alike has it and is no part of a family's name. Single words of
+    the notice come as `unknown`, since "mit" or "Apache" alone proves nothing.
     """
     look_alikes = [text for family, text in notices if family == UNKNOWN]
     names = {part for family, _ in notices for part in family.split("-")}
     commonplace = {word for text in look_alikes for word in text.lower().split()} - names
     surroundings = [*ordinary, *look_alikes, ""]
     for family, text in notices:
+        words = text.lower().split()
         for copy in range(_COPIES_PER_NOTICE):
-            kept = [w for w in text.lower().split() if w not in commonplace or chance.random() > 0.2]
+            kept = [word for word in words if word not in commonplace or chance.random() > 0.2]
             yield family, " ".join([*kept, chance.choice(surroundings) if copy % 2 else ""])
+            if copy % 2:
+                yield UNKNOWN, chance.choice(words)
