@@ -32,7 +32,7 @@ def split_words(text: str | None) -> list[str]:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], columns: str = "") -> DataFrame:
-    """Rows of id, text and any further `columns`, in several partitions and with clashing extras."""
+    """Rows of id, text and any further `columns`, with extra columns whose names clash."""
     table = small_table(spark, rows, f"doc_id long, text string{columns and ', '}{columns}")
     return table.withColumns({name: F.lit("extra") for name in CLASHING})
 

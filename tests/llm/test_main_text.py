@@ -33,7 +33,8 @@ LAYOUTS = {
     "page in a form": f"""<form><div>{MENU}</div><div>{STORY}</div></form>
         <form><p>{CHATTER}<input><button>Send</button></form>""",
     "titled by a header": f"""<body class=has-sidebar><nav>{MENU}</nav><article><header>
-        <h1>{TITLE}</h1></header><p>{FIRST}<aside><p>{CHATTER}</aside><p>{SHORT}<p>{LAST}</article>""",
+        <h1>{TITLE}</h1></header><p>{FIRST}<aside><p>{CHATTER}</aside><p>{SHORT}<p>{LAST}
+        </article>""",
 }
 
 
@@ -79,7 +80,7 @@ def test_odd_rows_each_give_a_text(spark, tree):
 
 def test_nearly_all_words_of_held_out_pages_are_classed_right(spark, tree):
     held_out = labelled_pages(spark, seed=1).selectExpr("0 AS page_id", "main_text AS url", "html")
-    wanted, found = (" ".join(each) for each in zip(*tuples(extract_main_text(held_out, tree)["url", "text"])))
+    wanted, found = map(" ".join, zip(*tuples(extract_main_text(held_out, tree)["url", "text"])))
     assert found.count("story") > 0.98 * wanted.count("story")
     assert found.count("other") < 0.02 * found.count("story")
 
@@ -91,5 +92,5 @@ def test_sample_pages_give_exactly_their_articles(spark, tree, sample_dir):
         return "\n".join(filter(None, blocks))
 
     extracted = extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet"), tree)
-    expected = [(page["page_id"], article(page["html"])) for page in sample_rows(sample_dir, "pages")]
+    expected = [(row["page_id"], article(row["html"])) for row in sample_rows(sample_dir, "pages")]
     assert bag(extracted["page_id", "text"]) == bag(expected)

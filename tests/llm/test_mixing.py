@@ -30,7 +30,7 @@ def docs(spark):
     chance = random.Random(3)
     counts = {"hot": 1_500, "B": 40, "a": 700, "": 3, "é": 600, "￿": 400, "🧮": 300, None: 500}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(i, "w " * int(chance.lognormvariate(3, 1)), source) for i, source in enumerate(sources)]
+    rows = [(i, "w " * int(chance.lognormvariate(3, 1)), name) for i, name in enumerate(sources)]
     odd = [(-1, None, "hot"), (-2, "", "wordless"), (None, "no id", "a"), rows[0]]
     return documents(spark, rows + odd, "source string")
 

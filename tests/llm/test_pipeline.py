@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
-from tests.support import side_by_side, tuples
+from tests.support import bag, side_by_side, tuples
 from tillhouse.folders import materialize
 from tillhouse.llm import queries
 
@@ -31,7 +31,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     rows = [*(clean | junk | planted).items(), (0, clean[0])]
     sourced = [(i, text, "ab"[i % 2] if i else None, len(text or "")) for i, text in rows]
     docs = given = documents(spark, sourced, "source string, n_chars long")
-    pq.write_table(pa.table({"doc_id": range(20), "quality": [1] * 20}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": range(20), "quality": [1] * 20})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), tmp_path / "benchmark.parquet")
 
     ids = [doc_id for doc_id, _ in rows]
@@ -40,7 +41,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         for doc_id in removed:
             ids.remove(doc_id)
         assert docs.columns == given.columns
-        assert sorted((i for (i,) in tuples(docs.select("doc_id"))), key=str) == sorted(ids, key=str)
+        assert bag(docs.select("doc_id")) == bag((doc_id,) for doc_id in ids)
     remaining = clean | {51: own + "\n"}
     texts = {i: (text, length) for i, text, length in tuples(docs["doc_id", "text", "n_chars"])}
     assert texts == {i: (text, len(text)) for i, text in remaining.items()}

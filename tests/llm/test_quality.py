@@ -15,7 +15,7 @@ def counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeats = len({at + n for at, each in enumerate(windows) if seen[each] > 1 for n in range(3)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -44,7 +44,8 @@ def test_score_is_the_mean_log_ratio_of_trusted_to_corpus_counts(spark):
     ]
     docs = documents(spark, enumerate(texts))
     verdicts = judge_quality(docs, docs.where("doc_id = 0"), QualityRules(smoothing=1))
-    assert [score for _, score in bag(verdicts["doc_id", "score"])] == pytest.approx(expected, abs=1e-4)
+    scores = [score for _, score in bag(verdicts["doc_id", "score"])]
+    assert scores == pytest.approx(expected, abs=1e-4)
 
 
 def test_filter_drops_clutter_that_passes_the_counts(spark):
@@ -62,5 +63,5 @@ def test_verdicts_agree_with_labels_that_were_held_out(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     trusted = queries.trusted_documents(spark, sample_dir).where("doc_id % 2 = 0")
     verdicts = judge_quality(docs, trusted).where("doc_id % 2 = 1 AND NOT base_failed")
-    outcomes = Counter((labels[i], kept) for i, kept in tuples(verdicts["doc_id", "kept"]) if i in labels)
+    outcomes = [(labels[i], kept) for i, kept in tuples(verdicts["doc_id", "kept"]) if i in labels]
     assert set(outcomes) == {(0, False), (1, True)}

@@ -38,7 +38,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, as_if_large):
     assert bag((i, value % 2**64, first) for i, value, first in found) == bag(
         (i, prints[text], first_id(text)) for i, text in rows
     )
-    chained = [(a ^ b).bit_count() > 2 for group in groups.values() for a, b in combinations(group, 2)]
+    chained = [(a ^ b).bit_count() > 2 for a, group in groups.items() for b in group]
     assert any(chained)
 
 

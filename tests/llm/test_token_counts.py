@@ -42,7 +42,7 @@ def test_unbroken_runs_count_the_same_on_both_sides_of_the_heap_limit(vocabulary
 
 
 def test_odd_rows_are_each_counted_without_a_shuffle(spark, model_path, library):
-    rows = [(1, None), (2, ""), (3, "<s>a</s>"), (3, "<s>a</s>"), (None, "\0🧮"), (4, prose(1, 500_000))]
+    rows = [(1, None), (2, ""), *[(3, "<s>a</s>")] * 2, (None, "\0🧮"), (4, prose(1, 500_000))]
     counts = count_tokens(documents(spark, rows), model_path)
     expected = [(i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in rows]
     assert bag(counts) == bag(expected)

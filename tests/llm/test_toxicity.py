@@ -19,10 +19,12 @@ from tillhouse.operators.frames import small_table
 def chain(spark):
     chance = random.Random(6)
     endings = ["", "", "", "", "you idiot", "I will hurt you", "zorgle"]
-    rows = [(n, f"{prose(n, 30)} {(end := chance.choice(endings))}", int(end != "")) for n in range(400)]
+    ends = [chance.choice(endings) for _ in range(400)]
+    rows = [(n, f"{prose(n, 30)} {end}", int(end != "")) for n, end in enumerate(ends)]
     odd = [(None, "zorgle", 0), (400, None, 0), (401, "zorgle", None), rows[0]]
     docs = documents(spark, rows + odd, "toxic int")
-    return toxicity.train_chain(docs, docs["doc_id", "toxic", "score"], toxicity.categories_by_cue())
+    labels = docs["doc_id", "toxic", "score"]
+    return toxicity.train_chain(docs, labels, toxicity.categories_by_cue())
 
 
 def test_each_category_is_told_apart_and_odd_rows_score_as_clean(spark, chain):
@@ -73,7 +75,8 @@ def test_without_labels_every_probability_is_one_half(spark):
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
     larger_dir = sample_dir.replace("sf0.01", "sf0.1")
     docs, labels = (read_table(spark, larger_dir, name) for name in ("documents", "labels"))
-    trained = toxicity.train_chain(docs, labels.where("doc_id % 4 > 0"), toxicity.categories_by_cue())
+    known = labels.where("doc_id % 4 > 0")
+    trained = toxicity.train_chain(docs, known, toxicity.categories_by_cue())
     scores = toxicity.score_toxicity(docs.where("doc_id % 4 = 0"), trained).join(labels, "doc_id")
     outcomes = Counter(tuples(scores.selectExpr("toxic = 1", "p_toxic > 0.5")))
     assert outcomes[True, True] >= 0.85 * (outcomes[True, True] + outcomes[True, False]) > 0

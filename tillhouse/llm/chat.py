@@ -26,6 +26,7 @@ from tillhouse.folders import materialize
 from tillhouse.llm.corpus import let, or_empty
 from tillhouse.operators.skew import lookup
 
+_EVENT_COLUMNS = ["turn", "message_id", "seq", "kind", "role", "text"]
 _RESTARTS = ["message", "edit", "regenerate", "delete"]
 
 
@@ -104,7 +105,7 @@ def format_chats(
     """
     section = F.floor(F.col("turn") / section_turns).alias("section")
     log = events.where(F.col("kind").isin("delta", *_RESTARTS)).select(
-        F.struct("conv_id").alias("chat"), section, "turn", "message_id", "seq", "kind", "role", "text"
+        F.struct("conv_id").alias("chat"), section, *_EVENT_COLUMNS
     )
     messages = _final_messages(log.repartition("chat", "section"))
     sections = _rendered(messages, template, trained_role)
@@ -122,7 +123,7 @@ def format_chats(
 
 
 def transcript_digests(transcripts: DataFrame, template: Template = Template()) -> DataFrame:
-    """Checksums of each conversation as read back from `format_chats`, to audit it against a source.
+    """Checksums of each conversation as read back from `format_chats`, for auditing it.
 
     `turns_sha256` covers the role and text of each turn, each with a line feed, and `loss_sha256`
     the text under the mask. One SHA-256 needs all of its input in one place, so the sections of a
@@ -159,7 +160,7 @@ def _final_messages(log: DataFrame) -> DataFrame:
     def fold(events: Column) -> Column:
         restarts = F.transform(events, lambda each, at: F.when(each.kind != "delta", at))
         current = F.slice(events, F.zeroifnull(F.array_max(restarts)) + 1, F.size(events))
-        text = let(current, lambda last: F.when(last[0].kind != "delete", F.concat_ws("", last.text)))
+        text = let(current, lambda own: F.when(own[0].kind != "delete", F.concat_ws("", own.text)))
         role = F.try_element_at(F.array_compact(events.role), F.lit(-1))
         return F.struct(or_empty(role).alias("role"), text.alias("text"))
 

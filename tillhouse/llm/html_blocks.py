@@ -237,7 +237,7 @@ def _described(blocks: list[_Block]) -> list[tuple]:
 
 
 def _titled_blocks(blocks: list[_Block]) -> range:
-    headings = [each for each in blocks if each.element.line.tag in ("h1", "h2") and each.plain_words]
+    headings = [b for b in blocks if b.element.line.tag in ("h1", "h2") and b.plain_words]
     if not headings:
         return range(len(blocks))
     words_before = [0, *accumulate(block.plain_words for block in blocks)]

@@ -98,7 +98,8 @@ class _PageMaker(random.Random):
         return self._part(None, "comments", f"<h3>{self._filler(1, 3)}</h3>{''.join(posts)}")
 
     def _footer(self) -> str:
-        inner = self.choice([self._filler, self._line])(3, 35) + self.choice(["", self._links(1, 2)])
+        inner = self.choice([self._filler, self._line])(3, 35)
+        inner += self.choice(["", self._links(1, 2)])
         return self._part("footer", "footer", inner)
 
     def _part(self, tag: str | None, name: str, inner: str) -> str:

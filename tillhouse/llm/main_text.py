@@ -71,7 +71,7 @@ def _with_blocks(pages: DataFrame, *carried: str) -> DataFrame:
 
 
 def _features(blocks: Column, at: Column) -> Column:
-    """The fields of a block, then those of the blocks before and after it; 0 where there is none."""
+    """The fields of a block, then those of the blocks before and after it; 0 if there is none."""
     own = [blocks[at][name] for name in BLOCK_FIELDS if name != "text"]
     around = [F.get(blocks, at + step)[name] for step in (-1, 1) for name in _NEIGHBOUR_FIELDS]
     return F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in own + around])

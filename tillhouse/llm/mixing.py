@@ -65,7 +65,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFram
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal weights to the sources in order of their code points, null last, over and over."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit([*cycle])[place % len(cycle)])
+    weight = F.lit([*cycle])[place % len(cycle)]
+    return docs.select("source").distinct().withColumn("weight", weight)
 
 
 def _allocated(docs: DataFrame, weights: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, applied to a whole table of the corpus in a folder."""
+"""Each operator with its production settings, applied to a whole table of a corpus folder."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document shares with earlier ones, and a checksum of the words it keeps."""
+    """How many words each document shares with earlier ones, and a checksum of those it keeps."""
     cut = substrings.cut_repeated_passages(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
     return cut.withColumn("kept", words()).select(
         "doc_id",

@@ -3,7 +3,8 @@ WITH split AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS passage
+           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)])
+               AS passage
     FROM split
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place

@@ -190,7 +190,7 @@ class _Partitioning:
         )
 
     def judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From strings in order of minimiser: repeated spans, and the leaders of partial buckets."""
+        """From strings in order of minimiser: repeated spans, and leaders of partial buckets."""
         unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         for strings in _sortable_parts(batches):
             if len(strings := _contested(strings)):

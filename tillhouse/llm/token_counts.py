@@ -25,7 +25,7 @@ from tillhouse.llm.corpus import or_empty
 _SPACE_MARK = "▁"
 _NO_MERGE = 2**30
 _FIRST_CODE_POINTS_BY_UTF8_LENGTH = [0, 0x80, 0x800, 0x10000]
-# Merging in step takes a step per symbol, so its time grows with the square of a pre-token's length.
+# Merging in step takes a step per symbol, so its time grows with the square of a pre-token's size.
 _LONGEST_IN_STEP = 1024
 _TRIAL_TEXT = "  Ｔokenizers   differ,\tso try ﬁrst: <s> 3.14 naïve 語 \U0001f9ee\n unbelievably "
 
@@ -75,7 +75,7 @@ class PieceVocabulary:
         }
         vocabulary = cls(
             pd.Index([ord(piece) for piece in symbol if len(piece) == 1]),
-            pd.Index(sorted({_pair(*two) for piece in symbol for two in pairwise(map(ord, piece))})),
+            pd.Index(sorted({_pair(*two) for each in symbol for two in pairwise(map(ord, each))})),
             pd.Index(list(merges)),
             np.array([*(rank[scores[piece]] for piece in merges.values()), _NO_MERGE]),
             np.array([*(symbol[piece] for piece in merges.values()), -1]),

@@ -82,10 +82,10 @@ def train_chain(
     max_terms: int = 1024,
     folds: int = 4,
 ) -> ToxicityChain:
-    """Fit a chain on at most `max_rows` labelled documents and their `max_terms` most telling words.
+    """Fit a chain on at most `max_rows` labelled documents and `max_terms` telling words.
 
     `categories` gives each link's name and truth, in chain order, as an expression over `text` and
-    the columns of `labels`, which are matched to documents by `doc_id`. Rows with a null id are left
+    the columns of `labels`, which match documents by `doc_id`. Rows with a null id are left
     out, as is a null truth from its own link; repeated rows count once. Without any labels every
     probability is one half.
     """
@@ -96,7 +96,7 @@ def train_chain(
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", truths.alias("truths"), "text")
     )
-    # Copies of a text have the same lot and so the same fold, where they cannot vouch for each other.
+    # Copies of a text have the same lot and fold, so they cannot vouch for each other.
     examples = materialize(
         map_texts(labelled, _terms, "terms array<long>")
         .select("doc_id", "truths", F.array_distinct("terms").alias("terms"))
