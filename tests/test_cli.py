@@ -52,14 +52,16 @@ def test_rebuild_from_files_then_rekey_and_query(spark, tmp_path, capsys):
 
 def test_direct_load_then_compact_and_query_staging_by_name(spark, tmp_path, capsys):
     for number, (name, lines) in enumerate(FILES.items()):
-        (tmp_path / name).write_bytes(["\n", "\r\n"][number % 2].join(["header", *lines, ""]).encode())
+        line_end = ["\n", "\r\n"][number % 2]
+        (tmp_path / name).write_bytes(line_end.join(["header", *lines, ""]).encode())
     stored = ["--warehouse", str(tmp_path / "warehouse"), "--database", unique_name("cli")]
     main(["load", "--csv", str(tmp_path), "--buckets", "2", "--strict", *stored])
     assert [row[2] for row in printed_rows(capsys)] == ["1", "3", "1", "1", "1", "0"]
     main(["compact", *stored])
     assert len(printed_rows(capsys)) == 10
 
-    with settings(spark, {"spark.tillhouse.connection.staging.url": Connection.embedded(spark).url}):
+    url = Connection.embedded(spark).url
+    with settings(spark, {"spark.tillhouse.connection.staging.url": url}):
         main(["rebuild", "--csv", str(tmp_path), "--buckets", "2", *stored])
         main(["catch-up", *stored])
         capsys.readouterr()

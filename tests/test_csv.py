@@ -195,12 +195,11 @@ def test_files_are_written_in_parts_that_read_like_the_records(spark, warehouse,
 def test_records_read_in_place_even_where_their_lines_look_like_records(spark, tmp_path):
     rng, expected = random.Random(8), []
     harmless = ["a", '""', "\n", "\r\n", "\n\n", "long " * 30]
+    shapes = ['{},,"{}"', "{},,plain", '{},,5" disc', "junk"]
     for number in range(24):
         pieces = harmless + ["\n7,,inside\n", ","] * (number % 3 == 0)
-        records = [
-            rng.choice([f'{n},,"{"".join(rng.choices(pieces, k=3))}"', f"{n},,plain", f'{n},,5" a', "x"])
-            for n in range(12)
-        ]
+        fields = ["".join(rng.choices(pieces, k=3)) for _ in range(12)]
+        records = [rng.choice(shapes).format(*numbered) for numbered in enumerate(fields)]
         header = rng.choice(["id,time,name", "1,,like data", BYTE_ORDER_MARK + '"two\nlines",b,c'])
         line_end = rng.choice(["\n", "\r\n"])
         text = line_end.join([header, *records]) + rng.choice([line_end, ""])
@@ -213,7 +212,7 @@ def test_records_read_in_place_even_where_their_lines_look_like_records(spark, t
             assert sorted(text for (text,) in tuples(found)) == sorted(expected)
 
 
-def test_external_table_shuffles_only_the_lines_that_are_not_whole_records(spark, warehouse, tmp_path):
+def test_external_table_shuffles_only_lines_that_are_not_whole_records(spark, warehouse, tmp_path):
     lines = [f'{n},,"two\nlines"' if n % 1_000 == 0 else f'{n},,"a, b"' for n in range(20_000)]
     (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
@@ -224,7 +223,8 @@ def test_external_table_shuffles_only_the_lines_that_are_not_whole_records(spark
 
 def test_marked_header_with_an_open_quote_costs_no_row(spark, tmp_path):
     texts = [BYTE_ORDER_MARK + '"open', *[f"{n},,,,,,,," for n in range(5)]]
-    files = [(t.name, f"{t.name}.csv", *line) for t in (ORDERS, SESSIONS) for line in enumerate(texts, 1)]
+    names = ORDERS.name, SESSIONS.name
+    files = [(name, f"{name}.csv", *line) for name in names for line in enumerate(texts, 1)]
     export = write_export(tmp_path, {CSV_RECORDS: [(n, *row) for n, row in enumerate(files)]})
     assert queries.csv_external_table(spark, export).count() == 5
     assert {row[1:] for row in tuples(queries.load_path_reconcile(spark, export))} == {(5, 0, 0)}

@@ -127,11 +127,12 @@ def test_only_the_rows_of_a_hot_bucket_move(spark, tmp_path, monkeypatch):
     hot_sessions = max(warehouse.bucket_rows(SESSIONS.name))
     assert hot_views > 3_200 and hot_sessions < 250
 
+    averages = PAGEVIEWS_PER_SESSION.compute(warehouse.shop)
     facts = warehouse.shop.per_key(navigation.session_facts, SESSIONS, PAGEVIEWS, ORDERS)
     with settings(spark, NO_BROADCAST):
         for name, rows, most_moved in [
             ("join_colocated", everyday.join_colocated(spark, export), 3 * hot_sessions),
-            ("pageviews_by_device", PAGEVIEWS_PER_SESSION.compute(warehouse.shop), 3 * hot_sessions),
+            ("pageviews_by_device", averages, 3 * hot_sessions),
             ("session_facts", facts, hot_views + 5 * hot_sessions),
         ]:
             assert 0 < shuffled(rows) <= most_moved

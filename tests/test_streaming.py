@@ -139,7 +139,7 @@ def test_keyed_table_keeps_few_batches_and_survives_replays_around_compaction(sp
     assert len(list(Path(warehouse.root.removeprefix("file:"), "t_batches").iterdir())) <= 4
 
 
-def test_small_batch_with_one_old_key_moves_none_of_the_other_history(spark, warehouse, monkeypatch):
+def test_small_batch_with_one_old_key_moves_no_other_history(spark, warehouse, monkeypatch):
     columns = "id bigint, n bigint"
     table = KeyedTable(warehouse, "t", columns, key=["id"])
 
@@ -149,7 +149,8 @@ def test_small_batch_with_one_old_key_moves_none_of_the_other_history(spark, war
     table.merge(0, spark.range(100_000).withColumn("n", F.lit(1)), total)
     batch = small_table(spark, [(3, 1), *[(key, 1) for key in range(99_995, 100_005)]], columns)
     assert within_range(warehouse.table("t"), batch, "id").count() == 6
-    assert "PushedFilters: [Or(" in executed_plan(within_range(warehouse.table("t_batches"), batch, "id"))
+    scan = within_range(warehouse.table("t_batches"), batch, "id")
+    assert "PushedFilters: [Or(" in executed_plan(scan)
 
     moved = []
     monkeypatch.setattr(table, "write", lambda _, rows, sized_by: moved.append(shuffled(rows)))
@@ -174,4 +175,5 @@ def test_compaction_rewrites_new_batches_and_leaves_older_history_alone(spark, w
 def test_load_remembers_nothing_but_ids(spark, awkward_dir, warehouse):
     loads.load_once(stream_export(spark, awkward_dir, PAGEVIEWS), PAGEVIEWS, warehouse).drain()
     state = spark.read.format("statestore").load(warehouse.checkpoint_folder(PAGEVIEWS.name))
-    assert [kind for _, kind in state.select("key.*", "value.*").dtypes if kind != "void"] == ["bigint"]
+    remembered = state.select("key.*", "value.*")
+    assert [kind for _, kind in remembered.dtypes if kind != "void"] == ["bigint"]

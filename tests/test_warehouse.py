@@ -215,7 +215,7 @@ def test_bucket_that_grows_hot_through_small_appends_is_split(spark, warehouse):
     assert [*enumerate(warehouse.bucket_rows("t"))] == bag(stored)
 
 
-def test_compaction_leaves_one_file_per_bucket_but_several_for_a_hot_one(spark, warehouse, monkeypatch):
+def test_compaction_leaves_one_file_per_bucket_unless_it_is_hot(spark, warehouse, monkeypatch):
     rows = spark.range(3_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS key")
     layout = Layout.hashed("key", 4)
     warehouse.create("t", "id bigint, key bigint", layout)
@@ -243,4 +243,5 @@ def test_compacted_fact_tables_keep_every_row_in_its_bucket(spark, request, shop
         for table in FACT_TABLES
         for bucket in range(2)
     )
-    assert all(r.rows_after == r.rows_before and r.files_after == min(r.files_before, 1) for r in report)
+    for row in report:
+        assert (row.rows_after, row.files_after) == (row.rows_before, min(row.files_before, 1))

@@ -108,7 +108,7 @@ def _rekey(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL on the warehouse. `orders` is `shop_orders`; `staged_<table>` is live staging."""
+    """Run Spark SQL on the warehouse. `orders` is `shop_orders`; `staged_<table>` is in staging."""
     with suppress(LookupError):
         Connection.named(spark, "staging").attach(spark)
     spark.catalog.setCurrentDatabase(_loaded(spark, args).database)

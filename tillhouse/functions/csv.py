@@ -1,7 +1,7 @@
 """The CSV dialect of shop deliveries, as Spark SQL expressions.
 
 Records end with LF or CRLF, and commas separate fields. A field enclosed in double quotes may hold
-commas and line breaks, and two quotes in it stand for one. Backslashes, and quotes inside an unquoted
+commas and line breaks, and two quotes in it stand for one. Backslashes, and quotes in an unquoted
 field, are ordinary text.
 
 Spark's own CSV reader cannot tell a missing field from an empty one or say which field failed, and
@@ -21,7 +21,7 @@ _FIELD_AND_COMMA = f'({_OPEN_FIELD}"[^,]*+|[^,]*+),'
 _SEALED_FIELD = rf'(?:{_OPEN_FIELD}"[^,\n]*+|[^",\n][^,\n]*+|)'
 _TIDY_FIELD = f'(?:{_OPEN_FIELD}"|[^",]*+)'
 
-# Successive matches give the records of a text that ends with a line feed. If the text ends inside a
+# Successive matches give the records of a text that ends with a line feed. If the text ends in a
 # quoted field, its last piece keeps that line feed. No other piece does.
 RECORD = rf'(?!\z)((?:[^"\n]++|(?<=\A|,|\n){_OPEN_FIELD}(?:"|\z)|")*+)(?:\n|\z)'
 
@@ -36,15 +36,16 @@ _SPELLINGS = {
 
 
 def without_return(record: str) -> str:
-    """A record that was cut at a line feed, less the carriage return that CRLF files put before it."""
+    """A record that was cut at a line feed, less the carriage return that it has in a CRLF file."""
     return rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
 
 
 def is_plain(line: str, fields: int) -> str:
-    """Whether a line starts with a number, has commas for all fields, and quotes only whole fields."""
+    """Whether a line starts with a number, has enough commas, and quotes only whole fields."""
+    tidy = rf"\A(?:{_TIDY_FIELD},)*+{_TIDY_FIELD}\r?\z"
     return rf"""(({line} BETWEEN '0' AND ':' OR {line} BETWEEN '"0' AND '":')
         AND substring_index({line}, ',', {fields - 1}) <> {line}
-        AND (NOT contains({line}, '"') OR {line} RLIKE r'\A(?:{_TIDY_FIELD},)*+{_TIDY_FIELD}\r?\z'))"""
+        AND (NOT contains({line}, '"') OR {line} RLIKE r'{tidy}'))"""
 
 
 def split_fields(record: str) -> str:

@@ -182,7 +182,8 @@ class Chain:
 
         def solve(key: tuple, block: pa.Table, given: pa.Table) -> pa.Table:
             first = key[1].as_py()
-            return _solve_block(block, given, np.arange(first, min(first + shares.step, shares.stop)))
+            own_systems = np.arange(first, min(first + shares.step, shares.stop))
+            return _solve_block(block, given, own_systems)
 
         tasks = [
             side.withColumn("block", self._block("id")).groupBy("block", "share")
@@ -235,7 +236,8 @@ def _eliminate(
         size = len(exits[kept])
         sides = np.column_stack([moves[:, kept], exits, gains[:, systems]])
         leaving = sides[gone, : size + 1].sum(axis=1)
-        through = _eliminate(moves[gone, gone], leaving, sides[gone], np.zeros_like(sides[gone], bool))
+        none_lost = np.zeros_like(sides[gone], bool)
+        through = _eliminate(moves[gone, gone], leaving, sides[gone], none_lost)
         reduced = sides[kept] + moves[kept, gone] @ through
         solved = _eliminate(
             reduced[:, :size], reduced[:, size], reduced[:, size + 1 :], lost[kept, systems]
@@ -259,10 +261,11 @@ def _extrapolated(trend: Sequence[DataFrame]) -> DataFrame:
     history = (
         union_all(rows.withColumn("age", F.lit(n)) for n, rows in enumerate(trend))
         .groupBy("lost", "id")
-        .agg(wins[-1].alias("win"), F.array(steps(wins)).alias("steps"), F.array(relative).alias("r"))
+        .agg(wins[-1], F.array(steps(wins)), F.array(relative))
+        .toDF("lost", "id", "win", "steps", "residuals")
     )
-    size = len(trend)
-    products = [F.sum(F.col("r")[i] * F.col("r")[j]) for i in range(size - 1) for j in range(size)]
+    size, residuals = len(trend), F.col("residuals")
+    products = [F.sum(residuals[i] * residuals[j]) for i in range(size - 1) for j in range(size)]
 
     def least_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

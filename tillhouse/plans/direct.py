@@ -1,4 +1,4 @@
-"""Loading the warehouse straight from CSV files, for deliveries too large for a staging database."""
+"""Loading the warehouse straight from CSV files, for deliveries too large for staging."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ from tillhouse.sources.csv_records import Delivery
 from tillhouse.warehouse import Warehouse
 
 
-def load_files(warehouse: Warehouse, paths: Mapping[TableSpec, str], strict: bool = False) -> DataFrame:
+def load_files(
+    warehouse: Warehouse, paths: Mapping[TableSpec, str], strict: bool = False
+) -> DataFrame:
     """Replace each table by the readable records of its files, and audit what is stored.
 
     Keys and staging limits are not checked. Unreadable records go to quarantine. Missing files, and

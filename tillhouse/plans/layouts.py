@@ -47,7 +47,7 @@ def fan_out(warehouse: Warehouse, rows: DataFrame, keys: Mapping[str, str]) -> N
         in_parallel(warehouse.spark, load, keys)
 
 
-def compact(warehouse: Warehouse, names: Sequence[str], target_bytes: int = 128 * 2**20) -> DataFrame:
+def compact(warehouse: Warehouse, names: Sequence[str], target_bytes: int = 2**27) -> DataFrame:
     """Merge the small files that appends left in tables, and free those that this run wrote.
 
     The result has each bucket's rows, files and bytes before, and its rows and files after.

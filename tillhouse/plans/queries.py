@@ -79,8 +79,9 @@ def staging_load(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 
 def staging_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the shop's history and then the delivery to new staging tables, and audit both loads."""
-    staging, warehouse = StagingDatabase.from_settings(spark), scratch.empty(spark, data_dir, *TABLES)
+    """Append the shop's history and then the delivery to new staging tables, and audit both."""
+    staging = StagingDatabase.from_settings(spark)
+    warehouse = scratch.empty(spark, data_dir, *TABLES)
     in_parallel(spark, staging.create, TABLES)
     shop = Shop.from_export(spark, data_dir)
     delivery = Delivery(shop[CSV_RECORDS])
@@ -262,7 +263,8 @@ def warehouse_compaction(
         warehouse.create(table.name, table.ddl, warehouse.layout_by(table.layout_key))
         rows = read_export(spark, data_dir, table)
         for load in range(loads):
-            warehouse.append(table.name, rows.where(F.pmod(table.primary_key, F.lit(loads)) == load))
+            is_due = F.pmod(table.primary_key, F.lit(loads)) == load
+            warehouse.append(table.name, rows.where(is_due))
 
     in_parallel(spark, fill, FACT_TABLES)
     return layouts.compact(warehouse, [table.name for table in FACT_TABLES], target_bytes)

@@ -190,7 +190,7 @@ def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid back on each order, each refund once; 0 rather than null where nothing was."""
     shop = Shop.from_export(spark, data_dir)
-    refunds = shop.refunds.select("order_item_refund_id", "order_id", "refund_amount_usd").distinct()
+    refunds = shop.refunds.drop("created_at", "order_item_id").distinct()
     paid_back = refunds.groupBy("order_id").agg(F.sum("refund_amount_usd").alias("refunds"))
     orders = shop.orders.select("order_id").distinct().join(paid_back, "order_id", "left")
     return orders.withColumn("refunds", total_or_zero("refunds"))

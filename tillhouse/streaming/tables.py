@@ -22,7 +22,7 @@ class BatchTable:
     """A table to which every micro-batch adds rows.
 
     Whenever `compact_after` partitions have piled up, the newest are rewritten as one. An older one
-    joins in only if it holds no more batches than they do, so history is rewritten ever more rarely.
+    joins in only if it holds no more batches than they do, so history is rewritten less and less.
     """
 
     def __init__(

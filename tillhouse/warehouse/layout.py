@@ -108,7 +108,8 @@ class Layout:
         """
         if self.policy == Policy.HASH:
             tasks = max(self.buckets, rows.sparkSession.sparkContext.defaultParallelism)
-            share = min(max(sum(bucket_rows) / tasks, _FEWEST_ROWS_PER_WRITER), _MOST_ROWS_PER_WRITER)
+            share = max(sum(bucket_rows) / tasks, _FEWEST_ROWS_PER_WRITER)
+            share = min(share, _MOST_ROWS_PER_WRITER)
             writers = [max(round(count / share), 1) for count in bucket_rows]
             if sum(writers) > self.buckets:
                 return self.dealt_out(rows, writers)

@@ -113,7 +113,7 @@ class Warehouse:
     def per_key(self, step: Callable[..., DataFrame], key: str, *names: str) -> DataFrame:
         """Apply a step that treats each value of `key` on its own to these tables.
 
-        If they all lie by that key, ordinary buckets are joined where they are. Buckets that are hot
+        If all lie by that key, ordinary buckets are joined where they are. Buckets that are hot
         in any of them are read in splits and take the step separately, so only their rows move.
         """
         described = [self.describe(name) for name in names]
@@ -130,7 +130,7 @@ class Warehouse:
         return in_place.unionByName(apart)
 
     def bucket_rows(self, name: str) -> list[int]:
-        """The rows in each bucket, as recorded by the writes to a hash layout without partitions."""
+        """The rows in each bucket, as writes record them for a hash layout without partitions."""
         return _bucket_rows(self.describe(name))
 
     def files(self, name: str) -> DataFrame:
@@ -228,7 +228,7 @@ class Warehouse:
         self._unregister(incoming)
 
     def merge_partitions(self, name: str, merged: Collection[str], rows: DataFrame) -> None:
-        """Put `rows` in the place of the `merged` partitions, in one step. Others keep their files."""
+        """Put `rows` in place of the `merged` partitions, in one step. Others keep their files."""
         layout = self.layout(name)
         kept = {
             clause: self._described(f"{self.qualified(name)} {clause}")["location"]
@@ -248,7 +248,7 @@ class Warehouse:
     def compact(self, name: str, target_bytes: int = 128 * 2**20) -> None:
         """Merge the files of each bucket of a hash layout into one. No row changes its bucket.
 
-        Each ordinary bucket is rewritten by the task that reads it. Only a hot one is shuffled, into
+        An ordinary bucket is rewritten by the task that reads it. Only a hot one is shuffled, into
         files of about `target_bytes`, but never into more than it had.
         """
         description = self.describe(name)
@@ -294,7 +294,8 @@ class Warehouse:
             folder.remove()
 
     def _described(self, target: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").collect()[0][0])
+        ((text,),) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").collect()
+        return json.loads(text)
 
     def _swap_in(
         self, name: str, arranged: DataFrame, layout: Layout, bucket_rows: Sequence[int] = ()
