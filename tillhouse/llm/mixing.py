@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import materialize
 from tillhouse.llm.corpus import or_empty, whole_row, word_count
-from tillhouse.operators.sequences import sum_before, with_running
+from tillhouse.operators.sequences import count_before, sum_after, sum_before, with_running
 from tillhouse.operators.skew import lookup
 
 
@@ -64,9 +64,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFram
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal weights to the sources in order of their code points, null last, over and over."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([*cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source", F.isnull("source").alias("last")).distinct())
+    placed = with_running(sources, [], ["last", "source"], place=count_before())
+    return placed.select("source", F.lit([*cycle])[F.col("place") % len(cycle)].alias("weight"))
 
 
 def _allocated(docs: DataFrame, weights: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
@@ -86,50 +86,52 @@ def _origin() -> Column:
 
 
 def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each source: its target, its whole copies, the words to sample and the scale of chances.
-
-    Its windows see one row for each source, or one for each distinct size within a source.
-    """
+    """Each source's target, its whole copies, the words to sample and the scale of its chances."""
     by_size = materialize(sizes.groupBy("origin", "size").agg(F.sum("size").alias("words")))
-    positive = weights.where(F.col("weight") > 0).groupBy(_origin())
-    sources = (
-        by_size.groupBy("origin")
-        .agg(F.sum("words").alias("source_size"))
-        .join(positive.agg(F.max("weight").cast("double").alias("weight")), "origin", "left")
-        .withColumn("budget", recipe.total * F.sum("source_size").over(Window.partitionBy()))
-    )
-    weight, source_size = F.zeroifnull("weight"), F.col("source_size")
-    cap = F.when(weight > 0, recipe.max_copies * source_size).otherwise(0)
+    source_size, words = F.col("source_size"), F.col("words")
     whole_copies = F.zeroifnull(F.floor(F.try_divide("target", source_size))).cast("int")
-    targets = (
-        _with_level(sources, [], "origin", F.col("budget"), cap, weight)
-        .select("origin", source_size, F.least(cap, F.col("level") * weight).alias("target"))
+    targets = materialize(
+        _targets(by_size, weights, recipe)
         .withColumn("whole_copies", whole_copies)
         .withColumn("sample_size", F.col("target") - F.col("whole_copies") * source_size)
     )
-    words = F.col("words")
-    pull = words * F.pow("size", recipe.size_power)
-    scaled = _with_level(
-        by_size.join(targets, "origin"), ["origin"], "size", F.col("sample_size"), words, pull
+    shares = lookup(by_size, targets, ["origin"], "size").withColumns(
+        {"cap": words, "weight": words * F.pow("size", recipe.size_power)}
     )
-    return scaled.select(*targets.columns, F.col("level").alias("scale")).distinct()
+    scales = _levels(materialize(shares), ["origin"], "size", F.col("sample_size"))
+    return targets.join(scales.withColumnRenamed("level", "scale"), "origin")
 
 
-def _with_level(
-    rows: DataFrame, by: list[str], identity: str, amount: Column, cap: Column, weight: Column
-) -> DataFrame:
-    """Add the `level` at which `least(cap, level * weight)` sums to `amount` in each group.
+def _targets(by_size: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    positive = weights.where(F.col("weight") > 0).groupBy(_origin())
+    cap = F.when(F.col("weight") > 0, recipe.max_copies * F.col("source_size")).otherwise(0)
+    sources = materialize(
+        by_size.groupBy("origin")
+        .agg(F.sum("words").alias("source_size"))
+        .join(positive.agg(F.max("weight").cast("double").alias("weight")), "origin", "left")
+        .withColumns({"cap": cap, "weight": F.zeroifnull("weight")})
+    )
+    (corpus_size,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
+    (level,) = _levels(sources, [], "origin", F.lit(recipe.total * corpus_size)).first()
+    target = F.least("cap", level * F.col("weight")).alias("target")
+    return sources.select("origin", "source_size", target)
+
+
+def _levels(rows: DataFrame, by: list[str], identity: str, amount: Column) -> DataFrame:
+    """For each group, the `level` at which `least(cap, level * weight)` sums to `amount`.
 
     Rows reach their caps in order of cap over weight. Supposing that the wrong number of them have
     done so can only give too low a level, so the true one is the highest.
     """
-    group = Window.partitionBy(*by)
-    order = F.struct(F.try_divide(cap, weight), identity)
-    earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    from_here = group.orderBy(order.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    left = amount - F.zeroifnull(F.sum(cap).over(earlier))
-    supposed = rows.withColumn("level", F.try_divide(left, F.sum(weight).over(from_here)))
-    return supposed.withColumn("level", F.zeroifnull(F.max("level").over(group)))
+    running = with_running(
+        rows.withColumn("full_at", F.try_divide("cap", "weight")),
+        by,
+        ["full_at", identity],
+        capped=sum_before(F.col("cap")),
+        later=sum_after(F.col("weight")),
+    )
+    supposed = F.try_divide(amount - F.col("capped"), F.col("weight") + F.col("later"))
+    return running.groupBy(*by).agg(F.zeroifnull(F.max(supposed)).alias("level"))
 
 
 def _ranked(entries: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
