@@ -105,8 +105,10 @@ class PieceVocabulary:
         short = lengths <= _LONGEST_IN_STEP
         tokens = np.zeros(len(points), np.int64)
         tokens[starts[short]] = self._merge_in_step(symbols[short.repeat(lengths)], lengths[short])
-        for start, length in zip(starts[~short], lengths[~short]):
-            tokens[start] = self._merge_by_heap(symbols[start : start + length])
+        if not short.all():
+            rules = dict(zip(self.merges, zip(self.ranks.tolist(), self.results.tolist())))
+            for start, length in zip(starts[~short], lengths[~short]):
+                tokens[start] = _merge_by_heap(symbols[start : start + length], rules)
         unknown = symbols < 0
         tokens[unknown] = np.digitize(points[unknown], _FIRST_CODE_POINTS_BY_UTF8_LENGTH)
         return np.diff(offsets(tokens)[bounds])
@@ -131,31 +133,31 @@ class PieceVocabulary:
             surviving[active] -= 1
         return surviving
 
-    def _merge_by_heap(self, sequence: np.ndarray) -> int:
-        """The same merges in the same order for one very long sequence, in n log n time."""
-        rules = dict(zip(self.merges, zip(self.ranks.tolist(), self.results.tolist())))
-        symbols = [*sequence.tolist(), -1]
-        before = list(range(-1, len(sequence)))
-        after = list(range(1, len(symbols))) + [0]
-
-        def rule_at(place: int) -> tuple[int, int] | None:
-            return rules.get(_pair(symbols[place], symbols[after[place]]))
-
-        heap = [(rule[0], at, rule) for at in range(len(sequence)) if (rule := rule_at(at))]
-        heapq.heapify(heap)
-        surviving = len(sequence)
-        while heap:
-            _, place, rule = heapq.heappop(heap)
-            if rule != rule_at(place):
-                continue
-            absorbed = after[place]
-            symbols[place], symbols[absorbed] = rule[1], -1
-            after[place], before[after[absorbed]] = after[absorbed], place
-            surviving -= 1
-            for neighbour in (before[place], place):
-                if rule := rule_at(neighbour):
-                    heapq.heappush(heap, (rule[0], neighbour, rule))
-        return surviving
+
+def _merge_by_heap(sequence: np.ndarray, rules: dict[int, tuple[int, int]]) -> int:
+    """The same merges in the same order for one very long sequence, in n log n time."""
+    symbols = [*sequence.tolist(), -1]
+    before = list(range(-1, len(sequence)))
+    after = list(range(1, len(symbols))) + [0]
+
+    def rule_at(place: int) -> tuple[int, int] | None:
+        return rules.get(_pair(symbols[place], symbols[after[place]]))
+
+    heap = [(rule[0], at, rule) for at in range(len(sequence)) if (rule := rule_at(at))]
+    heapq.heapify(heap)
+    surviving = len(sequence)
+    while heap:
+        _, place, rule = heapq.heappop(heap)
+        if rule != rule_at(place):
+            continue
+        absorbed = after[place]
+        symbols[place], symbols[absorbed] = rule[1], -1
+        after[place], before[after[absorbed]] = after[absorbed], place
+        surviving -= 1
+        for neighbour in (before[place], place):
+            if rule := rule_at(neighbour):
+                heapq.heappush(heap, (rule[0], neighbour, rule))
+    return surviving
 
 
 def _pair(left, right):
