@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.folders import materialize
+from tillhouse.folders import Generations
 from tillhouse.llm import decontamination, mixing, quality, queries, simhash, substrings
 from tillhouse.llm.corpus import read_table
 
@@ -45,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix, with one row for each `copy` taken. Null is a source, and repeated rows each count."""
+    """The mix, with a row for each `copy` taken. Null is a source; repeated rows each count."""
     weights = mixing.weights_in_turn(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, queries.MIX_RECIPE)
 
@@ -63,9 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    no more than its part of one stage.
+    no more than its part of one stage. It is removed once the next one is complete.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Generations(keep=1)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.add(stage(spark, docs, sf_dir))
     return docs
