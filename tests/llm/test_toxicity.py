@@ -48,13 +48,13 @@ def test_later_links_use_the_probabilities_of_earlier_ones(chain):
     assert toxic > clean
 
 
-def test_out_of_fold_predictions_cannot_profit_from_memorised_examples():
-    numbers = np.arange(200)
-    one_word_each = Features.presence(numbers, numbers, 200, numbers)
+def test_out_of_fold_predictions_cannot_profit_from_memorised_examples(spark):
+    numbers = np.arange(200).repeat(2)
+    one_word_each = Features.presence(np.arange(400), numbers, 400, np.arange(200))
     truth = numbers // 4 % 2
-    fitted = LogisticModel.fit(one_word_each, truth, 2).probabilities(one_word_each)[:, 1]
-    assert ((fitted > 0.5) == truth).all()
-    assert toxicity._out_of_fold(one_word_each, truth, numbers % 4) == pytest.approx(0.5)
+    model, out_of_fold = toxicity._fitted_link(spark, one_word_each, truth, numbers % 4)
+    assert (model.probabilities(one_word_each).argmax(axis=1) == truth).all()
+    assert out_of_fold == pytest.approx(0.5)
 
 
 def test_logistic_fit_finds_the_rate_of_each_group():

@@ -60,8 +60,11 @@ class Features:
         return Features(self.columns, self.rows, self.values, self.shape[::-1])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        products = (self.values * column[self.columns] for column in dense.T)
-        return np.column_stack([np.bincount(self.rows, each, self.shape[0]) for each in products])
+        product = np.zeros((self.shape[0], dense.shape[1]), order="F")
+        for number in np.flatnonzero(dense.any(axis=0)):
+            terms = self.values * dense[:, number].take(self.columns)
+            product[:, number] = np.bincount(self.rows, terms, self.shape[0])
+        return product
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class LogisticModel:
         a bound on the curvature, so there is no rate to tune and a fit can be repeated exactly.
         """
         used = labels >= 0
-        truth = labels[:, None] == np.arange(classes)
+        truth = (np.arange(classes)[:, None] == labels).T
         design = features.beside(Features.of_column(np.ones(len(labels))))
         sizes = np.abs(design.values) * used[design.rows]
         row_sizes = np.bincount(design.rows, sizes, len(labels))
@@ -92,8 +95,10 @@ class LogisticModel:
 
         weights = ahead = np.zeros((design.shape[1], classes))
         for number in range(_STEPS):
-            errors = (softmax(design @ ahead) - truth) * used[:, None]
-            moved = ahead - step * (design.transposed() @ errors + l2 * ahead)
+            # Only differences between classes matter, so the first class needs no product.
+            errors = (softmax(design @ (ahead - ahead[:, :1])) - truth)[:, 1:] * used[:, None]
+            slopes = design.transposed() @ errors
+            moved = ahead - step * (np.column_stack([-slopes.sum(axis=1), slopes]) + l2 * ahead)
             moved -= np.clip(moved, -shrinkage, shrinkage)
             weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
         return cls(weights[:-1], weights[-1])

@@ -9,6 +9,8 @@ built-in Spark function; only the counts are shuffled, and documents are judged
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +29,7 @@ from tillhouse.llm.corpus import (
 
 _SYMBOL = r"[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so clutter shows whichever word it clings to.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = r"[^ \t\n\x0B\f\r{0}]+|[{0}]+".format(re.escape(string.punctuation))
 _REPEAT_WORDS = 3
 
 
@@ -98,8 +100,9 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(trusted_ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(_hashed_ngrams()).alias("gram"))
-        .groupBy(_bucket(F.col("gram"), rules).alias("bucket"))
+        .select("trusted", F.explode(_token_pairs()).alias("pair"))
+        .select("trusted", F.explode(F.array(_buckets(F.col("pair"), rules))).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
@@ -110,29 +113,32 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     return constant_array((round(math.log(ratio), 4) for ratio in ratios), "double")
 
 
-def _hashed_ngrams() -> Column:
-    """A hash of each token of the text, and of each token with the next one or the text's end."""
+def _token_pairs() -> Column:
+    """A number for each token: its hash, and in the high half that of the next one or the end."""
 
-    def with_pairs(hashes: Column) -> Column:
-        following = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.zip_with(hashes, following, lambda a, b: F.hash(a, b)))
+    def paired(tokens: Column) -> Column:
+        def pair(token: Column, place: Column) -> Column:
+            following = F.hash(F.get(tokens, place + 1)).cast("long")
+            return F.shiftleft(following, 32).bitwiseXOR(F.hash(token))
 
-    tokens = F.regexp_extract_all(or_empty(), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
+        return F.transform(tokens, pair)
 
+    return let(F.regexp_extract_all(or_empty(), F.lit(_TOKEN), 0), paired)
 
-def _bucket(gram: Column, rules: QualityRules) -> Column:
-    return gram.bitwiseAND(2**rules.bucket_bits - 1)
+
+def _buckets(pair: Column, rules: QualityRules) -> list[Column]:
+    """The bucket of a token, and that of the bigram which it begins."""
+    return [gram.bitwiseAND(2**rules.bucket_bits - 1) for gram in (pair, F.hash(pair))]
 
 
 def _score(log_ratios: Column, rules: QualityRules) -> Column:
-    def mean(grams: Column) -> Column:
-        total = F.aggregate(
-            grams, F.lit(0.0), lambda so_far, gram: so_far + log_ratios[_bucket(gram, rules)]
-        )
-        return total / F.greatest(F.size(grams), F.lit(1))
+    def add(so_far: Column, pair: Column) -> Column:
+        return sum((log_ratios[bucket] for bucket in _buckets(pair, rules)), so_far)
+
+    def mean(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.lit(0.0), add) / F.greatest(2 * F.size(pairs), F.lit(1))
 
-    return let(_hashed_ngrams(), mean)
+    return let(_token_pairs(), mean)
 
 
 def _counts(text_words: Column, windows: Column) -> Column:

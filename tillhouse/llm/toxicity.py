@@ -7,13 +7,13 @@ they can be trusted on texts that they have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.folders import materialize
@@ -117,20 +117,35 @@ def train_chain(
     by_link = pc.list_flatten(sample["truths"]).to_numpy().reshape(-1, len(categories)).T
     links = []
     for truth in by_link.repeat(2, axis=1):
-        links.append(LogisticModel.fit(features, truth, 2, _L1_PENALTY))
-        if len(links) < len(categories):
-            features = features.beside(Features.of_column(_out_of_fold(features, truth, fold)))
+        link, out_of_fold = _fitted_link(docs.sparkSession, features, truth, fold)
+        links.append(link)
+        features = features.beside(Features.of_column(out_of_fold))
     return ToxicityChain(tuple(categories), terms, links)
 
 
-def _out_of_fold(features: Features, truth: np.ndarray, fold: np.ndarray) -> np.ndarray:
-    """Each example's probability under a model that was fitted on the other folds."""
+def _fitted_link(
+    spark: SparkSession, features: Features, truth: np.ndarray, fold: np.ndarray
+) -> tuple[LogisticModel, np.ndarray]:
+    """A model of all examples, and each one's probability under a model of the other folds.
+
+    Every model is fitted by a task of its own.
+    """
+
+    def fit_without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = np.where(fold == batch["id"][0].as_py(), -1, truth)
+            model = LogisticModel.fit(features, known, 2, _L1_PENALTY)
+            yield batch.append_column("parameters", [np.append(model.weights, model.bias)])
+
+    count = int(fold.max(initial=-1)) + 2
+    tasks = spark.range(count, numPartitions=count)
+    fitted = sorted(tasks.mapInArrow(fit_without, "id long, parameters array<double>").collect())
+    parameters = np.reshape([row.parameters for row in fitted], (count, -1, 2))
+    *partial, whole = [LogisticModel(each[:-1], each[-1]) for each in parameters]
     predicted = np.zeros(len(truth))
-    for number in np.unique(fold):
-        held_out = fold == number
-        model = LogisticModel.fit(features, np.where(held_out, -1, truth), 2, _L1_PENALTY)
-        predicted[held_out] = model.probabilities(features)[held_out, 1]
-    return predicted
+    for number, model in enumerate(partial):
+        predicted[fold == number] = model.probabilities(features)[fold == number, 1]
+    return whole, predicted
 
 
 def _terms(texts: pa.Array) -> list[pa.Array]:
