@@ -78,30 +78,45 @@ def drop_low_quality(
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
-    score = _score(_log_ratios(docs, trusted, rules), rules)
+    text_words, n_words = F.col("words"), F.col("n_words")
     split = docs.select(carried, or_empty().alias("text"), words().alias("words"))
-    windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
-    measures = _counts(F.col("words"), F.col("windows")).alias("counts"), score.alias("score")
-    # A generator keeps the optimizer from computing the measures again for a filter on them.
-    measured = windowed.select(windowed[0], F.inline(F.array(F.struct(*measures))))
-    counts = F.col("counts")
-    base_failed = (counts.n_words < rules.min_words) | (
-        100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
+    windowed = split.withColumn("windows", _sorted_windows(text_words))
+    repeats = let(_repeated_window_starts(text_words, F.col("windows")), _covered_words)
+    decisive = F.struct(
+        F.size(text_words).cast("long").alias("n_words"),
+        repeats.cast("long").alias("n_repeat_words"),
+        _score(_log_ratios(docs, trusted, rules), rules).alias("score"),
+    )
+    # A generator keeps the optimizer from computing these measures again for a filter on them.
+    measured = windowed.select("*", F.inline(F.array(decisive)))
+    base_failed = (n_words < rules.min_words) | (
+        100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    kept = ~base_failed & (F.col("score") >= rules.min_score)
     return measured.select(
-        measured[0], "counts.*", base_failed.alias("base_failed"), kept.alias("kept"), "score"
+        measured[0],
+        n_words,
+        F.length(F.concat_ws("", text_words)).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
+        _duplicate_lines().cast("long").alias("n_dup_lines"),
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & (F.col("score") >= rules.min_score)).alias("kept"),
+        "score",
     )
 
 
 def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column:
     """A constant array: for each bucket, the log of its trusted over its corpus probability."""
     trusted_ids = training_sample(trusted.select("doc_id"), rules.max_trusted)
+    buckets = _buckets(F.hash("token"), F.hash(F.get("tokens", F.col("place") + 1)), rules)
+    # Without lambdas the whole count is compiled. An inner explode would split each text twice.
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(trusted_ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(_token_pairs()).alias("pair"))
-        .select("trusted", F.explode(F.array(_buckets(F.col("pair"), rules))).alias("bucket"))
+        .select("trusted", _tokens().alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .where(F.col("token").isNotNull())
+        .select("trusted", F.explode(F.array(buckets)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -113,58 +128,51 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     return constant_array((round(math.log(ratio), 4) for ratio in ratios), "double")
 
 
-def _token_pairs() -> Column:
-    """A number for each token: its hash, and in the high half that of the next one or the end."""
-
-    def paired(tokens: Column) -> Column:
-        def pair(token: Column, place: Column) -> Column:
-            following = F.hash(F.get(tokens, place + 1)).cast("long")
-            return F.shiftleft(following, 32).bitwiseXOR(F.hash(token))
-
-        return F.transform(tokens, pair)
+def _tokens() -> Column:
+    return F.regexp_extract_all(or_empty(), F.lit(_TOKEN), 0)
 
-    return let(F.regexp_extract_all(or_empty(), F.lit(_TOKEN), 0), paired)
 
-
-def _buckets(pair: Column, rules: QualityRules) -> list[Column]:
-    """The bucket of a token, and that of the bigram which it begins."""
-    return [gram.bitwiseAND(2**rules.bucket_bits - 1) for gram in (pair, F.hash(pair))]
+def _buckets(token: Column, following: Column, rules: QualityRules) -> list[Column]:
+    """From the hashes of a token and the next: the bucket of the first, and that of the bigram."""
+    bigram = F.shiftright(token, 16).bitwiseXOR(following)
+    return [gram.bitwiseAND(2**rules.bucket_bits - 1) for gram in (token, bigram)]
 
 
 def _score(log_ratios: Column, rules: QualityRules) -> Column:
-    def add(so_far: Column, pair: Column) -> Column:
-        return sum((log_ratios[bucket] for bucket in _buckets(pair, rules)), so_far)
+    def evidence(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(token, following, rules)
+        return log_ratios[unigram] + log_ratios[bigram]
 
-    def mean(pairs: Column) -> Column:
-        return F.aggregate(pairs, F.lit(0.0), add) / F.greatest(2 * F.size(pairs), F.lit(1))
+    def mean(hashes: Column) -> Column:
+        end_of_text = F.hash(F.lit(None))
+        terms = F.zip_with(hashes, _after_first(F.array_append(hashes, end_of_text)), evidence)
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+        return total / F.greatest(2 * F.size(hashes), F.lit(1))
 
-    return let(_token_pairs(), mean)
+    return let(F.transform(_tokens(), lambda token: F.hash(token)), mean)
 
 
-def _counts(text_words: Column, windows: Column) -> Column:
-    lines = F.filter(F.split(or_empty(), "\n"), lambda line: line.rlike(WORD))
-    counts = {
-        "n_words": F.size(text_words),
-        "word_chars": F.length(F.concat_ws("", text_words)),
-        "n_symbols": F.regexp_count(or_empty(), F.lit(_SYMBOL)),
-        "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": let(_repeated_window_starts(text_words, windows), _covered_words),
-    }
-    return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+def _after_first(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
 
 
-def _window_at(text_words: Column, start: Column) -> list[Column]:
-    return [text_words[start + step if step else start] for step in range(_REPEAT_WORDS)]
+def _duplicate_lines() -> Column:
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    return let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
 def _sorted_windows(text_words: Column) -> Column:
     """Each window as one number, with its hash in the high half and its start in the low one."""
 
-    def numbered(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.hash(*_window_at(text_words, start)).cast("long"), 32) + start
+    def numbered(hashes: Column) -> Column:
+        def number(_: Column, start: Column) -> Column:
+            window = F.xxhash64(*[hashes[start + step] for step in range(_REPEAT_WORDS)])
+            return F.shiftleft(window, 32).bitwiseOR(start)
+
+        count = F.greatest(F.size(hashes) - _REPEAT_WORDS + 1, F.lit(0))
+        return F.transform(F.slice(hashes, 1, count), number)
 
-    count = F.greatest(F.size(text_words) - _REPEAT_WORDS + 1, F.lit(0))
-    return F.sort_array(F.transform(F.slice(text_words, 1, count), numbered))
+    return F.sort_array(let(F.transform(text_words, lambda word: F.hash(word)), numbered))
 
 
 def _repeated_window_starts(text_words: Column, windows: Column) -> Column:
@@ -172,21 +180,22 @@ def _repeated_window_starts(text_words: Column, windows: Column) -> Column:
 
     def spelled(window: Column) -> Column:
         start = window.bitwiseAND(2**31 - 1).cast("int")
-        phrase = F.concat_ws(" ", *_window_at(text_words, start))
+        phrase = F.concat_ws(" ", *[text_words[start + step] for step in range(_REPEAT_WORDS)])
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     candidates = _beside_an_equal(windows, lambda window: F.shiftright(window, 32))
-    in_order = F.sort_array(F.transform(candidates, spelled))
+    in_order = F.sort_array(F.transform(F.array_distinct(candidates), spelled))
     repeated = let(in_order, lambda each: _beside_an_equal(each, lambda window: window.phrase))
     return F.sort_array(repeated["start"])
 
 
 def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    def has_equal(own: Column, place: Column) -> Column:
-        before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
-        return (key(own) == before) | (key(own) == after)
+    """Both items of all neighbours with equal keys, so twice those that have two such."""
+
+    def both(own: Column, following: Column) -> Column:
+        return F.when(key(own) == key(following), F.array(own, following))
 
-    return F.filter(ordered, has_equal)
+    return F.flatten(F.array_compact(F.zip_with(ordered, _after_first(ordered), both)))
 
 
 def _covered_words(starts: Column) -> Column:
