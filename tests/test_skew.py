@@ -19,9 +19,10 @@ def parents(spark):
     return spark.range(170).selectExpr("id % 150 AS key", "id AS payload")
 
 
+@pytest.mark.parametrize("has_copies", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(as_if_large, children, parents, how):
-    salted = lookup(children, parents, ["key"], "id", how)
+def test_salted_lookup_equals_a_plain_join(as_if_large, children, parents, how, has_copies):
+    salted = lookup(children, parents, ["key"], "id", how, has_copies)
     assert bag(salted) == bag(children.join(parents, "key", how))
 
 
@@ -30,10 +31,14 @@ def test_with_children_equals_a_left_join(as_if_large, children, parents):
     assert bag(joined) == bag(parents.join(children, "key", "left"))
 
 
-def test_no_task_gets_the_whole_hot_key(spark, as_if_large, children, parents):
+@pytest.mark.parametrize("has_copies", [False, True])
+def test_no_task_gets_the_whole_hot_key(spark, as_if_large, children, parents, has_copies):
+    if has_copies:
+        children = children.repartition(24).selectExpr("key", "IF(key = 7, 0, id) AS id")
     many_tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}
     with settings(spark, many_tasks):
-        joined = lookup(children, parents.dropDuplicates(["key"]), ["key"], "id", "left")
+        unique = parents.dropDuplicates(["key"])
+        joined = lookup(children, unique, ["key"], "id", "left", has_copies)
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()
     assert max(task[1] for task in tasks) < 6_000 / 10
 

@@ -83,27 +83,43 @@ def join_aligned(
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    has_copies: bool = False,
 ) -> DataFrame:
     """Join rows to their parents, where one parent may have a large share of all the rows.
 
     Small parents are broadcast. Otherwise the rows of each hot key are salted by `spread_by`, a
     column that varies within a key, over a number of tasks that follows the key's share. Only the
     parents of hot keys are copied. `how` is inner, left, left_semi or left_anti.
+
+    No column varies among the copies of one row. If the input `has_copies`, its keys are therefore
+    counted in full, and copies are parted by the task that reads them.
     """
     keys = list(on)
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), keys, how)
 
-    sample = probe(rows.select(*keys, spread_by), spread_by)
-    hot_keys = sample.groupBy(*keys).agg(F.count("*").alias("_ways")).where(F.col("_ways") > 1)
+    if has_copies:
+        share = F.col("_rows") / rows.select(F.count("*")).scalar()
+        due = F.floor(share * probe_size(rows.sparkSession)).alias("_ways")
+        shares = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).select(*keys, due)
+        lot = F.hash(spread_by, F.spark_partition_id())
+    else:
+        sample = probe(rows.select(*keys, spread_by), spread_by)
+        shares = sample.groupBy(*keys).agg(F.count("*").alias("_ways"))
+        lot = F.hash(spread_by)
+    hot_keys = shares.where(F.col("_ways") > 1)
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_ways")
 
-    scattered = salted(rows, F.pmod(F.hash(spread_by), ways))
+    scattered = salted(rows, F.pmod(lot, ways))
     copied = salted(parents, F.explode(F.sequence(F.lit(0), ways - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -65,7 +65,8 @@ def join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of a known product with its name. Items stay in place while products are few."""
     shop = Shop.from_export(spark, data_dir)
     items = shop.items.select("product_id", *ITEM_KEY, "price_usd")
-    return lookup(items, shop.products.drop("created_at"), ["product_id"], "order_item_id")
+    names = shop.products.drop("created_at")
+    return lookup(items, names, ["product_id"], "order_item_id", has_copies=True)
 
 
 def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
