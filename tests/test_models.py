@@ -216,8 +216,7 @@ def test_offers_are_taken_up_about_as_often_as_best_sellers(shop, sample_dir, wa
     assert quality(warehouse, recommendations.TABLE_NAME)["hits"] == hits
 
 
-def test_later_orders_affect_no_offer(spark, awkward_dir, warehouse):
-    shop = Shop.from_export(spark, awkward_dir)
+def test_later_orders_affect_no_offer(shop, warehouse):
     early_orders = shop.orders.where(before(TRAINING_CUTOFF))
     assert not shop.orders.where(~before(TRAINING_CUTOFF)).isEmpty()
     offers, blind = (
