@@ -31,7 +31,10 @@ CUE_WORDS = {
 # A word is a feature if its G statistic against some category reaches this; by chance, about one
 # word in ten thousand does.
 _MIN_EVIDENCE = 15.0
+# It must also multiply the category's odds by this, or a large sample lets in every common word.
+_MIN_ODDS_RATIO = 3.0
 _L1_PENALTY = 0.5
+_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,8 @@ def train_chain(
 
     `categories` gives each link's name and truth, in chain order, as an expression over `text` and
     the columns of `labels`, which match documents by `doc_id`. Rows with a null id are left
-    out, as is a null truth from its own link; repeated rows count once. Without any labels every
-    probability is one half.
+    out, as is a null truth from its own link; repeated rows and copies count once. Without any
+    labels every probability is one half.
     """
     chosen = training_sample(labels.drop("text"), max_rows)
     truths = F.array(*[F.coalesce(truth.cast("int"), F.lit(-1)) for truth in categories.values()])
@@ -96,13 +99,16 @@ def train_chain(
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", truths.alias("truths"), "text")
     )
-    # Copies of a text have the same lot and fold, so they cannot vouch for each other.
+    # Copies and most near copies share their lowest word hashes. One of them stands for all, or
+    # they would vouch for each other across folds, and every word in them would seem telling.
+    lot = F.xxhash64(F.slice(F.sort_array("terms"), 1, _SKETCH_WORDS)).alias("lot")
     examples = materialize(
         map_texts(labelled, _terms, "terms array<long>")
         .select("doc_id", "truths", F.array_distinct("terms").alias("terms"))
         .groupBy("doc_id")
-        .agg(F.max(F.struct(F.xxhash64("terms").alias("lot"), "truths", "terms")).alias("example"))
-        .select("example.*")
+        .agg(F.max(F.struct(lot, "truths", "terms")).alias("example"))
+        .groupBy("example.lot", "example.truths")
+        .agg(F.max("example.terms").alias("terms"))
     )
     terms = _telling_terms(examples, len(categories), max_terms)
     known = F.array_intersect("terms", constant_array(terms, "long"))
@@ -168,7 +174,8 @@ def _telling_terms(examples: DataFrame, links: int, max_terms: int) -> np.ndarra
             return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
         g = part(F.sum(truth), rate) + part(F.count(truth) - F.sum(truth), 1 - rate)
-        return F.when(F.avg(truth) > rate, g)
+        odds = _MIN_ODDS_RATIO * rate / (1 - rate)
+        return F.when(F.avg(truth) > odds / (1 + odds), g)
 
     scores = [evidence(*pair) for pair in zip(truths, rates) if pair[1] and pair[1] < 1]
     best = (
