@@ -53,10 +53,17 @@ def drop_near_duplicates(
     It is the row with the smallest id. A hash of the contents decides among equal or null ids, and
     of repeated rows one stays.
     """
-    firsts = _grouped(docs, shingle_words, max_distance).where(F.col("doc") == F.col("first"))
-    kept = docs.select(whole_row(), doc_key()).join(firsts.select("doc").distinct(), "doc", "semi")
-    contents = F.xxhash64(F.col("row").cast("string"))
-    return top_per_group(kept, "doc", [contents], 1).select("row.*")
+    contested = materialize(
+        _grouped(docs, shingle_words, max_distance)
+        .groupBy("doc", (F.col("doc") == F.col("first")).alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+    )
+    # Texts have to meet only where several rows share the id and text that their group keeps.
+    rows = docs.select(whole_row(), doc_key())
+    tied = rows.join(materialize(contested.where("is_first").select("doc")), "doc", "semi")
+    chosen = top_per_group(tied, "doc", [F.xxhash64(F.col("row").cast("string"))], 1)
+    return rows.join(contested, "doc", "anti").select("row.*").union(chosen.select("row.*"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
