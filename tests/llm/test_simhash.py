@@ -65,3 +65,18 @@ def test_one_row_of_each_group_stays(spark):
     result = simhash.drop_near_duplicates(docs)
     assert bag(result["doc_id", "text"]) == bag(kept)
     assert has_its_extras(result, docs)
+
+
+def test_rows_that_tie_on_id_and_text_leave_one_only_if_they_lead_their_group(spark, as_if_large):
+    copied, alone, unnamed = ("ships leave at dawn", "bread needs more salt", "rain fell all week")
+    rows = [
+        *[(1, copied, note) for note in ("a", "a", "b")],
+        *[(2, copied.upper(), note) for note in ("c", "c", "d")],
+        (None, copied, "e"),
+        (3, alone, "f"),
+        *[(None, unnamed, note) for note in ("g", "h")],
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_first string")
+    kept = [tuple(row) for row in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and set(kept) <= set(rows)
+    assert {row[:2] for row in kept} == {(1, copied), (3, alone), (None, unnamed)}
