@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.audits.storage import verdict_on_largest
 from tillhouse.functions.numbers import percent_of, sum_counts
 from tillhouse.operators.frames import labelled, small_table, top_per_group, union_all
+from tillhouse.operators.shares import aggregate_in_shares
 from tillhouse.operators.sketches import quantiles
 from tillhouse.schema import FACT_TABLES, ID, JOINS, TABLES, Join, TableSpec
 from tillhouse.sources.shop import Shop
@@ -60,8 +61,7 @@ def key_candidates(
     )
     candidate = ["table_name", "column_name"]
     per_bucket = (
-        values.groupBy(*candidate, "value")
-        .agg(F.count("*").alias("rows"))
+        aggregate_in_shares(values, [*candidate, "value"], F.count("*").alias("rows"))
         .groupBy(*candidate, F.pmod(F.hash("value"), F.lit(buckets)))
         .agg(
             F.sum("rows").alias("rows"),
