@@ -79,3 +79,12 @@ def test_hot_and_null_keys_are_one_group_each_whatever_the_sample_says(spark, mi
 
 def test_candidate_keys_are_counted_in_shares(spark, busy_dir):
     assert_right_and_in_shares(spark, "distribution_key_profile", busy_dir)
+
+
+def test_bucket_count_follows_the_rows_and_ordinary_buckets_stay_in_place(spark, busy_dir):
+    placed = QUERIES["layout_hash"](spark, busy_dir)
+    assert "Bucketed: true" in executed_plan(placed)
+    assert placed.select("bucket").distinct().count() >= VIEWS / SHARE
+    per_key = spark.read.parquet(f"{busy_dir}/{PAGEVIEWS.name}.parquet").groupBy(placed.columns[0])
+    expected = per_key.agg(F.count("*"), F.count_distinct(PAGEVIEWS.primary_key))
+    assert bag(placed.drop("bucket")) == bag(expected)

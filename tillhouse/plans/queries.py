@@ -202,15 +202,16 @@ def load_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store pageviews by session, and show the bucket in which each session's rows lie."""
-    return (
-        scratch.loaded(spark, data_dir, PAGEVIEWS)
-        .table_with_buckets(PAGEVIEWS.name)
-        .groupBy(PAGEVIEWS.layout_key, "bucket")
-        .agg(
+    warehouse = scratch.loaded(spark, data_dir, PAGEVIEWS)
+    bucket = warehouse.layout(PAGEVIEWS.name).stored_bucket().alias("bucket")
+
+    def placed(pageviews: DataFrame) -> DataFrame:
+        return pageviews.groupBy(PAGEVIEWS.layout_key, bucket).agg(
             F.count("*").alias("row_count"),
             F.count_distinct(PAGEVIEWS.primary_key).alias("distinct_pageviews"),
         )
-    )
+
+    return warehouse.shop.per_key(placed, PAGEVIEWS)
 
 
 def layout_random(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ from tillhouse.warehouse import scratch
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route CSV records to their tables or to quarantine, and count what each table got."""
-    warehouse = scratch.empty(spark, data_dir, CSV_RECORDS)
+    warehouse = scratch.for_stream(spark, data_dir, CSV_RECORDS)
     loads.ingest_csv(stream_export(spark, data_dir, CSV_RECORDS), warehouse).drain()
     return loads.ingest_audit(warehouse)
 
 
 def stream_pageview_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a feed that repeats and delays pageviews, storing each exactly once."""
-    warehouse = scratch.empty(spark, data_dir, PAGEVIEWS)
+    warehouse = scratch.for_stream(spark, data_dir, PAGEVIEWS)
     loads.load_once(stream_export(spark, data_dir, PAGEVIEWS), PAGEVIEWS, warehouse).drain()
     return warehouse.table(PAGEVIEWS.name)
 
@@ -33,40 +33,42 @@ def stream_hourly_device_traffic(spark: SparkSession, data_dir: str) -> DataFram
     """Hourly pageviews per session for each device type, from the pageview feed."""
     pageviews = stream_export(spark, data_dir, PAGEVIEWS)
     sessions = read_export(spark, data_dir, SESSIONS)
-    warehouse = scratch.empty(spark, data_dir, PAGEVIEWS)
+    warehouse = scratch.for_stream(spark, data_dir, PAGEVIEWS)
     return _drained(summaries.hourly_device_traffic(pageviews, sessions, warehouse))
 
 
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and revenue per product name, from the feed of sold items."""
     items, products = stream_export(spark, data_dir, ITEMS), read_export(spark, data_dir, PRODUCTS)
-    return _drained(summaries.product_sales(items, products, scratch.empty(spark, data_dir, ITEMS)))
+    warehouse = scratch.for_stream(spark, data_dir, ITEMS)
+    return _drained(summaries.product_sales(items, products, warehouse))
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's visits, separated by more than 30 idle minutes."""
     pageviews = stream_export(spark, data_dir, PAGEVIEWS)
-    return _drained(summaries.visit_windows(pageviews, scratch.empty(spark, data_dir, PAGEVIEWS)))
+    warehouse = scratch.for_stream(spark, data_dir, PAGEVIEWS)
+    return _drained(summaries.visit_windows(pageviews, warehouse))
 
 
 def stream_user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per visitor, upserted from the session feed."""
     sessions = stream_export(spark, data_dir, SESSIONS)
-    job = summaries.user_profiles(sessions, scratch.empty(spark, data_dir, SESSIONS))
+    job = summaries.user_profiles(sessions, scratch.for_stream(spark, data_dir, SESSIONS))
     return _drained(job).drop("first_session_id", "last_session_id")
 
 
 def stream_conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion report, kept current from the session and order feeds."""
     sessions, orders = (stream_export(spark, data_dir, table) for table in (SESSIONS, ORDERS))
-    warehouse = scratch.empty(spark, data_dir, SESSIONS, ORDERS)
+    warehouse = scratch.for_stream(spark, data_dir, SESSIONS, ORDERS)
     return _drained(matches.conversion_by_source(sessions, orders, warehouse))
 
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds matched to the items they pay back within a 30-day return period."""
     items, refunds = (stream_export(spark, data_dir, table) for table in (ITEMS, REFUNDS))
-    warehouse = scratch.empty(spark, data_dir, ITEMS, REFUNDS)
+    warehouse = scratch.for_stream(spark, data_dir, ITEMS, REFUNDS)
     return _drained(matches.refund_matches(items, refunds, warehouse))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_name
 from tillhouse.operators.frames import estimated_bytes, small_table
+from tillhouse.operators.shares import rows_per_task
 
 _POLICY_PROPERTY = "tillhouse.policy"
 _BUCKETS_PROPERTY = "tillhouse.buckets"
@@ -157,5 +158,17 @@ def hot_buckets(bucket_rows: Sequence[int]) -> set[int]:
 def bucket_count_for(*tables: DataFrame) -> int:
     """A power of two that keeps all cores busy and the largest table's buckets near 256 MiB."""
     by_size = math.ceil(max(map(estimated_bytes, tables)) / _BYTES_PER_BUCKET)
-    wanted = max(2, by_size, tables[0].sparkSession.sparkContext.defaultParallelism)
-    return min(1 << (wanted - 1).bit_length(), _MOST_BUCKETS)
+    return _bucket_count(max(by_size, tables[0].sparkSession.sparkContext.defaultParallelism))
+
+
+def bucket_count_by_rows(*tables: DataFrame) -> int:
+    """A power of two at which one task can sort or group a bucket of the largest table in memory.
+
+    File sizes do not tell: 256 MiB of Parquet can hold tens of millions of narrow rows.
+    """
+    most_rows = max(table.count() for table in tables)
+    return _bucket_count(math.ceil(most_rows / rows_per_task(tables[0].sparkSession)))
+
+
+def _bucket_count(wanted: int) -> int:
+    return min(1 << (max(wanted, 2) - 1).bit_length(), _MOST_BUCKETS)

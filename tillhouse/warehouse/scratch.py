@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.schema import TableSpec
 from tillhouse.sources.shop import Shop, read_export
-from tillhouse.warehouse.layout import bucket_count_for
+from tillhouse.warehouse.layout import bucket_count_by_rows, bucket_count_for
 from tillhouse.warehouse.tables import Warehouse
 
 
@@ -14,10 +14,18 @@ def empty(
     spark: SparkSession, data_dir: str, *tables: TableSpec, buckets: int | None = None
 ) -> Warehouse:
     """A warehouse without tables, by default with enough buckets for these ones of the export."""
-    buckets = buckets or bucket_count_for(*[read_export(spark, data_dir, t) for t in tables])
+    if not buckets:
+        exports = [read_export(spark, data_dir, table) for table in tables]
+        buckets = max(bucket_count_for(*exports), bucket_count_by_rows(*exports))
     return Warehouse.scratch(spark, buckets)
 
 
+def for_stream(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+    """Like `empty`, but with few, large buckets, as a stream keeps a state store open for each."""
+    exports = [read_export(spark, data_dir, table) for table in tables]
+    return empty(spark, data_dir, buckets=bucket_count_for(*exports))
+
+
 def loaded(
     spark: SparkSession, data_dir: str, *tables: TableSpec, buckets: int | None = None
 ) -> Warehouse:
