@@ -88,3 +88,9 @@ def test_bucket_count_follows_the_rows_and_ordinary_buckets_stay_in_place(spark,
     per_key = spark.read.parquet(f"{busy_dir}/{PAGEVIEWS.name}.parquet").groupBy(placed.columns[0])
     expected = per_key.agg(F.count("*"), F.count_distinct(PAGEVIEWS.primary_key))
     assert bag(placed.drop("bucket")) == bag(expected)
+
+
+def test_no_task_builds_the_facts_of_more_than_its_share_of_sessions(spark, busy_dir):
+    facts = QUERIES["session_facts"](spark, busy_dir)
+    assert max(rows for _, rows in facts.groupBy(F.input_file_name()).count().collect()) < SHARE
+    assert_same_rows(facts.toArrow(), run_definition("session_facts", busy_dir))
