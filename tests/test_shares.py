@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, executed_plan, run_definition, write_export
+from tillhouse.audits.advice import layout_advice
+from tillhouse.audits.keys import key_candidates
 from tillhouse.catalogue import QUERIES
 from tillhouse.operators.shares import (
     ROWS_PER_TASK_SETTING,
@@ -16,6 +18,7 @@ from tillhouse.operators.shares import (
 )
 from tillhouse.schema import ORDERS, PAGEVIEWS, SESSIONS
 from tillhouse.session import settings
+from tillhouse.sources.shop import Shop
 
 SHARE = 500
 VIEWS = 8_000
@@ -94,3 +97,11 @@ def test_no_task_builds_the_facts_of_more_than_its_share_of_sessions(spark, busy
     facts = QUERIES["session_facts"](spark, busy_dir)
     assert max(rows for _, rows in facts.groupBy(F.input_file_name()).count().collect()) < SHARE
     assert_same_rows(facts.toArrow(), run_definition("session_facts", busy_dir))
+
+
+def test_layout_advice_is_the_same_when_keys_are_counted_in_shares(spark, busy_dir):
+    shop = Shop.from_export(spark, busy_dir)
+    assert most_tasks(key_candidates(shop, 16)) >= VIEWS / SHARE
+    in_shares = bag(layout_advice(shop, 16))
+    with settings(spark, {ROWS_PER_TASK_SETTING: 10**9}):
+        assert in_shares == bag(layout_advice(shop, 16))
