@@ -105,3 +105,7 @@ def test_layout_advice_is_the_same_when_keys_are_counted_in_shares(spark, busy_d
     in_shares = bag(layout_advice(shop, 16))
     with settings(spark, {ROWS_PER_TASK_SETTING: 10**9}):
         assert in_shares == bag(layout_advice(shop, 16))
+
+
+def test_ids_of_each_day_are_counted_in_shares(spark, busy_dir):
+    assert_right_and_in_shares(spark, "daily_load_volume", busy_dir)

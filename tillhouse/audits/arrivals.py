@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import date_of, seconds_between
 from tillhouse.operators.frames import fill_missing_dates, labelled, small_table, union_all
 from tillhouse.operators.sequences import max_before, with_running
+from tillhouse.operators.shares import aggregate_in_shares
 from tillhouse.reports.facts import not_null
 from tillhouse.schema import FACT_TABLES, TableSpec
 from tillhouse.sources.shop import Shop
@@ -48,10 +49,13 @@ def late_row_audit(shop: Shop, tables: Sequence[TableSpec] = FACT_TABLES) -> Dat
 
 def daily_load_volume(shop: Shop, tables: Sequence[TableSpec] = FACT_TABLES) -> DataFrame:
     """Each table's rows on every date against the week before, to show missing or doubled days."""
+    dated = _timed_rows(shop, tables).select(
+        "table_name", date_of("created_at").alias("activity_date"), "row_id"
+    )
     daily = (
-        _timed_rows(shop, tables)
-        .groupBy("table_name", date_of("created_at").alias("activity_date"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("row_id").alias("distinct_ids"))
+        aggregate_in_shares(dated, dated.columns, F.count("*").alias("copies"))
+        .groupBy("table_name", "activity_date")
+        .agg(F.sum("copies").alias("row_count"), F.count("row_id").alias("distinct_ids"))
     )
     week = Window.partitionBy("table_name").orderBy("activity_date").rowsBetween(-7, -1)
     mean = F.when(F.count("*").over(week) == 7, F.avg("distinct_ids").over(week))
