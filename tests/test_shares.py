@@ -16,9 +16,11 @@ from tillhouse.operators.shares import (
     aggregate_in_shares,
     distinct_in_shares,
 )
+from tillhouse.plans.incremental import remove_copies
 from tillhouse.schema import ORDERS, PAGEVIEWS, SESSIONS
 from tillhouse.session import settings
 from tillhouse.sources.shop import Shop
+from tillhouse.warehouse import Layout
 
 SHARE = 500
 VIEWS = 8_000
@@ -109,3 +111,18 @@ def test_layout_advice_is_the_same_when_keys_are_counted_in_shares(spark, busy_d
 
 def test_ids_of_each_day_are_counted_in_shares(spark, busy_dir):
     assert_right_and_in_shares(spark, "daily_load_volume", busy_dir)
+
+
+def test_copies_are_found_bucket_by_bucket_beside_a_hot_key(spark, warehouse, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    warehouse.replace("t", rows.union(rows.where("id < 100")), Layout.hashed("key", 16))
+    plans, replace = [], warehouse.replace
+
+    def replace_and_note_plan(name, cleaned, layout, sized_by):
+        plans.append(executed_plan(cleaned))
+        return replace(name, cleaned, layout, sized_by)
+
+    monkeypatch.setattr(warehouse, "replace", replace_and_note_plan)
+    assert bag(remove_copies(warehouse, "t")) == [("t", 6_100, 6_000, 100, 2)]
+    assert "Bucketed: true" in plans[0]
+    assert bag(warehouse.table("t")) == bag(rows)

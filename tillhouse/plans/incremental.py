@@ -78,13 +78,15 @@ def reload_days(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 def remove_copies(warehouse: Warehouse, name: str) -> DataFrame:
     """Rewrite a table with every row once, if it has copies, and return one row on what went."""
-    stored = warehouse.table(name)
-    copies = stored.groupBy(stored.columns).agg(F.count("*").alias("copies"))
+    stored, layout = warehouse.table(name), warehouse.layout(name)
+    copies = warehouse.per_key(
+        lambda rows: rows.groupBy(rows.columns).agg(F.count("*").alias("copies")), layout.key, name
+    )
     before, repeated, most = copies.agg(
         sum_counts("copies"), F.count_if(F.col("copies") > 1), F.zeroifnull(F.max("copies"))
     ).first()
     if repeated:
-        stored = warehouse.replace(name, stored.distinct(), warehouse.layout(name), sized_by=stored)
+        stored = warehouse.replace(name, copies.drop("copies"), layout, sized_by=stored)
     figures = stored.agg(
         F.lit(before).cast("bigint").alias("rows_before"),
         F.count("*").alias("rows_after"),
