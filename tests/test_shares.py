@@ -126,3 +126,7 @@ def test_copies_are_found_bucket_by_bucket_beside_a_hot_key(spark, warehouse, mo
     assert bag(remove_copies(warehouse, "t")) == [("t", 6_100, 6_000, 100, 2)]
     assert "Bucketed: true" in plans[0]
     assert bag(warehouse.table("t")) == bag(rows)
+
+
+def test_visitors_of_each_campaign_are_counted_in_shares(spark, busy_dir):
+    assert_right_and_in_shares(spark, "campaign_rollup", busy_dir)
