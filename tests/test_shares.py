@@ -130,3 +130,7 @@ def test_copies_are_found_bucket_by_bucket_beside_a_hot_key(spark, warehouse, mo
 
 def test_visitors_of_each_campaign_are_counted_in_shares(spark, busy_dir):
     assert_right_and_in_shares(spark, "campaign_rollup", busy_dir)
+
+
+def test_children_meet_their_parents_in_shares(spark, busy_dir):
+    assert_right_and_in_shares(spark, "relationship_audit", busy_dir)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import sum_counts, sum_money
 from tillhouse.operators.frames import labelled, union_all
 from tillhouse.operators.sequences import count_before, last_before, sum_before, with_running
+from tillhouse.operators.shares import aggregate_in_shares, distinct_in_shares
 from tillhouse.operators.skew import lookup
 from tillhouse.reports.facts import SESSION, not_null
 from tillhouse.schema import LINKS, Link
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop
 
 
@@ -23,21 +25,29 @@ def relationship_audit(shop: Shop, links: Sequence[Link] = LINKS) -> DataFrame:
     """For each link between tables: null links, orphans, childless parents and widest fan-out."""
 
     def audit(link: Link) -> DataFrame:
-        children = (
-            shop[link.child]
-            .select(link.child.primary_key, F.col(link.column).alias("id"))
-            .distinct()
-            .groupBy("id")
-            .agg(F.count("*").alias("children"))
+        children = shop[link.child].select(
+            F.col(link.child.primary_key).alias("child"), F.col(link.column).alias("id")
+        )
+        parents = shop[link.parent].select(F.col(link.parent.primary_key).alias("id"))
+
+        def with_parents(rows: DataFrame) -> DataFrame:
+            marked = rows.select("id", F.lit(False).alias("is_parent"))
+            return marked.unionByName(parents.withColumn("is_parent", F.lit(True)))
+
+        per_id = aggregate_in_shares(
+            with_parents(distinct_in_shares(children)),
+            ["id"],
+            F.count_if(~F.col("is_parent")).alias("children"),
+            F.bool_or("is_parent").alias("known"),
+            sized_by=with_parents(children),
         )
-        parents = shop[link.parent].select(link.parent.primary_key, F.lit(True)).distinct()
         count, has_link = F.col("children"), F.col("id").isNotNull()
-        has_parent = F.col("known").isNotNull()
-        figures = children.join(parents.toDF("id", "known"), "id", "full").agg(
+        has_parent = has_link & F.col("known")
+        figures = per_id.agg(
             sum_counts(count).alias("child_rows"),
             sum_counts(F.when(~has_link, count)).alias("null_links"),
             sum_counts(F.when(has_link & ~has_parent, count)).alias("orphan_rows"),
-            F.count_if(count.isNull()).alias("childless_parents"),
+            F.count_if(F.col("known") & ~(has_link & (count > 0))).alias("childless_parents"),
             F.zeroifnull(F.max(F.when(has_parent, count))).alias("max_children"),
         )
         return labelled(
@@ -47,7 +57,7 @@ def relationship_audit(shop: Shop, links: Sequence[Link] = LINKS) -> DataFrame:
             parent_table=link.parent.name,
         )
 
-    return union_all(map(audit, links))
+    return union_all(in_parallel(shop[links[0].child].sparkSession, audit, links))
 
 
 def order_totals_reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
