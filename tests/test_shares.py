@@ -134,3 +134,15 @@ def test_visitors_of_each_campaign_are_counted_in_shares(spark, busy_dir):
 
 def test_children_meet_their_parents_in_shares(spark, busy_dir):
     assert_right_and_in_shares(spark, "relationship_audit", busy_dir)
+
+
+def test_repeated_rows_are_dropped_in_shares_before_they_are_stored(
+    spark, busy_dir, warehouse, monkeypatch
+):
+    shop, offered = Shop.from_export(spark, busy_dir), []
+    warehouse.store(shop, [PAGEVIEWS], distinct=True)
+    assert bag(warehouse.shop.pageviews) == bag(shop.pageviews.distinct())
+
+    monkeypatch.setattr(warehouse, "replace", lambda _, rows, *rest, sized_by: offered.append(rows))
+    warehouse.store(shop, [PAGEVIEWS], distinct=True)
+    assert most_tasks(offered[0]) >= 0.8 * VIEWS / SHARE

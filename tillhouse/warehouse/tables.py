@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.functions.text import sql_name, sql_string
+from tillhouse.operators.shares import distinct_in_shares
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schema import TableSpec
 from tillhouse.session import in_parallel, settings
@@ -185,7 +186,7 @@ class Warehouse:
         """
 
         def copy(table: TableSpec) -> None:
-            rows = shop[table].distinct() if distinct else shop[table]
+            rows = distinct_in_shares(shop[table]) if distinct else shop[table]
             self.replace(table.name, rows, self.layout_by(table.layout_key), sized_by=shop[table])
 
         in_parallel(self.spark, copy, tables)
