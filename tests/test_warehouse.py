@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan, tuples
 from tillhouse.operators.frames import compare_rows, small_table
+from tillhouse.operators.shares import ROWS_PER_TASK_SETTING
 from tillhouse.plans import layouts, queries
 from tillhouse.schema import FACT_TABLES
 from tillhouse.session import settings
@@ -234,6 +235,21 @@ def test_compaction_leaves_one_file_per_bucket_unless_it_is_hot(spark, warehouse
     assert len(versions(warehouse, "t")) == 1
 
 
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_compaction_shares_large_even_buckets_between_writers(spark, warehouse, buckets):
+    warehouse.create("t", "key bigint", Layout.hashed("key", buckets))
+    for load in range(4):
+        warehouse.append("t", spark.range(load, 8_000, 4))
+    before = bag(warehouse.table_with_buckets("t"))
+    ((stored_bytes,),) = tuples(warehouse.files("t").agg(F.sum("bytes")))
+
+    with settings(spark, {ROWS_PER_TASK_SETTING: 2_000}):
+        report = layouts.compact(warehouse, ["t"], target_bytes=stored_bytes // buckets * 2 // 3)
+    assert tuples(report["files_before", "files_after"]) == [(4, 2)] * buckets
+    assert bag(warehouse.table_with_buckets("t")) == before
+    assert warehouse.files("t").where(F.col("rows") > 0.6 * 8_000 / buckets).isEmpty()
+
+
 @pytest.mark.parametrize("shop_dir", ["awkward_dir", "empty_dir"])
 def test_compacted_fact_tables_keep_every_row_in_its_bucket(spark, request, shop_dir):
     data_dir = request.getfixturevalue(shop_dir)

@@ -140,7 +140,9 @@ class Layout:
         places = zip(range(self.buckets), accumulate(writers, initial=0), writers)
         per_bucket = small_table(rows.sparkSession, places, "_bucket int, _first int, _ways int")
         # The partition number parts equal rows, and is the same again when a task is repeated.
-        salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.col("_ways"))
+        # The hash differs from the bucket's, which all rows of a bucket partly share.
+        lot = F.shiftright(F.xxhash64(*rows.columns), 32)
+        salt = F.pmod(lot + F.spark_partition_id(), F.col("_ways"))
         return (
             rows.join(F.broadcast(per_bucket), self.bucket_of_key() == F.col("_bucket"))
             .withColumn("_writer", (F.col("_first") + salt).cast("int"))

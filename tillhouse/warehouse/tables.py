@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.functions.text import sql_name, sql_string
-from tillhouse.operators.shares import distinct_in_shares
+from tillhouse.operators.shares import distinct_in_shares, rows_per_task
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schema import TableSpec
 from tillhouse.session import in_parallel, settings
@@ -247,23 +247,27 @@ class Warehouse:
         self._supersede_all_but(name, [folder.path, *kept.values()])
 
     def compact(self, name: str, target_bytes: int = 128 * 2**20) -> None:
-        """Merge the files of each bucket of a hash layout into one. No row changes its bucket.
+        """Merge the small files of each bucket of a hash layout. No row changes its bucket.
 
-        An ordinary bucket is rewritten by the task that reads it. Only a hot one is shuffled, into
-        files of about `target_bytes`, but never into more than it had.
+        An ordinary bucket is rewritten as one file by the task that reads it. One that is hot, or
+        has too many rows for a task, is shuffled into files of about `target_bytes`, but never into
+        more than it had. So a task sorts the rows of one file, however large the bucket grows.
         """
         description = self.describe(name)
         layout, hot = Layout.from_catalog(description), hot_buckets(_bucket_rows(description))
         if not layout.key or layout.partition_by:
             raise ValueError(f"{name} does not have a hash layout without partitions")
         rows = self.spark.table(self.qualified(name))
-        if hot:
-            wanted = F.least(F.count("*"), 1 + F.floor(F.sum("bytes") / target_bytes))
-            files = dict(self.files(name).groupBy("bucket").agg(wanted).collect())
-            writers = [files.get(b, 1) if b in hot else 0 for b in range(layout.buckets)]
-            is_hot = layout.stored_bucket().isin(hot)
-            spread = layout.dealt_out(_in_splits(rows, description).where(is_hot), writers)
-            rows = rows.where(~is_hot).unionByName(spread)
+        wanted = F.least(F.count("*"), 1 + F.floor(F.sum("bytes") / target_bytes))
+        is_long = F.sum("rows") > rows_per_task(self.spark)
+        buckets = self.files(name).groupBy("bucket").agg(wanted, is_long).collect()
+        files = {bucket: count for bucket, count, _ in buckets}
+        shared = hot | {bucket for bucket, count, long in buckets if long and count > 1}
+        if shared:
+            writers = [files.get(b, 1) if b in shared else 0 for b in range(layout.buckets)]
+            is_shared = layout.stored_bucket().isin(shared)
+            spread = layout.dealt_out(_in_splits(rows, description).where(is_shared), writers)
+            rows = rows.where(~is_shared).unionByName(spread)
         with settings(self.spark, _ONE_TASK_PER_BUCKET):
             self.replace_in_place(name, rows, layout)
 
