@@ -20,6 +20,8 @@ from tillhouse.operators.sketches import quantiles
 from tillhouse.schema import FACT_TABLES, ID, JOINS, TABLES, Join, TableSpec
 from tillhouse.sources.shop import Shop
 
+_CANDIDATE_DDL = "candidate int, table_name string, column_name string, joins int"
+
 
 def table_skew(
     shop: Shop,
@@ -54,15 +56,16 @@ def key_candidates(
     shop: Shop, buckets: int, tables: Sequence[TableSpec] = TABLES, joins: Sequence[Join] = JOINS
 ) -> DataFrame:
     """Every id column measured as a key: cardinality, evenness and the joins it would serve."""
-    ids = {table: [c.name for c in table.columns if c.type == ID] for table in tables}
+    ids = [(table, c.name) for table in tables for c in table.columns if c.type == ID]
+    # With many partitions, a task buffers all that it shuffles. So each reads a single column,
+    # and sends the column's number with its values instead of two names.
     values = union_all(
-        labelled(shop[table].unpivot([], names, "column_name", "value"), table_name=table.name)
-        for table, names in ids.items()
+        shop[table].select(F.lit(number).alias("candidate"), F.col(name).alias("value"))
+        for number, (table, name) in enumerate(ids)
     )
-    candidate = ["table_name", "column_name"]
     per_bucket = (
-        aggregate_in_shares(values, [*candidate, "value"], F.count("*").alias("rows"))
-        .groupBy(*candidate, F.pmod(F.hash("value"), F.lit(buckets)))
+        aggregate_in_shares(values, ["candidate", "value"], F.count("*").alias("rows"))
+        .groupBy("candidate", F.pmod(F.hash("value"), F.lit(buckets)))
         .agg(
             F.sum("rows").alias("rows"),
             F.count("value").alias("values"),
@@ -70,22 +73,24 @@ def key_candidates(
         )
     )
     served = [
-        (table.name, name, sum(table in (j.left, j.right) and name in j.columns for j in joins))
-        for table, names in ids.items()
-        for name in names
+        (n, table.name, name, sum(table in (j.left, j.right) and name in j.columns for j in joins))
+        for n, (table, name) in enumerate(ids)
     ]
     gap = F.col("largest_bucket") - F.col("smallest_bucket")
     return (
-        small_table(values.sparkSession, served, "table_name string, column_name string, joins int")
+        small_table(values.sparkSession, served, _CANDIDATE_DDL)
         .unionByName(per_bucket, allowMissingColumns=True)
-        .groupBy(candidate)
+        .groupBy("candidate")
         .agg(
+            F.max("table_name").alias("table_name"),
+            F.max("column_name").alias("column_name"),
             sum_counts("values").alias("distinct_values"),
             sum_counts("nulls").alias("null_rows"),
             F.max("joins").alias("joins_served"),
             *_bucket_extremes(F.lit(buckets)),
         )
         .withColumn("skew_pct", percent_of(gap, F.col("total_rows")))
+        .drop("candidate")
     )
 
 

@@ -54,7 +54,7 @@ class IncrementalJoin:
         }
         first, second = (feed.withColumn("_side", F.lit(side)) for side, feed in feeds.items())
         both = first.unionByName(second, allowMissingColumns=True)
-        self.arrivals = first_arrivals(both, "_side", F.coalesce(child_id, self._on[-1]))
+        self.arrivals = first_arrivals(both, F.coalesce(child_id, self._on[-1]), "_side")
 
     def new_parents(self, batch: DataFrame) -> DataFrame:
         return self._side(batch, "parents")
