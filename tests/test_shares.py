@@ -17,6 +17,7 @@ from tillhouse.operators.shares import (
     distinct_in_shares,
 )
 from tillhouse.plans.incremental import remove_copies
+from tillhouse.reports.navigation import session_facts
 from tillhouse.schema import ORDERS, PAGEVIEWS, SESSIONS
 from tillhouse.session import settings
 from tillhouse.sources.shop import Shop
@@ -146,3 +147,19 @@ def test_repeated_rows_are_dropped_in_shares_before_they_are_stored(
     monkeypatch.setattr(warehouse, "replace", lambda _, rows, *rest, sized_by: offered.append(rows))
     warehouse.store(shop, [PAGEVIEWS], distinct=True)
     assert most_tasks(offered[0]) >= 0.8 * VIEWS / SHARE
+
+
+def test_a_hot_bucket_reaches_its_step_in_shares(spark, warehouse):
+    rows = spark.range(VIEWS).selectExpr("id", "IF(id % 2 = 0, 7, id) AS key")
+    warehouse.replace("t", rows, Layout.hashed("key", 16))
+    seen = warehouse.per_key(lambda t: t.withColumn("task", F.spark_partition_id()), "key", "t")
+    per_task = seen.where("key = 7").groupBy("task").count().collect()
+    assert max(count for _, count in per_task) < 1.5 * SHARE
+    assert bag(seen.drop("task")) == bag(rows)
+
+
+def test_session_facts_hold_no_pageviews_in_a_hash_table(spark, busy_dir):
+    shop = Shop.from_export(spark, busy_dir)
+    plan = executed_plan(session_facts(shop.sessions, shop.pageviews, shop.orders))
+    by_pageview = re.findall(r"(\w+)Aggregate\(keys?=\[[^]]*website_pageview_id", plan)
+    assert set(by_pageview) == {"Sort"}
