@@ -7,7 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, executed_plan, run_definition, write_export
+from tests.support import (
+    assert_same_rows,
+    bag,
+    executed_plan,
+    run_definition,
+    shuffled,
+    write_export,
+)
 from tillhouse.audits.advice import layout_advice
 from tillhouse.audits.keys import key_candidates
 from tillhouse.catalogue import QUERIES
@@ -163,3 +170,9 @@ def test_session_facts_hold_no_pageviews_in_a_hash_table(spark, busy_dir):
     plan = executed_plan(session_facts(shop.sessions, shop.pageviews, shop.orders))
     by_pageview = re.findall(r"(\w+)Aggregate\(keys?=\[[^]]*website_pageview_id", plan)
     assert set(by_pageview) == {"Sort"}
+
+
+def test_a_task_sends_one_narrow_row_for_each_candidate_value_it_reads(spark, busy_dir):
+    candidates = key_candidates(Shop.from_export(spark, busy_dir), 16)
+    assert "Expand" not in executed_plan(candidates)
+    assert shuffled(candidates, "dataSize") / shuffled(candidates) < 32
