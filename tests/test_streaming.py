@@ -177,3 +177,33 @@ def test_load_remembers_nothing_but_ids(spark, awkward_dir, warehouse):
     state = spark.read.format("statestore").load(warehouse.checkpoint_folder(PAGEVIEWS.name))
     remembered = state.select("key.*", "value.*")
     assert [kind for _, kind in remembered.dtypes if kind != "void"] == ["bigint"]
+
+
+def load_pageviews(spark, folder: Path, warehouse: Warehouse, part: int, ids) -> None:
+    rows = [(n, None, 7, "/") for n in ids]
+    write_parquet(folder / f"{PAGEVIEWS.name}.parquet/{part}.parquet", PAGEVIEWS, rows)
+    loads.load_once(stream_export(spark, str(folder), PAGEVIEWS), PAGEVIEWS, warehouse).drain()
+
+
+def test_load_keeps_no_state_entry_for_each_id(spark, tmp_path, warehouse):
+    load_pageviews(spark, tmp_path, warehouse, 0, range(6_400))
+    state = spark.read.format("statestore").load(warehouse.checkpoint_folder(PAGEVIEWS.name))
+    assert state.count() == 1
+    assert warehouse.table(f"{PAGEVIEWS.name}_seen").count() == 100
+    assert warehouse.shop.pageviews.count() == 6_400
+
+
+def test_neighbouring_scattered_and_extreme_ids_load_once(spark, tmp_path, warehouse):
+    lots = random.Random(3)
+    scattered = [lots.randrange(-(2**63), 2**63) for _ in range(200)]
+    ids = [None, -(2**63), 2**63 - 1, *range(-130, 130), *scattered]
+    for part, arriving in enumerate([ids[::2] * 2, ids[::3], ids]):
+        load_pageviews(spark, tmp_path, warehouse, part, arriving)
+    assert bag(warehouse.shop.pageviews) == bag([(n, None, 7, "/") for n in ids])
+
+
+def test_stream_refuses_to_resume_without_its_ids(spark, tmp_path, warehouse):
+    load_pageviews(spark, tmp_path, warehouse, 0, [1])
+    spark.sql(f"DROP VIEW {warehouse.qualified(f'{PAGEVIEWS.name}_seen')}")
+    with pytest.raises(ValueError, match="cannot resume"):
+        load_pageviews(spark, tmp_path, warehouse, 1, [1])

@@ -1,18 +1,19 @@
 """Running a stream as a series of ordinary batch jobs, each seeing only rows that are new.
 
 The shop's feeds repeat rows and deliver them weeks late, and every one has to count. So there is no
-watermark, which would drop them. The ids seen are kept in a warehouse table, like everything else.
-RocksDB remembers which blocks of ids have been met, so that a batch looks up only those.
+watermark, which would drop them. The ids seen are kept in a warehouse table, as one bit each.
+RocksDB only notes in which zones ids have been met, so that fresh ones need not be looked up.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,11 @@ from tillhouse.session import settings
 from tillhouse.streaming.tables import BatchTable
 from tillhouse.warehouse import Warehouse
 
-_BLOCK_BITS = 8
+_BLOCK_BITS = 6
+_LAST_PLACE = 2**_BLOCK_BITS - 1
+_BLOCK_OF_NULL = 2**63 - 1
+_ZONE_BITS = 16
+_ZONES = 2**20
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,31 +46,36 @@ _ONE_START_AT_A_TIME = threading.Lock()
 class Arrivals:
     """A stream whose rows may come more than once, prepared by `first_arrivals`.
 
-    Besides the rows, `stream` has a marker for each block of ids in the batch that first meets it.
+    A row is identified by its `block` of 64 neighbouring ids and its `_place` in it. Besides the
+    rows, `stream` has a marker for each `_zone` of ids, in the batch that first meets that zone.
     """
 
     stream: DataFrame
     columns: list[str]
     block: list[str]
 
-    @property
-    def identity(self) -> list[str]:
-        return [*self.block, "_place"]
+    def packed_ids(self, rows: DataFrame) -> DataFrame:
+        """One row for each block of the rows, with a bit set in `_places` for each of their ids."""
+        places = F.expr("bit_or(shiftleft(1L, _place))")
+        return rows.groupBy(self.block).agg(places.alias("_places"))
 
     def revisited_blocks(self, batch: DataFrame) -> DataFrame:
-        """The blocks of a batch that earlier ones have met. All ids in its other blocks are new."""
-        blocks = batch.groupBy(self.block).agg(F.bool_or("_is_marker").alias("_is_new"))
-        return blocks.where(~F.col("_is_new")).select(self.block)
+        """The blocks of a batch that earlier ones may have met. All its other ids are new."""
+        blocks = batch.where(F.isnull("_zone")).select(self.block)
+        new_zones = F.broadcast(batch.where(F.isnotnull("_zone")).select("_zone"))
+        return blocks.join(new_zones, _zone_of(self.block) == F.col("_zone"), "anti").distinct()
 
     def new_rows(self, batch: DataFrame, known: DataFrame) -> DataFrame:
-        """One row of a batch for each identity that is not among the `known` ones."""
-        rows = batch.where(~F.col("_is_marker")).withColumn("_is_known", F.lit(False))
-        both = rows.unionByName(
-            known.withColumn("_is_known", F.lit(True)), allowMissingColumns=True
+        """One row of a batch for each id that is not among the packed ids in `known`."""
+        every_place = F.sequence(F.lit(0), F.lit(_LAST_PLACE))
+        taken = F.filter(every_place, lambda place: F.bit_get("_places", place) == 1)
+        known_ids = known.select(
+            *self.block, F.explode(taken).alias("_place"), F.lit(True).alias("_is_known")
         )
+        rows = batch.where(F.isnull("_zone")).withColumn("_is_known", F.lit(False))
         firsts = aggregate_in_shares(
-            both,
-            self.identity,
+            rows.unionByName(known_ids, allowMissingColumns=True),
+            [*self.block, "_place"],
             F.bool_or("_is_known").alias("_is_known"),
             *[F.first(column).alias(column) for column in self.columns],
             placed_by=self.block,
@@ -77,25 +87,32 @@ def first_arrivals(stream: DataFrame, row_id: Column | str, *scope: Column | str
     """Each row of a stream once, in the micro-batch in which its integer id first arrives.
 
     Equal ids that differ in a column of `scope` are different rows. A read and a write of the state
-    store cost far more than shuffling a row, so it only remembers blocks of neighbouring ids.
+    store cost far more than shuffling a row, so it only remembers zones, whose number is fixed.
     """
     number = F.coalesce(row_id)
-    block = {"_block": F.shiftright(F.zeroifnull(number), _BLOCK_BITS).cast("bigint")}
+    block = {"_block": F.coalesce(F.shiftright(number, _BLOCK_BITS), F.lit(_BLOCK_OF_NULL))}
     block |= {f"_scope_{n}": F.coalesce(column) for n, column in enumerate(scope)}
-    place = number.bitwiseAND(2**_BLOCK_BITS - 1).cast("int")
-    rows = stream.withColumns({**block, "_place": place, "_is_marker": F.lit(False)})
+    place = F.zeroifnull(number).bitwiseAND(_LAST_PLACE).cast("int")
+    rows = stream.withColumns({**block, "_place": place})
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_met = np.zeros(_ZONES, bool)
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            is_met[batch["_zone"].to_numpy()] = True
+        yield pa.record_batch({"_zone": np.flatnonzero(is_met)})
 
-    blocks = rows.select(*block)
-    markers = blocks.mapInArrow(thin_out, blocks.schema).dropDuplicates()
-    both = rows.unionByName(markers.withColumn("_is_marker", F.lit(True)), allowMissingColumns=True)
+    zones = rows.select(_zone_of(list(block)).alias("_zone"))
+    markers = zones.mapInArrow(thin_out, zones.schema).dropDuplicates()
+    both = rows.unionByName(markers, allowMissingColumns=True)
     return Arrivals(both, stream.columns, list(block))
 
 
+def _zone_of(block: Sequence[str]) -> Column:
+    """A zone holds runs of neighbouring blocks. If far-off runs share one, that costs a lookup."""
+    run = F.shiftright(block[0], _ZONE_BITS - _BLOCK_BITS)
+    return F.pmod(F.xxhash64(run, *block[1:]), F.lit(_ZONES))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what to do with each of its micro-batches.
@@ -140,7 +157,7 @@ class StreamJob:
         name = f"{self.name}_seen"
         if matches_any(self.warehouse.spark, checkpoint) and not self.warehouse.has(name):
             raise ValueError(f"{self.name} cannot resume without the table {name} of its ids")
-        columns = self.rows.stream.select(self.rows.identity).schema.toNullable().toDDL()
+        columns = self.rows.packed_ids(self.rows.stream).schema.toNullable().toDDL()
         layout = self.warehouse.layout_by("_block")
         return BatchTable(self.warehouse, name, columns, layout, compact_after=32)
 
@@ -155,5 +172,5 @@ class StreamJob:
                 revisited = kept(self.rows.revisited_blocks(arrived))
                 known = reached_by(known, revisited, self.rows.block)
             new = kept(self.rows.new_rows(arrived, known))
-            seen.write(batch_id, new.select(self.rows.identity), sized_by=new)
+            seen.write(batch_id, self.rows.packed_ids(new))
             self.apply(new.select(self.rows.columns), batch_id)
