@@ -2,6 +2,7 @@
 
 import dataclasses
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -207,3 +208,24 @@ def test_stream_refuses_to_resume_without_its_ids(spark, tmp_path, warehouse):
     spark.sql(f"DROP VIEW {warehouse.qualified(f'{PAGEVIEWS.name}_seen')}")
     with pytest.raises(ValueError, match="cannot resume"):
         load_pageviews(spark, tmp_path, warehouse, 1, [1])
+
+
+def test_hourly_traffic_takes_one_row_for_a_pageview_and_a_session_once_an_hour(
+    spark, tmp_path, warehouse
+):
+    nine, ten = datetime(2024, 3, 1, 9), datetime(2024, 3, 1, 10)
+    sessions = small_table(spark, [(7, "mobile")], "website_session_id bigint, device_type string")
+    parts = [[(1, nine, 7), (2, nine, 7)], [(2, nine, 7), (3, nine, 7), (4, ten, 7)]]
+    for part, rows in enumerate(parts):
+        write_parquet(tmp_path / f"{PAGEVIEWS.name}.parquet/{part}.parquet", PAGEVIEWS, rows)
+    feed = stream_export(spark, str(tmp_path), PAGEVIEWS, batch_bytes=1)
+    job, sizes = summaries.hourly_device_traffic(feed, sessions, warehouse), []
+
+    def apply(batch, batch_id):
+        sizes.append(batch.count())
+        job.apply(batch, batch_id)
+
+    dataclasses.replace(job, apply=apply).drain()
+    assert len(sizes) == 2 and sum(sizes) == 4
+    expected = [(nine, "mobile", 3, 1), (ten, "mobile", 1, 1)]
+    assert bag(warehouse.table(job.name).drop("avg_pv")) == bag(expected)

@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.folders import materialized
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.functions.times import date_of, epoch_seconds, hour_of, seconds_between
 from tillhouse.operators.skew import reached_by
 from tillhouse.reports.facts import SESSION, not_null, unique_sessions
 from tillhouse.streaming.batches import StreamJob, first_arrivals
-from tillhouse.streaming.tables import KeyedTable
+from tillhouse.streaming.tables import BatchTable, KeyedTable
 from tillhouse.warehouse import Warehouse
 
 _TRAFFIC_DDL = (
     "hour_start timestamp_ntz, device_type string,"
     " total_pageviews bigint, total_sessions bigint, avg_pv decimal(20,2)"
 )
+_SIGHTINGS_DDL = "website_session_id bigint, hour_start timestamp_ntz"
 _SALES_DDL = "sale_date date, product_name string, items_sold bigint, revenue decimal(20,2)"
 _VISITS_DDL = (
     "website_session_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz,"
@@ -38,13 +40,14 @@ def hourly_device_traffic(
 ) -> StreamJob:
     """Keep pageviews, exact distinct sessions and their ratio per hour and device type.
 
-    `sessions` is a fixed table. Each pageview also arrives a second time without its id; that row
-    is new only once per session and hour, so counting such rows counts the sessions.
+    `sessions` is a fixed table. The hours in which a session has been counted are stored too, so
+    that pageviews of a later batch do not count it again.
     """
-    with_and_without_id = F.explode(F.array("website_pageview_id", F.lit(None)))
-    sightings = not_null(pageviews, SESSION, "created_at").select(
-        hour_of("created_at").alias("hour_start"), SESSION, with_and_without_id.alias("view_id")
+    timed = not_null(pageviews, SESSION, "created_at").select(
+        "website_pageview_id", SESSION, hour_of("created_at").alias("hour_start")
     )
+    sighting, layout = [SESSION, "hour_start"], warehouse.layout_by(SESSION)
+    counted = BatchTable(warehouse, f"{name}_counted", _SIGHTINGS_DDL, layout, compact_after=32)
     key = ["hour_start", "device_type"]
     traffic = KeyedTable(warehouse, name, _TRAFFIC_DDL, key)
 
@@ -57,15 +60,19 @@ def hourly_device_traffic(
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        devices = unique_sessions(reached_by(sessions, batch, [SESSION]), "device_type")
-        counts = batch.groupBy("hour_start", SESSION).agg(
-            F.count("view_id").alias("total_pageviews"),
-            F.count_if(F.isnull("view_id")).alias("total_sessions"),
+        counts = batch.select(*sighting, F.lit(1).alias("views"))
+        if batch_id:
+            earlier = reached_by(counted.before(batch_id), batch, sighting)
+            counts = counts.unionByName(earlier.withColumn("views", F.lit(0)))
+        counts = counts.groupBy(sighting).agg(
+            F.sum("views").alias("total_pageviews"), F.min("views").alias("total_sessions")
         )
-        traffic.merge(batch_id, total(counts.join(devices, SESSION)), total)
+        with materialized(warehouse.spark, counts) as news:
+            counted.write(batch_id, news.where(F.col("total_sessions") == 1))
+            devices = unique_sessions(reached_by(sessions, news, [SESSION]), "device_type")
+            traffic.merge(batch_id, total(news.join(devices, SESSION)), total)
 
-    identity = F.coalesce("view_id", SESSION), F.when(F.isnull("view_id"), F.col("hour_start"))
-    return StreamJob(name, warehouse, first_arrivals(sightings, *identity), update)
+    return StreamJob(name, warehouse, first_arrivals(timed, "website_pageview_id"), update)
 
 
 def product_sales(
