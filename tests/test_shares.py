@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tests.support import (
 from tillhouse.audits.advice import layout_advice
 from tillhouse.audits.keys import key_candidates
 from tillhouse.catalogue import QUERIES
+from tillhouse.folders import unique_name
 from tillhouse.operators.shares import (
     ROWS_PER_TASK_SETTING,
     aggregate_in_shares,
@@ -32,6 +34,8 @@ from tillhouse.warehouse import Layout
 
 SHARE = 500
 VIEWS = 8_000
+# Spark makes no split smaller than this cost, which by default exceeds the files of these tests.
+CHEAP_FILES = {"spark.sql.files.openCostInBytes": 0}
 
 
 @pytest.fixture(autouse=True)
@@ -67,6 +71,32 @@ def most_tasks(rows) -> int:
     return max(map(int, counts), default=0)
 
 
+def sparse_export(folder, views: int) -> str:
+    """Pageviews with scattered ids, a hot session and null links, in a file of many row groups."""
+    links = {0: 7, 1: None}
+    rows = [(n * 7_919 - 10**6, None, links.get(n % 10, n**3 % 10**9)) for n in range(views)]
+    write_export(folder, {PAGEVIEWS: rows})
+    file = folder / f"{PAGEVIEWS.name}.parquet"
+    pq.write_table(pq.read_table(file), file, row_group_size=SHARE // 2)
+    return str(folder)
+
+
+def most_rows_sent(spark, action) -> int:
+    """The greatest number of rows that one task of the action has to hold for a shuffle."""
+    context, group = spark.sparkContext, unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = [store.taskList(stage, 0, 10**6) for job in jobs for stage in job.stageIds]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in stages for n in range(tasks.size())]
+    return max(m.get().shuffleWriteMetrics().recordsWritten() for m in metrics if m.isDefined())
+
+
 def assert_right_and_in_shares(spark, name: str, data_dir: str):
     rows = QUERIES[name](spark, data_dir)
     assert most_tasks(rows) >= 0.8 * VIEWS / SHARE
@@ -176,3 +206,30 @@ def test_a_task_sends_one_narrow_row_for_each_candidate_value_it_reads(spark, bu
     candidates = key_candidates(Shop.from_export(spark, busy_dir), 16)
     assert "Expand" not in executed_plan(candidates)
     assert shuffled(candidates, "dataSize") / shuffled(candidates) < 32
+
+
+@pytest.mark.parametrize("views", [VIEWS, 3 * VIEWS])
+@pytest.mark.parametrize("name", ["distribution_key_advice", "distribution_key_profile"])
+def test_candidate_values_that_a_task_holds_do_not_grow_with_the_input(
+    spark, tmp_path, name, views
+):
+    data_dir, found = sparse_export(tmp_path, views), []
+    with settings(spark, CHEAP_FILES):
+        most = most_rows_sent(spark, lambda: found.extend(bag(QUERIES[name](spark, data_dir))))
+    assert 0 < most <= 3 * SHARE
+    with settings(spark, {ROWS_PER_TASK_SETTING: 10**9}):
+        assert found == bag(QUERIES[name](spark, data_dir))
+
+
+def test_stored_keys_are_read_in_shares_and_the_session_is_left_as_it_was(
+    spark, tmp_path, warehouse
+):
+    shop = Shop.from_export(spark, sparse_export(tmp_path / "export", 2 * VIEWS))
+    with settings(spark, {"parquet.block.size": 2_000}):
+        warehouse.store(shop, [PAGEVIEWS])
+    with settings(spark, CHEAP_FILES):
+        before = spark.conf.getAll
+        candidates = key_candidates(warehouse.shop, 16, [PAGEVIEWS])
+        assert 0 < most_rows_sent(spark, candidates.collect) <= 3 * SHARE
+        assert candidates.sparkSession is spark and spark.conf.getAll == before
+    assert bag(candidates) == bag(key_candidates(shop, 16, [PAGEVIEWS]))

@@ -57,10 +57,11 @@ def key_candidates(
 ) -> DataFrame:
     """Every id column measured as a key: cardinality, evenness and the joins it would serve."""
     ids = [(table, c.name) for table in tables for c in table.columns if c.type == ID]
-    # With many partitions, a task buffers all that it shuffles. So each reads a single column,
-    # and sends the column's number with its values instead of two names.
+    # With many partitions, a task buffers all that it shuffles. So each reads a bounded piece of a
+    # single column, and sends the column's number with its values instead of two names.
+    scans = {table: shop.in_shares(table) for table in tables}
     values = union_all(
-        shop[table].select(F.lit(number).alias("candidate"), F.col(name).alias("value"))
+        scans[table].select(F.lit(number).alias("candidate"), F.col(name).alias("value"))
         for number, (table, name) in enumerate(ids)
     )
     per_bucket = (

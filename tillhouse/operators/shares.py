@@ -7,7 +7,7 @@ a task's hash table, so here the number of tasks follows the number of rows inst
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ _ROWS_PER_TASK = str(2**20)
 _DRAWS_PER_TASK = 256
 _HOT_SHARE_OF_TASK = 1 / 8
 _MOST_HOT_KEYS = 65_536
+_FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -25,6 +26,25 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK))
 
 
+def scan_in_shares(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """`read(spark)`, with its files cut into splits that average at most `rows_per_task` rows.
+
+    A task that shuffles to many others buffers all that it reads, and a bucket or a split of the
+    usual size can hold tens of millions of ids. A Parquet row group is never cut.
+    """
+    rows = read(spark)
+    splits = math.ceil(rows.count() / rows_per_task(spark))
+    if splits <= 1:
+        return rows
+    usual = spark.conf.get(_FEWEST_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    # A scan is cut by the settings of the session that opened it, whichever session runs it.
+    # The union hands the rows back to the caller's session, whose settings stay as they are.
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    opener.conf.set(_FEWEST_SPLITS_SETTING, max(splits, int(usual)))
+    opener.conf.set("spark.sql.sources.bucketing.enabled", "false")
+    return rows.limit(0).unionByName(read(opener))
+
+
 def aggregate_in_shares(
     rows: DataFrame,
     keys: Sequence[str],

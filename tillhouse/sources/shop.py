@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.shares import scan_in_shares
 from tillhouse.schema import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS, TableSpec
 
 
@@ -39,13 +40,17 @@ class Shop:
     def __init__(self, read: Callable[[TableSpec], DataFrame]):
         self._read = cache(read)
 
-    @classmethod
-    def from_export(cls, spark: SparkSession, data_dir: str) -> Shop:
-        return cls(lambda table: read_export(spark, data_dir, table))
+    @staticmethod
+    def from_export(spark: SparkSession, data_dir: str) -> Shop:
+        return _ExportedShop(spark, data_dir)
 
     def __getitem__(self, table: TableSpec) -> DataFrame:
         return self._read(table)
 
+    def in_shares(self, table: TableSpec) -> DataFrame:
+        """The table for a step that shuffles every row. Files are read in splits sized by rows."""
+        return self[table]
+
     def per_key(self, step: Callable[..., DataFrame], *tables: TableSpec) -> DataFrame:
         """Apply a step to tables that share a layout key. It must treat each key on its own.
 
@@ -76,3 +81,13 @@ class Shop:
     @property
     def refunds(self) -> DataFrame:
         return self[REFUNDS]
+
+
+class _ExportedShop(Shop):
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(lambda table: read_export(spark, data_dir, table))
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def in_shares(self, table: TableSpec) -> DataFrame:
+        return scan_in_shares(self._spark, lambda spark: read_export(spark, self._data_dir, table))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import NewFolder, absolute, unique_name
 from tillhouse.functions.text import sql_name, sql_string
-from tillhouse.operators.shares import distinct_in_shares, rows_per_task
+from tillhouse.operators.shares import distinct_in_shares, rows_per_task, scan_in_shares
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.schema import TableSpec
 from tillhouse.session import in_parallel, settings
@@ -379,6 +379,14 @@ class _StoredShop(Shop):
         super().__init__(lambda table: warehouse.table(table.name))
         self._warehouse = warehouse
 
+    def in_shares(self, table: TableSpec) -> DataFrame:
+        own = self._warehouse
+
+        def read(spark: SparkSession) -> DataFrame:
+            return Warehouse(spark, own.database, own.root, own.buckets).table(table.name)
+
+        return scan_in_shares(own.spark, read)
+
     def per_key(self, step: Callable[..., DataFrame], *tables: TableSpec) -> DataFrame:
         return self._warehouse.per_key(step, tables[0].layout_key, *[t.name for t in tables])
 
